@@ -56,6 +56,29 @@ def sequence_ids(
     return numbered.drop("_pid", "_pos", "_off")
 
 
+def consecutive_ids(df: DataFrame, name: str, start: int = 0) -> DataFrame:
+    """Number rows ``start, start+1, …`` in no particular order.
+
+    Like ``sequence_ids`` but without the sort: the rows are checkpointed as
+    they are partitioned, then numbered by partition offset plus position.
+    """
+    fixed = cut_lineage(df)
+    tagged = fixed.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id()
+    )
+    tagged = tagged.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
+    counts = fixed.groupBy(F.spark_partition_id().alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_pid",
+        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+    )
+    numbered = tagged.join(F.broadcast(offsets), "_pid", "left")
+    numbered = numbered.withColumn(
+        name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos") + F.lit(start)).cast("bigint")
+    )
+    return numbered.drop("_pid", "_pos", "_off")
+
+
 def dense_ids(df: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Distinct rows of ``df`` numbered in ascending ``order`` (NULL first)."""
     return sequence_ids(df.distinct(), list(order), name, start)
