@@ -1,15 +1,7 @@
 """Table builds and queries of the music and arrivals domains.
 
-Some queries ship with a plain-SQL statement of their result (a ``.sql`` file
-beside the query's module, over the raw tables as views); tests run that SQL
-on DuckDB and compare it with the Spark result.
+Where a query's result can be stated in plain SQL, its module carries that
+statement as a constant named ``<QUERY>_SQL`` (DuckDB dialect, over the raw
+input tables as views of the same names); tests run it on DuckDB and compare
+it with the Spark result.
 """
-
-from __future__ import annotations
-
-from pathlib import Path
-
-
-def statement(module_file: str, name: str) -> str:
-    """Text of the ``name.sql`` file that sits beside ``module_file``."""
-    return (Path(module_file).parent / f"{name}.sql").read_text()

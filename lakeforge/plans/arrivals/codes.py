@@ -139,3 +139,69 @@ def run_mode_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_visa_codes(spark: SparkSession, folder: str) -> DataFrame:
     return visa_codes(_lines(spark, folder))
+
+
+# ------------------------------------------------ plain-SQL statements (DuckDB)
+
+# Text before / after the first '=' of a dictionary line.
+_BEFORE = "split_part(line, '=', 1)"
+_AFTER = "substr(line, strpos(line, '=') + 1)"
+_STRIP = "regexp_replace({}, '^[ \\t]+|[ \\t]+$', '', 'g')"
+_CLEAN = _STRIP.format(f"replace({_AFTER}, '''', '')")
+
+
+def _lines_of(dictionary: str) -> str:
+    return f"code_lines WHERE dictionary = '{dictionary}' AND strpos(line, '=') > 0"
+
+
+STATE_CODES_SQL = f"""
+SELECT regexp_replace({_BEFORE}, '[^A-Z0-9]', '', 'g') AS state_code,
+       {_CLEAN} AS state_name
+FROM {_lines_of(STATES)}
+"""
+
+COUNTRY_CODES_SQL = f"""
+SELECT TRY_CAST({_STRIP.format(_BEFORE)} AS INTEGER) AS country_code,
+       CASE WHEN regexp_matches(n, '^(INVALID|Collapsed|No Country)') THEN 'INVALID' ELSE n END AS country_name
+FROM (SELECT line, {_CLEAN} AS n FROM {_lines_of(COUNTRIES)})
+"""
+
+PORT_CODES_SQL = f"""
+WITH states AS ({STATE_CODES_SQL}),
+labels AS (
+  SELECT regexp_replace({_BEFORE}, '[^A-Z0-9]', '', 'g') AS port_code, {_CLEAN} AS label
+  FROM {_lines_of(PORTS)}
+),
+tokens AS (
+  SELECT port_code, label,
+         list_filter(regexp_split_to_array(regexp_replace(label, '\\s*\\([^)]*\\)\\s*$', ''), '[ ,]+'),
+                     lambda w: regexp_full_match(w, '[A-Z]{{2}}'))[-1] AS state_token
+  FROM labels
+)
+SELECT t.port_code,
+       CASE WHEN strpos(t.label, ',') > 0 THEN trim(split_part(t.label, ',', 1))
+            ELSE trim(regexp_replace(t.label, '^(.*)\\b' || t.state_token || '\\b', '\\1')) END AS city,
+       t.state_token AS state_code,
+       s.state_name
+FROM tokens t JOIN states s ON s.state_code = t.state_token
+"""
+
+MODE_CODES_SQL = f"""
+SELECT TRY_CAST({_STRIP.format(_BEFORE)} AS INTEGER) AS mode_code,
+       regexp_replace({_AFTER}, '[^A-Za-z]', '', 'g') AS mode
+FROM {_lines_of(MODES)}
+"""
+
+VISA_CODES_SQL = f"""
+SELECT TRY_CAST({_STRIP.format(_BEFORE)} AS INTEGER) AS visa_code,
+       regexp_replace({_AFTER}, '[^A-Za-z0-9]', '', 'g') AS visa
+FROM {_lines_of(VISAS)}
+"""
+
+CODE_DICTIONARIES_JOB_SQL = f"""
+SELECT 'us_state' AS table_name, count(*) AS rows FROM ({STATE_CODES_SQL})
+UNION ALL SELECT 'country', count(*) FROM ({COUNTRY_CODES_SQL})
+UNION ALL SELECT 'us_ports', count(*) FROM ({PORT_CODES_SQL})
+UNION ALL SELECT 'i94mode', count(*) FROM ({MODE_CODES_SQL})
+UNION ALL SELECT 'i94visa', count(*) FROM ({VISA_CODES_SQL})
+"""

@@ -58,3 +58,53 @@ def run_state_demographics(spark: SparkSession, folder: str) -> DataFrame:
 def run_state_summary(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     return state_summary(read_table(spark, folder, "city_demographics"))
+
+
+# ------------------------------------------------ plain-SQL statements (DuckDB)
+
+def _city_rows_sql(key: str) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key}
+                               ORDER BY total_population DESC NULLS LAST, median_age DESC NULLS LAST) AS rn
+  FROM city_demographics) WHERE rn = 1
+"""
+
+
+STATE_DEMOGRAPHICS_SQL = f"""
+SELECT * FROM (
+  SELECT state_code, state_name AS state, round(avg(median_age), 2) AS median_age,
+         CAST(sum(total_population) AS BIGINT) AS total_population,
+         CAST(sum(male_population) AS BIGINT) AS male_population,
+         CAST(sum(female_population) AS BIGINT) AS female_population,
+         CAST(sum(number_of_veterans) AS BIGINT) AS number_of_veterans,
+         CAST(sum(foreign_born) AS BIGINT) AS foreign_born,
+         round(avg(average_household_size), 2) AS average_household_size
+  FROM ({_city_rows_sql('city_name, state_code, state_name')})
+  GROUP BY state_code, state_name)
+WHERE state_code IS NOT NULL AND state IS NOT NULL AND median_age IS NOT NULL AND total_population IS NOT NULL
+  AND male_population IS NOT NULL AND female_population IS NOT NULL AND number_of_veterans IS NOT NULL
+  AND foreign_born IS NOT NULL AND average_household_size IS NOT NULL
+"""
+
+STATE_SUMMARY_SQL = f"""
+WITH cities AS (
+  SELECT state_name AS state, median(median_age) AS median_age,
+         CAST(coalesce(sum(male_population), 0) AS BIGINT) AS male_population,
+         CAST(coalesce(sum(female_population), 0) AS BIGINT) AS female_population,
+         CAST(coalesce(sum(total_population), 0) AS BIGINT) AS total_population,
+         CAST(coalesce(sum(number_of_veterans), 0) AS BIGINT) AS number_of_veterans,
+         CAST(coalesce(sum(foreign_born), 0) AS BIGINT) AS foreign_born,
+         avg(average_household_size) AS average_household_size
+  FROM ({_city_rows_sql('city_name, state_name')}) GROUP BY state_name
+),
+all_rows AS (
+  SELECT state_name AS state, CAST(coalesce(sum(race_count), 0) AS BIGINT) AS race_count,
+         list_sort(list(race) FILTER (WHERE race IS NOT NULL)) AS races,
+         list_sort(list(city_name) FILTER (WHERE city_name IS NOT NULL)) AS cities
+  FROM city_demographics GROUP BY state_name
+)
+SELECT c.state, c.median_age, c.male_population, c.female_population, c.total_population,
+       c.number_of_veterans, c.foreign_born, c.average_household_size, r.race_count, r.races, r.cities
+FROM cities c JOIN all_rows r ON r.state = c.state
+"""

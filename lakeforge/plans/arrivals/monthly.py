@@ -257,3 +257,105 @@ def run_visitors_by_destination(spark: SparkSession, folder: str) -> DataFrame:
 def run_destination_climate(spark: SparkSession, folder: str) -> DataFrame:
     i = _inputs(spark, folder)
     return destination_climate(visitors_by_city_for(i, YEAR_2016), i.temperatures)
+
+
+# ------------------------------------------------ plain-SQL statements (DuckDB)
+
+from lakeforge.plans.arrivals.codes import (  # noqa: E402
+    COUNTRY_CODES_SQL,
+    MODE_CODES_SQL,
+    STATE_CODES_SQL,
+    VISA_CODES_SQL,
+)
+from lakeforge.plans.arrivals.reference import CITY_TABLE_SQL, PORT_AIRPORTS_SQL  # noqa: E402
+
+
+def _int(c: str, t: str = "INTEGER") -> str:
+    return f"CAST(trunc({c}) AS {t})"
+
+
+def decoded_sql(periods: Sequence[str]) -> str:
+    """Decoded air arrivals of ``periods`` with their period as ``i94dt``."""
+    months = ", ".join(f"({int(p[:4])}, {int(p[4:6])})" for p in periods)
+    return f"""
+SELECT a.*, v.visa, s.state_name, cr.country_name AS residence_country, cb.country_name AS birth_country,
+       printf('%04d%02d', CAST(a.i94yr AS INTEGER), CAST(a.i94mon AS INTEGER)) AS i94dt
+FROM i94_arrivals a
+JOIN ({VISA_CODES_SQL}) v ON a.i94visa = v.visa_code
+JOIN ({STATE_CODES_SQL}) s ON a.i94addr = s.state_code
+JOIN ({COUNTRY_CODES_SQL}) cr ON a.i94res = cr.country_code
+JOIN ({COUNTRY_CODES_SQL}) cb ON a.i94cit = cb.country_code
+WHERE (a.i94yr, a.i94mon) IN (SELECT (y, m) FROM (VALUES {months}) t(y, m))
+  AND a.i94mode IN (SELECT mode_code FROM ({MODE_CODES_SQL}) WHERE mode = 'Air')
+"""
+
+
+def visitors_sql(periods: Sequence[str]) -> str:
+    return f"""
+SELECT {_int('cicid')} AS cicid, {_int('i94bir')} AS age, occup, {_int('biryear')} AS birth_year,
+       birth_country, residence_country, gender, visapost, visa, visatype, i94dt
+FROM ({decoded_sql(periods)})
+"""
+
+
+def entries_sql(periods: Sequence[str]) -> str:
+    return f"""
+SELECT {_int('cicid')} AS cicid, {_int('i94yr')} AS year, {_int('i94mon')} AS month, i94port AS port_of_entry,
+       DATE '1960-01-01' + {_int('arrdate')} AS arrival_date,
+       DATE '1960-01-01' + {_int('depdate')} AS departure_date,
+       dtadfile, entdepa, entdepd, entdepu, matflag, dtaddto, insnum, airline,
+       admnum, {_int('admnum', 'BIGINT')} AS admnuml, fltno, i94addr AS state_code, state_name, i94dt
+FROM ({decoded_sql(periods)})
+"""
+
+
+def visitors_by_city_sql(periods: Sequence[str]) -> str:
+    return f"""
+SELECT DISTINCT v.cicid, v.age, v.birth_country, v.residence_country, v.gender, v.visatype, v.visa, v.i94dt,
+       e.arrival_date, e.departure_date, a.airport_code, a.name, a.city, e.state_code, e.state_name,
+       c.population, c.median_age
+FROM ({entries_sql(periods)}) e
+JOIN ({visitors_sql(periods)}) v ON v.cicid = e.cicid AND v.i94dt = e.i94dt
+JOIN ({PORT_AIRPORTS_SQL}) a ON a.airport_code = e.port_of_entry
+JOIN ({CITY_TABLE_SQL}) c ON c.city = a.city AND c.state_code = a.state_code
+"""
+
+
+VISITORS_SQL = visitors_sql([DEFAULT_PERIOD])
+ENTRIES_SQL = entries_sql([DEFAULT_PERIOD])
+VISITORS_BY_CITY_SQL = visitors_by_city_sql([DEFAULT_PERIOD])
+
+VISITORS_BY_TYPE_SQL = f"""
+SELECT visa, visatype, count(*) AS visitors
+FROM (SELECT DISTINCT visa, visatype, cicid, i94dt FROM ({visitors_sql(YEAR_2016)}))
+GROUP BY visa, visatype
+"""
+
+VISITORS_BY_COUNTRY_SQL = f"""
+SELECT country, count(*) AS visitors
+FROM (SELECT DISTINCT residence_country AS country, cicid, i94dt FROM ({visitors_sql(YEAR_2016)}))
+GROUP BY country
+"""
+
+VISITORS_BY_DESTINATION_SQL = f"""
+SELECT airport_code, city, count(*) AS visitors
+FROM (SELECT DISTINCT airport_code, city, cicid, i94dt FROM ({visitors_by_city_sql(YEAR_2016)}))
+GROUP BY airport_code, city
+"""
+
+DESTINATION_CLIMATE_SQL = f"""
+WITH counts AS (
+  SELECT city, month, count(*) AS visitors
+  FROM (SELECT DISTINCT city, CAST(month(arrival_date) AS INTEGER) AS month, cicid, i94dt
+        FROM ({visitors_by_city_sql(YEAR_2016)}))
+  GROUP BY city, month
+),
+climate AS (
+  SELECT trim(lower(replace(City, chr(9), ''))) AS city, CAST(month(dt) AS INTEGER) AS month,
+         avg(AverageTemperature) AS avg_temperature
+  FROM (SELECT DISTINCT * FROM city_temperatures WHERE Country = 'United States')
+  GROUP BY 1, 2
+)
+SELECT c.city, c.month, c.visitors, t.avg_temperature
+FROM counts c LEFT JOIN climate t ON t.city = c.city AND t.month = c.month
+"""

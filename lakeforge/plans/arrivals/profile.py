@@ -64,9 +64,8 @@ def plain_text(c: str, data_type: T.DataType):
     col = F.col(c)
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
         whole = (col == F.floor(col)) & (F.abs(col) < 1e18)
-        return F.when(whole, F.concat(col.cast("bigint").cast("string"), F.lit(".0"))).otherwise(
-            col.cast("decimal(38,18)").cast("string")
-        )
+        fraction = F.regexp_replace(col.cast("decimal(38,18)").cast("string"), "0+$", "")
+        return F.when(whole, F.concat(col.cast("bigint").cast("string"), F.lit(".0"))).otherwise(fraction)
     return col.cast("string")
 
 
@@ -161,3 +160,80 @@ def run_arrival_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_unknown_codes(spark: SparkSession, folder: str) -> DataFrame:
     return unknown_codes(_arrivals(spark, folder), read_table(spark, folder, "code_lines"))
+
+
+# ------------------------------------------------ plain-SQL statements (DuckDB)
+
+from lakeforge.plans.arrivals.codes import (  # noqa: E402
+    COUNTRY_CODES_SQL,
+    MODE_CODES_SQL,
+    STATE_CODES_SQL,
+    VISA_CODES_SQL,
+)
+
+_ARRIVAL_COLUMNS = ", ".join(f.name for f in I94_ARRIVALS.fields)
+
+MODE_SUMMARY_SQL = """
+SELECT i94mode, count(cicid) AS cicid_count, min(i94bir) AS i94bir_min, max(i94bir) AS i94bir_max,
+       count(DISTINCT i94bir) AS i94bir_nunique, count(i94visa) AS i94visa_count, count(gender) AS gender_count,
+       count(DISTINCT visatype) AS visatype_nunique,
+       coalesce(list_sort(list(DISTINCT visatype) FILTER (WHERE visatype IS NOT NULL)), []) AS visatype_unique
+FROM i94_arrivals WHERE i94mode IS NOT NULL GROUP BY i94mode
+"""
+
+
+def _text_sql(c: str, is_double: bool) -> str:
+    if is_double:
+        return f"CASE WHEN {c} = floor({c}) THEN CAST(CAST({c} AS BIGINT) AS VARCHAR) || '.0' ELSE CAST({c} AS VARCHAR) END"
+    return f"CAST({c} AS VARCHAR)"
+
+
+ARRIVAL_VALUE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {_text_sql(c, c in ('i94mode', 'i94visa'))} AS value, count(*) AS rows "
+    f"FROM i94_arrivals WHERE {c} IS NOT NULL GROUP BY 2"
+    for c in VALUE_COUNT_COLUMNS
+)
+
+ARRIVAL_CONDITIONAL_COUNTS_SQL = """
+SELECT count(*) FILTER (WHERE dtaddto = 'D/S') AS duration_of_status,
+       count(*) FILTER (WHERE visatype IN ('F1', 'F2', 'F3')) AS student_visas,
+       count(*) FILTER (WHERE visatype = 'WT') AS visa_waiver
+FROM i94_arrivals
+"""
+
+ARRIVAL_DUPLICATE_KEYS_SQL = f"""
+SELECT cicid, year, month, sum(n) AS rows, count(*) AS distinct_rows FROM (
+  SELECT CAST(trunc(cicid) AS BIGINT) AS cicid, CAST(trunc(i94yr) AS INTEGER) AS year,
+         CAST(trunc(i94mon) AS INTEGER) AS month, count(*) AS n
+  FROM i94_arrivals GROUP BY {_ARRIVAL_COLUMNS})
+GROUP BY cicid, year, month HAVING sum(n) > 1
+"""
+
+
+def _code_text_sql(c: str) -> str:
+    return f"CASE WHEN {c} = floor({c}) THEN CAST(CAST(floor({c}) AS BIGINT) AS VARCHAR) ELSE CAST({c} AS VARCHAR) END"
+
+
+UNKNOWN_ARRIVAL_CODES_SQL = f"""
+WITH codes AS (
+  SELECT 'birth_country' AS code_type, {_code_text_sql('i94cit')} AS code FROM i94_arrivals
+  UNION ALL SELECT 'residence_country', {_code_text_sql('i94res')} FROM i94_arrivals
+  UNION ALL SELECT 'address_state', i94addr FROM i94_arrivals
+  UNION ALL SELECT 'port', i94port FROM i94_arrivals
+  UNION ALL SELECT 'mode', {_code_text_sql('i94mode')} FROM i94_arrivals
+  UNION ALL SELECT 'visa', {_code_text_sql('i94visa')} FROM i94_arrivals
+),
+known AS (
+  SELECT 'birth_country' AS code_type, CAST(country_code AS VARCHAR) AS code FROM ({COUNTRY_CODES_SQL})
+  UNION ALL SELECT 'residence_country', CAST(country_code AS VARCHAR) FROM ({COUNTRY_CODES_SQL})
+  UNION ALL SELECT 'address_state', state_code FROM ({STATE_CODES_SQL})
+  UNION ALL SELECT 'port', regexp_replace(split_part(line, '=', 1), '[^A-Z0-9]', '', 'g')
+            FROM code_lines WHERE dictionary = 'i94prtl' AND strpos(line, '=') > 0
+  UNION ALL SELECT 'mode', CAST(mode_code AS VARCHAR) FROM ({MODE_CODES_SQL})
+  UNION ALL SELECT 'visa', CAST(visa_code AS VARCHAR) FROM ({VISA_CODES_SQL})
+)
+SELECT code_type, code, count(*) AS rows FROM codes c
+WHERE code IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM known k WHERE k.code_type = c.code_type AND k.code = c.code)
+GROUP BY code_type, code
+"""

@@ -144,3 +144,65 @@ def run_us_weather(spark: SparkSession, folder: str) -> DataFrame:
 def run_city_climate(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     return city_climate(read_table(spark, folder, "city_temperatures"))
+
+
+# ------------------------------------------------ plain-SQL statements (DuckDB)
+
+from lakeforge.plans.arrivals.codes import PORT_CODES_SQL, STATE_CODES_SQL  # noqa: E402
+
+
+def _city_key_sql(c: str) -> str:
+    return f"trim(lower(replace({c}, chr(9), '')))"
+
+
+PORT_AIRPORTS_SQL = f"""
+WITH ports AS ({PORT_CODES_SQL})
+SELECT a.ident, a.iata_code AS airport_code, a.type, a.name, a.gps_code, a.local_code,
+       TRY_CAST(trim(split_part(a.coordinates, ',', 1)) AS DOUBLE) AS latitude,
+       TRY_CAST(trim(CASE WHEN strpos(a.coordinates, ',') > 0
+                          THEN substr(a.coordinates, strpos(a.coordinates, ',') + 1) END) AS DOUBLE) AS longitude,
+       p.state_code, {_city_key_sql('p.city')} AS city, p.state_name
+FROM airport_rows a JOIN ports p ON p.port_code = a.iata_code
+WHERE a.iso_country = 'US' AND a.type <> 'closed' AND a.iata_code IS NOT NULL AND a.iata_code <> 'null'
+"""
+
+CITY_TABLE_SQL = f"""
+WITH states AS ({STATE_CODES_SQL}),
+rows AS (
+  SELECT d.*, s.state_name AS dict_state_name, {_city_key_sql('d.city_name')} AS city
+  FROM city_demographics d JOIN states s ON s.state_code = d.state_code
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY state_code, city
+                               ORDER BY total_population DESC NULLS LAST, median_age DESC NULLS LAST) AS rn
+  FROM rows
+)
+SELECT state_code, city, median_age, total_population AS population, dict_state_name AS state_name
+FROM ranked WHERE rn = 1
+"""
+
+US_WEATHER_SQL = """
+SELECT dt AS date, CAST(year(dt) AS INTEGER) AS year, CAST(month(dt) AS INTEGER) AS month,
+       CAST(day(dt) AS INTEGER) AS day_of_month,
+       AverageTemperature AS average_temperature,
+       AverageTemperatureUncertainty AS average_temperature_uncertainty,
+       upper(substr(City, 1, 1)) || lower(substr(City, 2)) AS city,
+       Latitude AS latitude, Longitude AS longitude
+FROM city_temperatures WHERE Country = 'United States'
+"""
+
+CITY_CLIMATE_SQL = f"""
+SELECT {_city_key_sql('City')} AS city_key, Latitude AS latitude, Longitude AS longitude,
+       CAST(month(dt) AS INTEGER) AS month,
+       avg(AverageTemperature) AS avg_temperature,
+       avg(AverageTemperatureUncertainty) AS avg_uncertainty,
+       count(AverageTemperature) AS readings
+FROM (SELECT DISTINCT * FROM city_temperatures WHERE Country = 'United States')
+GROUP BY 1, 2, 3, 4
+"""
+
+ARRIVALS_REFERENCE_JOB_SQL = f"""
+SELECT 'airports' AS table_name, count(*) AS rows FROM ({PORT_AIRPORTS_SQL})
+UNION ALL SELECT 'city', count(*) FROM ({CITY_TABLE_SQL})
+UNION ALL SELECT 'weather', count(*) FROM ({US_WEATHER_SQL})
+"""

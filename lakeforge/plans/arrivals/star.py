@@ -260,3 +260,69 @@ def run_category_assignment(
     if labels is None:
         labels = first_state_codes(read_table(spark, folder, "code_lines"))
     return category_assignment(clean, labels, seed)
+
+
+# ------------------------------------------------ plain-SQL statements (DuckDB)
+
+CLEAN_ARRIVALS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY CAST(trunc(cicid) AS INTEGER), CAST(trunc(i94yr) AS INTEGER), CAST(trunc(i94mon) AS INTEGER)
+           ORDER BY depdate DESC NULLS LAST, admnum ASC NULLS FIRST, i94port ASC NULLS FIRST) AS rn
+  FROM i94_arrivals WHERE cicid IS NOT NULL AND i94bir >= 0
+)
+SELECT CAST(trunc(cicid) AS INTEGER) AS cicid, CAST(trunc(i94yr) AS INTEGER) AS year,
+       CAST(trunc(i94mon) AS INTEGER) AS month, CAST(trunc(i94cit) AS INTEGER) AS born_country,
+       CAST(trunc(i94res) AS INTEGER) AS resident_country, i94port AS arrival_port,
+       CAST(trunc(i94mode) AS INTEGER) AS mode, i94addr AS arrival_address, CAST(trunc(i94bir) AS INTEGER) AS age,
+       CAST(trunc(i94visa) AS INTEGER) AS visa, entdepa AS arrival_flag, entdepd AS departure_flag,
+       entdepu AS update_flag, matflag AS match_flag, CAST(trunc(biryear) AS INTEGER) AS birth_year,
+       gender, airline, fltno AS flight_number, visatype AS visa_type,
+       DATE '1960-01-01' + CAST(trunc(arrdate) AS INTEGER) AS arrival_date,
+       DATE '1960-01-01' + CAST(trunc(depdate) AS INTEGER) AS departure_date
+FROM ranked WHERE rn = 1
+"""
+
+ARRIVAL_DATES_SQL = f"""
+SELECT time, CAST(day(time) AS INTEGER) AS day, CAST(month(time) AS INTEGER) AS month,
+       CAST(year(time) AS INTEGER) AS year, CAST(weekofyear(time) AS INTEGER) AS week,
+       CAST(dayofweek(time) + 1 AS INTEGER) AS weekday
+FROM (SELECT DISTINCT arrival_date AS time FROM ({CLEAN_ARRIVALS_SQL}) WHERE arrival_date IS NOT NULL)
+"""
+
+PERSON_DIMENSION_SQL = f"""
+SELECT row_number() OVER (ORDER BY birth_year ASC NULLS FIRST, gender ASC NULLS FIRST) AS person_id,
+       birth_year, gender
+FROM (SELECT DISTINCT birth_year, gender FROM ({CLEAN_ARRIVALS_SQL}))
+"""
+
+COUNTRY_DIMENSION_SQL = f"""
+SELECT row_number() OVER (ORDER BY country ASC NULLS FIRST) AS country_id, country
+FROM (SELECT DISTINCT born_country AS country FROM ({CLEAN_ARRIVALS_SQL}))
+"""
+
+PORT_DIMENSION_SQL = f"""
+SELECT row_number() OVER (ORDER BY arrival_port) AS arrival_port_id, arrival_port, num_arrival_address
+FROM (SELECT arrival_port, count(DISTINCT arrival_address) AS num_arrival_address
+      FROM ({CLEAN_ARRIVALS_SQL}) WHERE arrival_port IS NOT NULL GROUP BY arrival_port)
+"""
+
+STATUS_DIMENSION_SQL = f"""
+SELECT row_number() OVER (ORDER BY arrival_flag, departure_flag, update_flag, match_flag) AS status_flag_id,
+       arrival_flag, departure_flag, update_flag, match_flag
+FROM (SELECT DISTINCT arrival_flag, departure_flag, update_flag, match_flag FROM ({CLEAN_ARRIVALS_SQL})
+      WHERE arrival_flag IS NOT NULL AND departure_flag IS NOT NULL
+        AND update_flag IS NOT NULL AND match_flag IS NOT NULL)
+"""
+
+AIRPORT_DIMENSION_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT ident, type, name, substr(iso_region, 4, 2) AS iso_region, municipality, gps_code, iata_code,
+         iso_country, coordinates
+  FROM airport_rows
+  WHERE iso_country = 'US' AND iata_code IS NOT NULL
+    AND type IN ('large_airport', 'medium_airport', 'small_airport')
+) WHERE ident IS NOT NULL AND type IS NOT NULL AND name IS NOT NULL AND iso_region IS NOT NULL
+    AND municipality IS NOT NULL AND gps_code IS NOT NULL AND iata_code IS NOT NULL
+    AND iso_country IS NOT NULL AND coordinates IS NOT NULL
+"""
