@@ -197,11 +197,3 @@ SELECT TRY_CAST({_STRIP.format(_BEFORE)} AS INTEGER) AS visa_code,
        regexp_replace({_AFTER}, '[^A-Za-z0-9]', '', 'g') AS visa
 FROM {_lines_of(VISAS)}
 """
-
-CODE_DICTIONARIES_JOB_SQL = f"""
-SELECT 'us_state' AS table_name, count(*) AS rows FROM ({STATE_CODES_SQL})
-UNION ALL SELECT 'country', count(*) FROM ({COUNTRY_CODES_SQL})
-UNION ALL SELECT 'us_ports', count(*) FROM ({PORT_CODES_SQL})
-UNION ALL SELECT 'i94mode', count(*) FROM ({MODE_CODES_SQL})
-UNION ALL SELECT 'i94visa', count(*) FROM ({VISA_CODES_SQL})
-"""

@@ -41,6 +41,24 @@ from lakeforge.plans.arrivals.star import (
 from lakeforge.session import cut_lineage, prepare, scratch_path
 from lakeforge.sources.readers import table_exists
 from lakeforge.sources.sinks import write_partitioned, write_period, write_table
+from lakeforge.plans.arrivals.codes import (
+    COUNTRY_CODES_SQL,
+    MODE_CODES_SQL,
+    PORT_CODES_SQL,
+    STATE_CODES_SQL,
+    VISA_CODES_SQL,
+)
+from lakeforge.plans.arrivals.demographics import STATE_DEMOGRAPHICS_SQL
+from lakeforge.plans.arrivals.reference import CITY_TABLE_SQL, PORT_AIRPORTS_SQL, US_WEATHER_SQL
+from lakeforge.plans.arrivals.monthly import entries_sql, visitors_by_city_sql, visitors_sql
+from lakeforge.plans.arrivals.star import (
+    AIRPORT_DIMENSION_SQL,
+    ARRIVAL_DATES_SQL,
+    COUNTRY_DIMENSION_SQL,
+    PERSON_DIMENSION_SQL,
+    PORT_DIMENSION_SQL,
+    STATUS_DIMENSION_SQL,
+)
 
 MONTHLY_TABLES = ("immigrant", "immigration", "immigration_demographics")
 
@@ -271,3 +289,46 @@ def run_output_audit(spark: SparkSession, folder: str, out: str | None = None, p
 
 def run_arrivals_star_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     return arrivals_star_job(spark, _inputs(spark, folder), out or scratch_path(spark, "arrivals_star"), show=False)
+
+
+# ------------------------------------------------ plain-SQL statements (DuckDB)
+
+
+ARRIVALS_MONTHLY_JOB_SQL = f"""
+SELECT 'immigrant' AS table_name, count(*) AS rows FROM ({visitors_sql([DEFAULT_PERIOD])})
+UNION ALL SELECT 'immigration', count(*) FROM ({entries_sql([DEFAULT_PERIOD])})
+UNION ALL SELECT 'immigration_demographics', count(*) FROM ({visitors_by_city_sql([DEFAULT_PERIOD])})
+"""
+
+ARRIVALS_BACKFILL_SQL = f"""
+SELECT p.i94dt, coalesce(v.n, 0) AS immigrant_rows, coalesce(e.n, 0) AS immigration_rows,
+       coalesce(c.n, 0) AS demographics_rows
+FROM (VALUES {', '.join(f"('{p}')" for p in YEAR_2016)}) p(i94dt)
+LEFT JOIN (SELECT i94dt, count(*) AS n FROM ({visitors_sql(YEAR_2016)}) GROUP BY i94dt) v ON v.i94dt = p.i94dt
+LEFT JOIN (SELECT i94dt, count(*) AS n FROM ({entries_sql(YEAR_2016)}) GROUP BY i94dt) e ON e.i94dt = p.i94dt
+LEFT JOIN (SELECT i94dt, count(*) AS n FROM ({visitors_by_city_sql(YEAR_2016)}) GROUP BY i94dt) c ON c.i94dt = p.i94dt
+"""
+
+ARRIVALS_STAR_JOB_SQL = f"""
+SELECT 'time' AS table_name, count(*) AS rows FROM ({ARRIVAL_DATES_SQL})
+UNION ALL SELECT 'person', count(*) FROM ({PERSON_DIMENSION_SQL})
+UNION ALL SELECT 'country', count(*) FROM ({COUNTRY_DIMENSION_SQL})
+UNION ALL SELECT 'arrival_port', count(*) FROM ({PORT_DIMENSION_SQL})
+UNION ALL SELECT 'status', count(*) FROM ({STATUS_DIMENSION_SQL})
+UNION ALL SELECT 'airport', count(*) FROM ({AIRPORT_DIMENSION_SQL})
+UNION ALL SELECT 'state_demographics', count(*) FROM ({STATE_DEMOGRAPHICS_SQL})
+"""
+
+CODE_DICTIONARIES_JOB_SQL = f"""
+SELECT 'us_state' AS table_name, count(*) AS rows FROM ({STATE_CODES_SQL})
+UNION ALL SELECT 'country', count(*) FROM ({COUNTRY_CODES_SQL})
+UNION ALL SELECT 'us_ports', count(*) FROM ({PORT_CODES_SQL})
+UNION ALL SELECT 'i94mode', count(*) FROM ({MODE_CODES_SQL})
+UNION ALL SELECT 'i94visa', count(*) FROM ({VISA_CODES_SQL})
+"""
+
+ARRIVALS_REFERENCE_JOB_SQL = f"""
+SELECT 'airports' AS table_name, count(*) AS rows FROM ({PORT_AIRPORTS_SQL})
+UNION ALL SELECT 'city', count(*) FROM ({CITY_TABLE_SQL})
+UNION ALL SELECT 'weather', count(*) FROM ({US_WEATHER_SQL})
+"""

@@ -21,6 +21,13 @@ from lakeforge.plans.arrivals.codes import country_codes, mode_codes, port_codes
 from lakeforge.plans.arrivals.reference import city_table, monthly_city_temperature, port_airports
 from lakeforge.session import prepare
 from lakeforge.sources.readers import read_table
+from lakeforge.plans.arrivals.codes import (
+    COUNTRY_CODES_SQL,
+    MODE_CODES_SQL,
+    STATE_CODES_SQL,
+    VISA_CODES_SQL,
+)
+from lakeforge.plans.arrivals.reference import CITY_TABLE_SQL, PORT_AIRPORTS_SQL
 
 AIR_MODE = "Air"
 DEFAULT_PERIOD = "201604"
@@ -261,13 +268,6 @@ def run_destination_climate(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------ plain-SQL statements (DuckDB)
 
-from lakeforge.plans.arrivals.codes import (  # noqa: E402
-    COUNTRY_CODES_SQL,
-    MODE_CODES_SQL,
-    STATE_CODES_SQL,
-    VISA_CODES_SQL,
-)
-from lakeforge.plans.arrivals.reference import CITY_TABLE_SQL, PORT_AIRPORTS_SQL  # noqa: E402
 
 
 def _int(c: str, t: str = "INTEGER") -> str:

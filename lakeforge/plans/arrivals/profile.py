@@ -18,6 +18,12 @@ from lakeforge.plans.arrivals.codes import PORTS, code_pairs, country_codes, mod
 from lakeforge.session import prepare
 from lakeforge.sources.readers import read_table
 from lakeforge.sources.schemas import I94_ARRIVALS
+from lakeforge.plans.arrivals.codes import (
+    COUNTRY_CODES_SQL,
+    MODE_CODES_SQL,
+    STATE_CODES_SQL,
+    VISA_CODES_SQL,
+)
 
 VALUE_COUNT_COLUMNS = ["i94mode", "i94visa", "i94addr", "gender", "visatype"]
 # Visa types of students, and of the visa-waiver programme.
@@ -164,12 +170,6 @@ def run_unknown_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------ plain-SQL statements (DuckDB)
 
-from lakeforge.plans.arrivals.codes import (  # noqa: E402
-    COUNTRY_CODES_SQL,
-    MODE_CODES_SQL,
-    STATE_CODES_SQL,
-    VISA_CODES_SQL,
-)
 
 _ARRIVAL_COLUMNS = ", ".join(f.name for f in I94_ARRIVALS.fields)
 

@@ -15,6 +15,7 @@ from lakeforge.operators.ordering import pick_per_key
 from lakeforge.plans.arrivals.codes import port_codes, state_codes
 from lakeforge.session import prepare
 from lakeforge.sources.readers import read_table
+from lakeforge.plans.arrivals.codes import PORT_CODES_SQL, STATE_CODES_SQL
 
 US_COUNTRY = "United States"
 
@@ -148,7 +149,6 @@ def run_city_climate(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------ plain-SQL statements (DuckDB)
 
-from lakeforge.plans.arrivals.codes import PORT_CODES_SQL, STATE_CODES_SQL  # noqa: E402
 
 
 def _city_key_sql(c: str) -> str:
@@ -200,9 +200,3 @@ SELECT {_city_key_sql('City')} AS city_key, Latitude AS latitude, Longitude AS l
 FROM (SELECT DISTINCT * FROM city_temperatures WHERE Country = 'United States')
 GROUP BY 1, 2, 3, 4
 """
-
-ARRIVALS_REFERENCE_JOB_SQL = f"""
-SELECT 'airports' AS table_name, count(*) AS rows FROM ({PORT_AIRPORTS_SQL})
-UNION ALL SELECT 'city', count(*) FROM ({CITY_TABLE_SQL})
-UNION ALL SELECT 'weather', count(*) FROM ({US_WEATHER_SQL})
-"""

@@ -49,7 +49,9 @@ def clean_arrivals(arrivals: DataFrame) -> DataFrame:
         ["_cicid", "_year", "_month"],
         [("depdate", "desc", "nulls_last"), ("admnum", "asc"), ("i94port", "asc")],
     )
-    as_int = lambda c: F.col(c).try_cast("int")
+    def as_int(c: str):
+        return F.col(c).try_cast("int")
+
     return kept.select(
         F.col("_cicid").alias("cicid"),
         F.col("_year").alias("year"),
@@ -158,7 +160,7 @@ def arrival_fact(
     ]
     complete = clean.dropna(how="any", subset=required)
     port_airport = pick_per_key(airports.select("iata_code", "ident"), ["iata_code"], [("ident", "asc")])
-    small = lambda df: broadcast_if_small(df)
+    small = broadcast_if_small
     fact = (
         complete.join(small(status), STATUS_FLAGS, "left")
         .join(small(ports.select("arrival_port", "arrival_port_id")), "arrival_port", "left")

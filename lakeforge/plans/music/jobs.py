@@ -37,6 +37,13 @@ from lakeforge.session import prepare, scratch_path
 from lakeforge.sources.readers import read_table, scan_tree, table_exists, table_path
 from lakeforge.sources.schemas import LISTEN_LOG, SONG_RECORDS
 from lakeforge.sources.sinks import write_partitioned, write_table
+from lakeforge.plans.music.star import (
+    ARTISTS_DIMENSION_SQL,
+    SONGPLAYS_FACT_SQL,
+    SONGS_DIMENSION_SQL,
+    TIME_DIMENSION_SQL,
+    USERS_DIMENSION_SQL,
+)
 
 
 def read_source(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json") -> DataFrame:
@@ -191,7 +198,7 @@ def music_star_warehouse_job(
 
 # --------------------------------------------------------------- relational
 
-USER_STATE = T.StructType.fromDDL(
+USER_STATE = (
     "user_id INT, first_key STRUCT<ts: BIGINT, session: BIGINT, item: INT, first_name: STRING, "
     "last_name: STRING, gender: STRING>, last_key STRUCT<ts: BIGINT, session: BIGINT, item: INT, "
     "level: STRING>"
@@ -274,7 +281,7 @@ def music_star_relational_job(
 
     songs = current("songs", "song_id STRING, title STRING, artist_id STRING, year INT, duration DOUBLE")
     artists = current("artists", "artist_id STRING, name STRING, location STRING, latitude DOUBLE, longitude DOUBLE")
-    users_state = current("users_state", USER_STATE.simpleString())
+    users_state = current("users_state", USER_STATE)
     times = current("time", "start_time TIMESTAMP, hour INT, day INT, week INT, month INT, year INT, weekday INT")
     songplays = current(
         "songplays",
@@ -382,3 +389,35 @@ def run_song_staging(spark: SparkSession, folder: str, out: str | None = None) -
     # the advisory size instead of one file per input file.
     path = write_table(song_staging(records).hint("rebalance"), out)
     return spark.read.parquet(path)
+
+
+# ------------------------------------------------ plain-SQL statements (DuckDB)
+
+
+SONG_STAGING_SQL = f"SELECT {', '.join(f.name for f in SONG_RECORDS.fields)} FROM song_records"
+
+MUSIC_STAR_DEFAULT_JOB_SQL = f"""
+SELECT 'songs' AS table_name, count(*) AS rows FROM ({SONGS_DIMENSION_SQL})
+UNION ALL SELECT 'artists', count(*) FROM ({ARTISTS_DIMENSION_SQL})
+UNION ALL SELECT 'users', count(*) FROM ({USERS_DIMENSION_SQL})
+UNION ALL SELECT 'time', count(*) FROM ({TIME_DIMENSION_SQL})
+UNION ALL SELECT 'songplays', count(*) FROM ({SONGPLAYS_FACT_SQL})
+"""
+
+MUSIC_STAR_RELATIONAL_JOB_SQL = """
+WITH p AS (SELECT * FROM listen_log WHERE page = 'NextSong' AND userId <> ''),
+firsts AS (
+  SELECT userId, firstName, lastName, gender,
+         row_number() OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession,
+                            firstName ASC NULLS FIRST, lastName ASC NULLS FIRST, gender ASC NULLS FIRST) AS rn
+  FROM p),
+lasts AS (
+  SELECT userId, level,
+         row_number() OVER (PARTITION BY userId ORDER BY ts DESC, sessionId DESC, itemInSession DESC,
+                            level DESC NULLS LAST) AS rn
+  FROM p)
+SELECT TRY_CAST(f.userId AS INTEGER) AS user_id, f.firstName AS first_name, f.lastName AS last_name,
+       f.gender, l.level
+FROM firsts f JOIN lasts l ON l.userId = f.userId
+WHERE f.rn = 1 AND l.rn = 1
+"""

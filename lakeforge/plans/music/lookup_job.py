@@ -27,6 +27,12 @@ from lakeforge.plans.music.lookups import (
 from lakeforge.session import cut_lineage, prepare, scratch_path
 from lakeforge.sources.readers import read_csv, read_table
 from lakeforge.sources.sinks import reset_namespace, write_csv
+from lakeforge.plans.music.lookups import (
+    EVENT_CSV_CONSOLIDATION_SQL,
+    SESSION_SONG_TABLE_SQL,
+    SONG_LISTENERS_TABLE_SQL,
+    USER_SESSION_PLAYLIST_TABLE_SQL,
+)
 
 # Typed columns of the three tables.
 LOOKUP_DDL = {
@@ -90,7 +96,9 @@ def lookup_answers(
     title: str = "Lanterns Over Kessrow",
 ) -> dict[str, DataFrame]:
     """The three lookups, answered from the stored tables."""
-    t = lambda n: spark.table(f"`{namespace}`.`{n}`")
+    def t(name: str) -> DataFrame:
+        return spark.table(f"`{namespace}`.`{name}`")
+
     return {
         "song_by_session": t("song_info_by_session")
         .where((F.col("session_id") == session) & (F.col("item_in_session") == item))
@@ -177,3 +185,13 @@ def run_user_session_playlist_table(spark: SparkSession, folder: str, out: str |
 
 def run_song_listeners_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     return _one_table(spark, folder, "user_info_by_song", out)
+
+
+# ------------------------------------------------ plain-SQL statements (DuckDB)
+
+
+EVENT_LOOKUP_JOB_SQL = f"""
+SELECT 'song_info_by_session' AS table_name, count(*) AS rows FROM ({SESSION_SONG_TABLE_SQL})
+UNION ALL SELECT 'artist_song_info_by_user', count(*) FROM ({USER_SESSION_PLAYLIST_TABLE_SQL})
+UNION ALL SELECT 'user_info_by_song', count(*) FROM ({SONG_LISTENERS_TABLE_SQL})
+"""

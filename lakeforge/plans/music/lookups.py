@@ -203,3 +203,90 @@ def run_session_playlist(spark: SparkSession, folder: str, user: int = 7, sessio
 
 def run_song_listeners(spark: SparkSession, folder: str, title: str = "Lanterns Over Kessrow") -> DataFrame:
     return song_listeners(_events(spark, folder), title)
+
+
+# ------------------------------------------------ plain-SQL statements (DuckDB)
+
+_WITH_ARTIST = "SELECT * FROM event_csv_rows WHERE artist IS NOT NULL AND artist <> ''"
+_DIGIT_USER = "CASE WHEN regexp_full_match(userId, '[0-9]+') THEN TRY_CAST(userId AS INTEGER) END"
+
+EVENT_CSV_STAGING_SQL = f"""
+SELECT artist, auth, firstName AS first_name, gender, TRY_CAST(itemInSession AS INTEGER) AS item_in_session,
+       lastName AS last_name, TRY_CAST(length AS DOUBLE) AS length, level, location, method, page,
+       CAST(round(TRY_CAST(registration AS DOUBLE)) AS BIGINT) AS registration,
+       TRY_CAST(sessionId AS BIGINT) AS session_id, song, TRY_CAST(status AS INTEGER) AS status,
+       CAST(round(TRY_CAST(ts AS DOUBLE)) AS BIGINT) AS ts, {_DIGIT_USER} AS user_id
+FROM event_csv_rows
+"""
+
+COMBINED_EVENT_HISTORY_SQL = """
+SELECT artist, auth, firstName, gender, itemInSession, lastName, length, level, location, method, page,
+       registration, sessionId, song, source, status, ts, userAgent, userId
+FROM (
+  SELECT *, 'log' AS source FROM listen_log
+  UNION ALL BY NAME
+  SELECT artist, auth, firstName, gender, TRY_CAST(itemInSession AS INTEGER) AS itemInSession, lastName,
+         TRY_CAST(length AS DOUBLE) AS length, level, location, method, page,
+         TRY_CAST(registration AS DOUBLE) AS registration, TRY_CAST(sessionId AS BIGINT) AS sessionId, song,
+         TRY_CAST(status AS INTEGER) AS status, CAST(round(TRY_CAST(ts AS DOUBLE)) AS BIGINT) AS ts,
+         CAST(NULL AS VARCHAR) AS userAgent, userId, 'csv' AS source
+  FROM event_csv_rows)
+"""
+
+EVENT_CSV_CONSOLIDATION_SQL = f"""
+SELECT artist, firstName, gender, itemInSession, lastName, length, level, location, sessionId, song, userId
+FROM ({_WITH_ARTIST})
+"""
+
+_TYPED_PLAYS = f"""
+SELECT TRY_CAST(sessionId AS BIGINT) AS session_id, TRY_CAST(itemInSession AS INTEGER) AS item_in_session,
+       {_DIGIT_USER} AS user_id, artist AS artist_name, song AS song_title,
+       TRY_CAST(length AS DOUBLE) AS song_length, firstName AS first_name, lastName AS last_name,
+       TRY_CAST(ts AS DOUBLE) AS ts_num, userId AS user_text, length AS length_text
+FROM ({_WITH_ARTIST})
+"""
+
+SESSION_SONG_TABLE_SQL = f"""
+SELECT session_id, item_in_session, user_id, artist_name, song_title, song_length, first_name, last_name
+FROM (SELECT *, row_number() OVER (PARTITION BY session_id, item_in_session
+        ORDER BY ts_num DESC NULLS LAST, user_text DESC NULLS LAST, song_title DESC NULLS LAST,
+                 artist_name DESC NULLS LAST, length_text DESC NULLS LAST) AS rn
+      FROM ({_TYPED_PLAYS}))
+WHERE rn = 1
+"""
+
+USER_SESSION_PLAYLIST_TABLE_SQL = f"""
+SELECT user_id, session_id, item_in_session, artist_name, song_title, song_length, first_name, last_name
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id, session_id, item_in_session
+        ORDER BY ts_num DESC NULLS LAST, song_title DESC NULLS LAST, artist_name DESC NULLS LAST,
+                 length_text DESC NULLS LAST) AS rn
+      FROM ({_TYPED_PLAYS}) WHERE user_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+SONG_LISTENERS_TABLE_SQL = f"""
+SELECT song_title, user_id, first_name, last_name
+FROM (SELECT *, row_number() OVER (PARTITION BY song_title, user_id
+        ORDER BY ts_num DESC NULLS LAST, first_name DESC NULLS LAST, last_name DESC NULLS LAST) AS rn
+      FROM ({_TYPED_PLAYS}) WHERE user_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+SONG_BY_SESSION_SQL = f"""
+SELECT artist_name, song_title, song_length FROM ({SESSION_SONG_TABLE_SQL})
+WHERE session_id = 5000001 AND item_in_session = 4
+"""
+
+SESSION_PLAYLIST_SQL = f"""
+SELECT item_in_session, artist_name, song_title, first_name, last_name
+FROM (SELECT *, row_number() OVER (PARTITION BY item_in_session
+        ORDER BY ts_num DESC NULLS LAST, song_title DESC NULLS LAST, artist_name DESC NULLS LAST,
+                 length_text DESC NULLS LAST) AS rn
+      FROM ({_TYPED_PLAYS}) WHERE TRY_CAST(user_text AS BIGINT) = 7 AND session_id = 5000001)
+WHERE rn = 1 ORDER BY item_in_session
+"""
+
+SONG_LISTENERS_SQL = f"""
+SELECT user_id, first_name, last_name FROM ({SONG_LISTENERS_TABLE_SQL})
+WHERE song_title = 'Lanterns Over Kessrow' ORDER BY user_id
+"""

@@ -315,3 +315,115 @@ def run_log_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_catalog_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_duplicate_ids(_inputs(spark, folder)[1])
+
+
+# ------------------------------------------------ plain-SQL statements (DuckDB)
+
+_PLAYS = "SELECT * FROM listen_log WHERE page = 'NextSong'"
+
+# Each play with at most one match: the lowest song_id among records with
+# equal title, artist name and duration.
+MATCHED_PLAYS_SQL = f"""
+SELECT p.*, m.song_id, m.artist_id
+FROM ({_PLAYS}) p
+LEFT JOIN (
+  SELECT title, artist_name, duration, min(song_id) AS song_id, arg_min(artist_id, song_id) AS artist_id
+  FROM song_records WHERE song_id IS NOT NULL GROUP BY title, artist_name, duration
+) m ON m.title = p.song AND m.artist_name = p.artist AND m.duration = p.length
+"""
+
+SONGPLAYS_FACT_SQL = f"""
+SELECT row_number() OVER (ORDER BY ts ASC NULLS FIRST, sessionId ASC NULLS FIRST, itemInSession ASC NULLS FIRST,
+                                   TRY_CAST(userId AS INTEGER) ASC NULLS FIRST) AS songplay_id,
+       make_timestamp(ts * 1000) AS start_time, TRY_CAST(userId AS INTEGER) AS user_id, level, song_id, artist_id,
+       sessionId AS session_id, location, userAgent AS user_agent,
+       CAST(year(make_timestamp(ts * 1000)) AS INTEGER) AS year,
+       CAST(month(make_timestamp(ts * 1000)) AS INTEGER) AS month
+FROM ({MATCHED_PLAYS_SQL})
+"""
+
+SONGPLAYS_PREVIEW_SQL = f"SELECT * FROM ({SONGPLAYS_FACT_SQL}) WHERE songplay_id <= 5"
+
+TOP_SONGS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, song_id) AS INTEGER) AS rank, song_id, title, artist_name, plays
+FROM (
+  SELECT song_id, any_value(song) AS title, any_value(artist) AS artist_name, count(*) AS plays
+  FROM ({MATCHED_PLAYS_SQL}) WHERE song_id IS NOT NULL GROUP BY song_id
+  ORDER BY plays DESC, song_id LIMIT 10)
+"""
+
+ARTISTS_DIMENSION_SQL = """
+SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+       artist_longitude AS longitude
+FROM (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY year ASC NULLS FIRST, song_id ASC NULLS FIRST) AS rn
+      FROM song_records WHERE artist_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+TOP_ARTISTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY t.plays DESC, t.artist_id) AS INTEGER) AS rank, t.artist_id, a.name, t.plays
+FROM (
+  SELECT artist_id, count(*) AS plays FROM ({MATCHED_PLAYS_SQL}) WHERE artist_id IS NOT NULL
+  GROUP BY artist_id ORDER BY plays DESC, artist_id LIMIT 10) t
+LEFT JOIN ({ARTISTS_DIMENSION_SQL}) a ON a.artist_id = t.artist_id
+"""
+
+UNMATCHED_PLAYS_SQL = f"""
+SELECT song, artist, length, count(*) AS plays,
+       EXISTS (SELECT 1 FROM song_records r WHERE r.title = p.song AND r.artist_name = p.artist)
+         AS title_and_artist_known
+FROM ({_PLAYS}) p
+WHERE NOT EXISTS (SELECT 1 FROM song_records r
+                  WHERE r.title = p.song AND r.artist_name = p.artist AND r.duration = p.length)
+GROUP BY song, artist, length
+"""
+
+SONGS_DIMENSION_SQL = """
+SELECT DISTINCT ON (song_id) song_id, title, artist_id, year, duration
+FROM song_records WHERE song_id IS NOT NULL ORDER BY song_id, title, artist_id, year, duration
+"""
+
+USERS_DIMENSION_SQL = f"""
+SELECT TRY_CAST(userId AS INTEGER) AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY ts DESC NULLS LAST, sessionId DESC NULLS LAST,
+        itemInSession DESC NULLS LAST, level DESC NULLS LAST, firstName DESC NULLS LAST,
+        lastName DESC NULLS LAST, gender DESC NULLS LAST) AS rn
+      FROM ({_PLAYS}) WHERE userId <> '')
+WHERE rn = 1
+"""
+
+USERS_DISTINCT_ROWS_SQL = f"""
+SELECT DISTINCT TRY_CAST(userId AS INTEGER) AS user_id, firstName AS first_name, lastName AS last_name,
+       gender, level
+FROM ({_PLAYS}) WHERE userId <> ''
+"""
+
+TIME_DIMENSION_SQL = f"""
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(weekofyear(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, CAST(isodow(start_time) AS INTEGER) AS weekday
+FROM (SELECT DISTINCT make_timestamp(ts * 1000) AS start_time FROM ({_PLAYS}))
+"""
+
+LOG_STAGING_SQL = """
+SELECT artist, auth, firstName AS first_name, gender, itemInSession AS item_in_session, lastName AS last_name,
+       length, level, location, method, page, CAST(trunc(registration) AS BIGINT) AS registration,
+       sessionId AS session_id, song, status, ts, make_timestamp(ts * 1000) AS start_time,
+       userAgent AS user_agent, TRY_CAST(userId AS INTEGER) AS user_id
+FROM listen_log
+"""
+
+_LOG_COLUMNS = ", ".join(f.name for f in LISTEN_LOG.fields)
+_SONG_COLUMNS = ", ".join(f.name for f in SONG_RECORDS.fields)
+
+LOG_DUPLICATE_KEYS_SQL = f"""
+SELECT userId, sessionId, itemInSession, ts, sum(n) AS rows, count(*) AS distinct_rows
+FROM (SELECT userId, sessionId, itemInSession, ts, count(*) AS n FROM listen_log GROUP BY {_LOG_COLUMNS})
+GROUP BY userId, sessionId, itemInSession, ts HAVING sum(n) > 1
+"""
+
+CATALOG_DUPLICATE_IDS_SQL = f"""
+SELECT song_id, sum(n) AS rows, count(*) AS distinct_rows
+FROM (SELECT song_id, count(*) AS n FROM song_records GROUP BY {_SONG_COLUMNS})
+GROUP BY song_id HAVING sum(n) > 1
+"""

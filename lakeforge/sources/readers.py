@@ -149,6 +149,8 @@ def read_csv(
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", "false")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
     if schema is not None:
         reader = reader.schema(schema)

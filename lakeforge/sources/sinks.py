@@ -57,6 +57,9 @@ def write_period(df: DataFrame, path: str, period_col: str, mode: str = "replace
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
     """Headed UTF-8 CSV with every field quoted and quotes doubled.
 
+    Text is written exactly as it is: outer spaces are kept (the CSV writer
+    would trim them by default).
+
     ``single_file`` writes one part file, for consumers that expect one
     consolidated file; the rows are moved to one writer task only at the end,
     after all filtering ran in parallel.
@@ -70,6 +73,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
