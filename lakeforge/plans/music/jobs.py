@@ -332,7 +332,7 @@ def music_star_relational_job(
             )
         )
         base = songplays.agg(F.coalesce(F.max("songplay_id"), F.lit(0))).first()[0]
-        numbered = sequence_ids(matched, PLAY_ORDER[:3] + [("user_id", "asc")], "songplay_id", start=base + 1)
+        numbered = sequence_ids(matched, PLAY_ORDER[:4], "songplay_id", start=base + 1)
         songplays = _commit(spark, songplays.unionByName(numbered.select(*songplays.columns)), out, "songplays", version)
         _mark_loaded(spark, ledger_path, path)
 

@@ -27,8 +27,16 @@ SONGPLAY_COLUMNS = [
     "session_id", "location", "user_agent", "year", "month",
 ]
 
-# The order that numbers plays: time, then session position, then user.
-PLAY_ORDER = [("ts", "asc"), ("sessionId", "asc"), ("itemInSession", "asc"), ("user_id", "asc")]
+# The order that numbers plays: time, then session position, then user. The
+# remaining log columns break the rare ties between different events, so the
+# numbering is the same in every run.
+PLAY_TIEBREAK = [
+    "artist", "auth", "firstName", "gender", "lastName", "length", "level", "location",
+    "method", "page", "registration", "song", "status", "userAgent",
+]
+PLAY_ORDER = [("ts", "asc"), ("sessionId", "asc"), ("itemInSession", "asc"), ("user_id", "asc")] + [
+    (c, "asc") for c in PLAY_TIEBREAK
+]
 
 
 def plays(log: DataFrame) -> DataFrame:
@@ -334,7 +342,8 @@ LEFT JOIN (
 
 SONGPLAYS_FACT_SQL = f"""
 SELECT row_number() OVER (ORDER BY ts ASC NULLS FIRST, sessionId ASC NULLS FIRST, itemInSession ASC NULLS FIRST,
-                                   TRY_CAST(userId AS INTEGER) ASC NULLS FIRST) AS songplay_id,
+                                   TRY_CAST(userId AS INTEGER) ASC NULLS FIRST,
+                                   {", ".join(f"{c} ASC NULLS FIRST" for c in PLAY_TIEBREAK)}) AS songplay_id,
        make_timestamp(ts * 1000) AS start_time, TRY_CAST(userId AS INTEGER) AS user_id, level, song_id, artist_id,
        sessionId AS session_id, location, userAgent AS user_agent,
        CAST(year(make_timestamp(ts * 1000)) AS INTEGER) AS year,
