@@ -28,16 +28,21 @@ def sequence_ids(
     checkpointed to the shared folder, which fixes each row's partition and
     position. A row's number is its position in its partition plus the row
     count of all earlier partitions; only one count per partition meets on
-    one task, so the numbering scales with the data. Rows that tie on the
-    whole order take consecutive numbers in an unspecified order.
+    one task, so the numbering scales with the data. (Two separate passes
+    over an unpinned range shuffle would sample different range bounds, so
+    the checkpoint is what makes counts and positions agree.) Rows that tie
+    on the whole order take consecutive numbers in an unspecified order.
     """
     exprs = sort_exprs(order)
     if partitions is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(partitions, *exprs).sortWithinPartitions(*exprs)
-    # Both the counts and the positions must see the same partitions; a
-    # reliable checkpoint pins them (and survives executor loss).
     fixed = cut_lineage(ranged)
+    return _number_fixed(fixed, name, start)
+
+
+def _number_fixed(fixed: DataFrame, name: str, start: int) -> DataFrame:
+    """Number the rows of a checkpointed frame in partition, then row, order."""
     tagged = fixed.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id()
     )
@@ -62,21 +67,7 @@ def consecutive_ids(df: DataFrame, name: str, start: int = 0) -> DataFrame:
     Like ``sequence_ids`` but without the sort: the rows are checkpointed as
     they are partitioned, then numbered by partition offset plus position.
     """
-    fixed = cut_lineage(df)
-    tagged = fixed.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id()
-    )
-    tagged = tagged.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    counts = fixed.groupBy(F.spark_partition_id().alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
-    numbered = tagged.join(F.broadcast(offsets), "_pid", "left")
-    numbered = numbered.withColumn(
-        name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos") + F.lit(start)).cast("bigint")
-    )
-    return numbered.drop("_pid", "_pos", "_off")
+    return _number_fixed(cut_lineage(df), name, start)
 
 
 def dense_ids(df: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:

@@ -22,7 +22,9 @@ from lakeforge.plans.arrivals.monthly import (
     DEFAULT_PERIOD,
     YEAR_2016,
     ArrivalInputs,
+    DecodeTables,
     decoded_arrivals,
+    destinations_of,
     entries,
     visitors,
     visitors_by_city,
@@ -106,35 +108,50 @@ def arrivals_reference_job(spark: SparkSession, inputs: ArrivalInputs, out: str)
 
 # ------------------------------------------------------------------ monthly
 
-def arrivals_monthly_job(spark: SparkSession, inputs: ArrivalInputs, out: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+def arrivals_monthly_job(
+    spark: SparkSession,
+    inputs: ArrivalInputs,
+    out: str,
+    period: str = DEFAULT_PERIOD,
+    tables: DecodeTables | None = None,
+    destinations: DataFrame | None = None,
+) -> DataFrame:
     """Decode one month of arrivals and replace that period in the person,
     travel and city-enriched tables; other periods stay untouched.
 
     Only month ``period`` of the arrivals is read (the year and month filter
     reaches the scan). The decoded month is checkpointed once and feeds both
-    the person and the travel table. Fails unless every table has rows for
-    the period. Returns each table's row count for the period.
+    the person, the travel and the city-enriched table. ``tables`` and
+    ``destinations`` may be passed in when several months share them. Fails
+    unless every table has rows for the period. Returns each table's row
+    count for the period.
     """
     prepare(spark)
-    decoded = cut_lineage(decoded_arrivals(inputs.arrivals, inputs.code_lines, [period]))
+    tables = tables or DecodeTables.from_lines(inputs.code_lines)
+    destinations = destinations if destinations is not None else destinations_of(inputs)
+    decoded = cut_lineage(decoded_arrivals(inputs.arrivals, tables, [period]))
     paths = {name: f"{out}/{name}" for name in MONTHLY_TABLES}
-    write_period(visitors(decoded), paths["immigrant"], "i94dt")
-    write_period(entries(decoded), paths["immigration"], "i94dt")
-    v = spark.read.parquet(paths["immigrant"]).where(F.col("i94dt") == period)
-    e = spark.read.parquet(paths["immigration"]).where(F.col("i94dt") == period)
-    airports = port_airports(inputs.airports, port_codes(inputs.code_lines))
-    cities = city_table(inputs.demographics, state_codes(inputs.code_lines))
-    by_city = visitors_by_city(v, e, airports, cities)
-    write_period(by_city, paths["immigration_demographics"], "i94dt")
-    report = period_sizes(spark, paths, period)
-    enforce(report.withColumn("passed", F.col("rows") > 0).cache(), "table_name", f"period {period} missing from")
+    v, e = visitors(decoded), entries(decoded)
+    write_period(v, paths["immigrant"], "i94dt")
+    write_period(e, paths["immigration"], "i94dt")
+    write_period(visitors_by_city(v, e, destinations=destinations), paths["immigration_demographics"], "i94dt")
+    report = period_sizes(spark, paths, period).cache()
+    enforce(report.withColumn("passed", F.col("rows") > 0), "table_name", f"period {period} missing from")
     return report
 
 
+def read_period(spark: SparkSession, path: str, period: str, col: str = "i94dt") -> DataFrame:
+    """One period of a period-partitioned table, listing only its folder."""
+    return spark.read.option("basePath", path).parquet(f"{path}/{col}={period}").withColumn(
+        col, F.lit(period)
+    )
+
+
 def period_sizes(spark: SparkSession, paths: dict[str, str], period: str) -> DataFrame:
-    """Rows of each table for one period (a partition-pruned count)."""
+    """Rows of each table for one period (only the period's folder is read)."""
     tables = {
-        name: spark.read.parquet(path).where(F.col("i94dt") == period) for name, path in paths.items()
+        name: read_period(spark, path, period) if table_exists(spark, f"{path}/i94dt={period}") else None
+        for name, path in paths.items()
     }
     return count_rows(tables).select("table_name", "rows")
 
@@ -161,10 +178,12 @@ def arrivals_backfill(
     done: set[str] = set()
     if table_exists(spark, ledger):
         done = {r[0] for r in spark.read.parquet(ledger).where(F.col("run_id") == run_id).select("i94dt").collect()}
+    tables = DecodeTables.from_lines(inputs.code_lines)
+    destinations = destinations_of(inputs)
     for period in wanted:
         if period in done:
             continue
-        arrivals_monthly_job(spark, inputs, out, period)
+        arrivals_monthly_job(spark, inputs, out, period, tables, destinations)
         spark.createDataFrame([(run_id, period)], "run_id string, i94dt string").write.mode("append").parquet(ledger)
     expected = spark.createDataFrame([(p,) for p in wanted], "i94dt string")
     counts = None

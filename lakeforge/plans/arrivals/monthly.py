@@ -93,21 +93,47 @@ def in_periods(arrivals: DataFrame, periods: Sequence[str]) -> DataFrame:
     return arrivals.where(cond).withColumn("i94dt", period_of())
 
 
-def decoded_arrivals(arrivals: DataFrame, lines: DataFrame, periods: Sequence[str]) -> DataFrame:
+@dataclass
+class DecodeTables:
+    """The dictionaries that decode arrivals, each checked small and cached.
+
+    Built once per job (or backfill), then broadcast into every month's
+    decoding, so repeated months do not re-parse or re-measure them.
+    """
+
+    air_modes: DataFrame
+    visas: DataFrame
+    states: DataFrame
+    residence: DataFrame
+    birth: DataFrame
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame) -> "DecodeTables":
+        def small(df: DataFrame) -> DataFrame:
+            return broadcast_if_small(df.cache())
+
+        countries = country_codes(lines).cache()
+        return cls(
+            air_modes=small(mode_codes(lines).where(F.col("mode") == AIR_MODE).select("mode_code")),
+            visas=small(visa_codes(lines)),
+            states=small(state_codes(lines)),
+            residence=small(countries.select(F.col("country_code").alias("_res"), F.col("country_name").alias("residence_country"))),
+            birth=small(countries.select(F.col("country_code").alias("_cit"), F.col("country_name").alias("birth_country"))),
+        )
+
+
+def decoded_arrivals(
+    arrivals: DataFrame, lines: DataFrame | DecodeTables, periods: Sequence[str]
+) -> DataFrame:
     """Air arrivals of ``periods`` with visa, state and both countries decoded."""
+    tables = lines if isinstance(lines, DecodeTables) else DecodeTables.from_lines(lines)
     rows = in_periods(arrivals, periods)
-    air = broadcast_if_small(mode_codes(lines).where(F.col("mode") == AIR_MODE).select("mode_code"))
-    visas = broadcast_if_small(visa_codes(lines))
-    states = broadcast_if_small(state_codes(lines))
-    countries = broadcast_if_small(country_codes(lines))
-    res = countries.select(F.col("country_code").alias("_res"), F.col("country_name").alias("residence_country"))
-    cit = countries.select(F.col("country_code").alias("_cit"), F.col("country_name").alias("birth_country"))
     out = (
-        rows.join(air, F.col("i94mode") == F.col("mode_code"), "left_semi")
-        .join(visas, F.col("i94visa") == F.col("visa_code"))
-        .join(states, F.col("i94addr") == F.col("state_code"))
-        .join(res, F.col("i94res") == F.col("_res"))
-        .join(cit, F.col("i94cit") == F.col("_cit"))
+        rows.join(tables.air_modes, F.col("i94mode") == F.col("mode_code"), "left_semi")
+        .join(tables.visas, F.col("i94visa") == F.col("visa_code"))
+        .join(tables.states, F.col("i94addr") == F.col("state_code"))
+        .join(tables.residence, F.col("i94res") == F.col("_res"))
+        .join(tables.birth, F.col("i94cit") == F.col("_cit"))
     )
     return out.drop("visa_code", "_res", "_cit")
 
@@ -156,13 +182,18 @@ def port_destinations(airports: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def visitors_by_city(
-    visitors_df: DataFrame, entries_df: DataFrame, airports: DataFrame, cities: DataFrame
+    visitors_df: DataFrame,
+    entries_df: DataFrame,
+    airports: DataFrame | None = None,
+    cities: DataFrame | None = None,
+    destinations: DataFrame | None = None,
 ) -> DataFrame:
     """Visitors with their entry airport and the demographics of the port's city.
 
     Entries meet airports and cities through a broadcast of the small
-    destination table; each side is reduced to distinct rows before the
-    (cicid, period) join, so repeated records never multiply.
+    destination table (``destinations``, or built from ``airports`` and
+    ``cities``); each side is reduced to distinct rows before the (cicid,
+    period) join, so repeated records never multiply.
     """
     v = visitors_df.select(
         "cicid", "i94dt", "age", "birth_country", "residence_country", "gender", "visatype", "visa"
@@ -170,7 +201,7 @@ def visitors_by_city(
     e = entries_df.select(
         "cicid", "i94dt", "port_of_entry", "arrival_date", "departure_date", "state_code", "state_name"
     ).distinct()
-    dest = broadcast_if_small(port_destinations(airports, cities))
+    dest = destinations if destinations is not None else broadcast_if_small(port_destinations(airports, cities))
     ea = e.join(dest, F.col("port_of_entry") == F.col("airport_code")).drop("port_of_entry")
     return ea.join(v, ["cicid", "i94dt"]).select(*BY_CITY_COLUMNS).distinct()
 
@@ -184,6 +215,12 @@ def reference_tables(inputs: ArrivalInputs) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def destinations_of(inputs: ArrivalInputs) -> DataFrame:
+    """Port airports with their city's demographics, checked small and cached."""
+    airports, cities = reference_tables(inputs)
+    return broadcast_if_small(port_destinations(airports, cities).cache())
+
+
 def visitors_by_city_for(inputs: ArrivalInputs, periods: Sequence[str]) -> DataFrame:
     decoded = decoded_arrivals(inputs.arrivals, inputs.code_lines, periods)
     airports, cities = reference_tables(inputs)

@@ -134,7 +134,12 @@ def music_star_lake_job(
     records = read_source(spark, song_source, SONG_RECORDS, fmt)
     log = read_source(spark, log_source, LISTEN_LOG, fmt)
     written = {
-        "songs": write_partitioned(songs_dimension(records), f"{out}/songs", ["year", "artist_id"]),
+        # One directory per year and artist: many tiny directories, written by
+        # a fixed number of parallel tasks.
+        "songs": write_partitioned(
+            songs_dimension(records), f"{out}/songs", ["year", "artist_id"],
+            tasks=int(spark.conf.get("spark.sql.shuffle.partitions")),
+        ),
         "artists": write_table(artists_dimension(records), f"{out}/artists"),
         "users": write_table(lake_users(log), f"{out}/users"),
         "time": write_partitioned(time_dimension(log), f"{out}/time", ["year", "month"]),

@@ -24,15 +24,26 @@ def write_partitioned(
     by: Sequence[str],
     spread: Sequence[str] = (),
     sort_by: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> str:
     """Replace a directory-partitioned Parquet table.
 
-    Rows are clustered on the partition columns first (plus ``spread`` to
-    split a large partition over several files), so each task writes few
-    directories and each directory gets few, large files.
+    By default rows are rebalanced on the partition columns: adaptive
+    execution packs small directories together and splits a large one (say,
+    the month that holds most plays) over several tasks and files, so no
+    single task writes a whole directory of a big table. With ``tasks`` the
+    rows are hashed on the partition columns (and ``spread``) into exactly
+    that many tasks instead; that suits layouts of many tiny directories,
+    which cost per file rather than per byte and must still be written in
+    parallel.
     """
-    cols = [*by, *spread]
-    clustered = df.repartition(*[F.col(c) for c in cols]) if cols else df
+    cols = [F.col(c) for c in [*by, *spread]]
+    if tasks is not None:
+        clustered = df.repartition(tasks, *cols)
+    elif cols:
+        clustered = df.hint("rebalance", *cols)
+    else:
+        clustered = df
     if sort_by:
         clustered = clustered.sortWithinPartitions(*by, *sort_by)
     clustered.write.mode("overwrite").partitionBy(*by).parquet(path)
@@ -44,9 +55,11 @@ def write_period(df: DataFrame, path: str, period_col: str, mode: str = "replace
 
     ``replace`` overwrites only the periods present in ``df`` (dynamic
     partition overwrite), leaving other periods untouched, so reloading a
-    period gives the same table. ``append`` adds the rows as they are.
+    period gives the same table. ``append`` adds the rows as they are. Rows
+    are rebalanced on the period, so a large period is written by several
+    tasks.
     """
-    writer = df.repartition(F.col(period_col)).write.partitionBy(period_col)
+    writer = df.hint("rebalance", F.col(period_col)).write.partitionBy(period_col)
     if mode == "append":
         writer.mode("append").parquet(path)
     else:
