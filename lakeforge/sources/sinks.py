@@ -71,7 +71,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
     """Headed UTF-8 CSV with every field quoted and quotes doubled.
 
     Text is written exactly as it is: outer spaces are kept (the CSV writer
-    would trim them by default).
+    would trim them by default). With every field quoted, NULL and empty
+    text are both written as ``""`` and read back as NULL.
 
     ``single_file`` writes one part file, for consumers that expect one
     consolidated file; the rows are moved to one writer task only at the end,
