@@ -1,0 +1,96 @@
+"""Decode monthly SAS arrival files into a typed table, one task per file.
+
+Spark has no SAS reader, so the files are read as whole binary blobs through
+Spark's ``binaryFile`` source (any file system the cluster can read) and
+decoded inside the tasks with pandas' SAS reader, chunk by chunk, straight
+into Arrow batches. Files are range-partitioned by path, so each task
+decodes exactly one file and the files are decoded in parallel.
+"""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from lakeforge.sources.schemas import I94_ARRIVALS
+
+
+def decode_sas_files(
+    files: DataFrame,
+    schema: T.StructType = I94_ARRIVALS,
+    fmt: str = "sas7bdat",
+    chunk_rows: int = 100_000,
+    encoding: str = "latin-1",
+) -> DataFrame:
+    """Decode a DataFrame of (path, content) SAS files into rows of ``schema``.
+
+    Columns are matched by name ignoring case; text is decoded and stripped
+    of SAS padding, and blank text (SAS's missing text) becomes NULL;
+    numbers become doubles; absent columns are NULL. The
+    decoder is self-contained so tasks need nothing but pandas.
+    """
+    fields = [(f.name, isinstance(f.dataType, T.StringType)) for f in schema.fields]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def text(v):
+            if isinstance(v, bytes):
+                v = v.decode(encoding)
+            elif v is None or (isinstance(v, float) and v != v):
+                return None
+            v = str(v).rstrip()
+            return v or None
+
+        for batch in batches:
+            for content in batch["content"]:
+                with pd.read_sas(io.BytesIO(content), format=fmt, chunksize=chunk_rows) as reader:
+                    for chunk in reader:
+                        upper = {c.upper(): c for c in chunk.columns}
+                        out = {}
+                        for name, is_text in fields:
+                            source = upper.get(name.upper())
+                            if source is None:
+                                out[name] = pd.Series([None] * len(chunk), dtype="object")
+                            elif is_text:
+                                out[name] = chunk[source].map(text)
+                            else:
+                                values = pd.to_numeric(chunk[source], errors="coerce").astype("float64")
+                                if fmt == "xport":
+                                    # pandas decodes the transport format's zero
+                                    # (all bytes 0) as 16**-65; nothing real is that small.
+                                    values = values.mask(values.abs() < 1e-70, 0.0)
+                                out[name] = values
+                        yield pd.DataFrame(out)
+
+    return files.mapInPandas(decode, schema)
+
+
+def ingest_sas(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: T.StructType = I94_ARRIVALS,
+    fmt: str = "sas7bdat",
+    pattern: str | None = None,
+) -> DataFrame:
+    """Read SAS files (a folder, a glob or a list) into a typed table.
+
+    ``fmt`` is 'sas7bdat' or 'xport'. Each file is decoded by its own task.
+    """
+    reader = spark.read.format("binaryFile")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    files = reader.load(paths if isinstance(paths, str) else list(paths)).select("path", "content")
+    count = files.select("path").count()
+    per_file = files.repartitionByRange(max(count, 1), "path")
+    return decode_sas_files(per_file, schema, fmt)
+
+
+def sas_sources(folder: str, months: Sequence[str], template: str = "i94_{mon}{yy}_sub.sas7bdat") -> list[str]:
+    """Monthly file names for periods 'yyyyMM' (e.g. '201604' -> i94_apr16_sub.sas7bdat)."""
+    names = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+    return [
+        f"{folder.rstrip('/')}/" + template.format(mon=names[int(p[4:6]) - 1], yy=p[2:4]) for p in months
+    ]

@@ -119,16 +119,30 @@ def write_clustered(
     return table
 
 
+# Namespaces created by this process; only these may be dropped again.
+_CREATED_NAMESPACES: set[str] = set()
+
+
 def reset_namespace(
     spark: SparkSession, namespace: str, drop: bool = False, location: str | None = None
 ) -> None:
-    """Create (or, with ``drop``, remove) a database and everything in it."""
+    """Create a database for a job's tables, or (with ``drop``) remove it.
+
+    Recreating or dropping is only done for a namespace this process created;
+    an existing namespace made elsewhere is never dropped (an error is raised
+    instead), so a job cannot delete tables it does not own.
+    """
+    exists = spark.catalog.databaseExists(namespace)
+    if exists and namespace not in _CREATED_NAMESPACES:
+        raise ValueError(f"namespace {namespace!r} exists and was not created by this job; choose another name")
+    if exists:
+        spark.sql(f"DROP DATABASE `{namespace}` CASCADE")
+        _CREATED_NAMESPACES.discard(namespace)
     if drop:
-        spark.sql(f"DROP DATABASE IF EXISTS `{namespace}` CASCADE")
         return
-    spark.sql(f"DROP DATABASE IF EXISTS `{namespace}` CASCADE")
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE `{namespace}`{where}")
+    _CREATED_NAMESPACES.add(namespace)
 
 
 def create_table(spark: SparkSession, name: str, ddl: str, location: str | None = None) -> None:

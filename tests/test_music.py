@@ -7,6 +7,7 @@ import os
 
 from lakeforge.plans.music import jobs, lookup_job, lookups, star
 from lakeforge.sources.readers import read_table
+from lakeforge.sources.sinks import reset_namespace
 from lakeforge.streaming import hourly
 from lakeforge.sources.schemas import EVENT_CSV_COLUMNS, EVENT_CSV_ROWS
 from tests.tables import log_row, song_row
@@ -92,7 +93,8 @@ def test_lookup_table_reload_changes_nothing(spark, sf001, out_dir):
     answers = lookup_job.lookup_answers(spark, "reload_check")
     direct = lookups.song_listeners(events).collect()
     assert [tuple(r) for r in answers["song_listeners"].collect()] == [tuple(r) for r in direct]
-    spark.sql("DROP DATABASE reload_check CASCADE")
+    reset_namespace(spark, "reload_check", drop=True)
+    assert not spark.catalog.databaseExists("reload_check")
 
 
 def test_csv_round_trip_keeps_text(spark, out_dir):
