@@ -80,19 +80,23 @@ def check_periods(
 def duplicate_keys(df: DataFrame, key: Mapping[str, Column], compare: Sequence[str]) -> DataFrame:
     """Keys held by two or more rows, with how many rows and distinct rows.
 
-    Two grouping steps (whole row, then key) count distinct rows with NULL
-    equal to NULL and stay partial-aggregatable, so a hot key is combined on
-    the map side rather than gathered on one task.
+    Keys are counted first (a partial aggregation on the key alone); only
+    rows whose key repeats go on to the whole-row comparison, which groups
+    by row and then by key so distinct rows are counted with NULL equal to
+    NULL and a hot key is combined on the map side. Key parts may be NULL.
     """
     key_names = list(key)
     rows = df.select(*[c.alias(n) for n, c in key.items()], *[F.col(c).alias(f"_c{i}") for i, c in enumerate(compare)])
-    whole = rows.groupBy(*key_names, *[f"_c{i}" for i in range(len(compare))]).agg(
+    repeated = rows.groupBy(*key_names).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).drop("_k")
+    repeated = repeated.select(*[F.col(n).alias(f"_r{i}") for i, n in enumerate(key_names)])
+    cond = [F.col(n).eqNullSafe(F.col(f"_r{i}")) for i, n in enumerate(key_names)]
+    candidates = rows.join(repeated, cond, "left_semi")
+    whole = candidates.groupBy(*key_names, *[f"_c{i}" for i in range(len(compare))]).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    per_key = whole.groupBy(*key_names).agg(
+    return whole.groupBy(*key_names).agg(
         F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows")
     )
-    return per_key.where(F.col("rows") > 1)
 
 
 def orphan_keys(fact: DataFrame, code: Column, dimension: DataFrame, dim_code: Column) -> DataFrame:
@@ -116,12 +120,19 @@ def _missing(c: str, data_type: T.DataType) -> Column:
 
 def table_summary(df: DataFrame) -> DataFrame:
     """One row per column: position, name, lower-case type name, row and column counts."""
-    spark = df.sparkSession
     fields = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-    cols = spark.createDataFrame(fields, "position int, column_name string, data_type string")
+    described = F.array(
+        *[
+            F.struct(F.lit(p).alias("position"), F.lit(n).alias("column_name"), F.lit(t).alias("data_type"))
+            for p, n, t in fields
+        ]
+    )
     total = df.agg(F.count(F.lit(1)).alias("rows"))
-    return cols.crossJoin(F.broadcast(total)).select(
-        "position", "column_name", "data_type", F.col("rows").cast("bigint"),
+    return total.select(F.explode(described).alias("c"), "rows").select(
+        F.col("c.position").cast("int").alias("position"),
+        "c.column_name",
+        "c.data_type",
+        F.col("rows").cast("bigint"),
         F.lit(len(fields)).cast("int").alias("columns"),
     )
 
