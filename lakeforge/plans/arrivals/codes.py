@@ -18,7 +18,6 @@ from lakeforge.functions.columns import (
     keep_chars,
     strip_outer,
 )
-from lakeforge.operators.joins import broadcast_if_small
 from lakeforge.session import prepare
 from lakeforge.sources.readers import read_table
 
@@ -92,7 +91,7 @@ def port_codes(lines: DataFrame, states: DataFrame | None = None) -> DataFrame:
     if states is None:
         states = state_codes(lines)
     ports = port_labels(lines)
-    known = broadcast_if_small(states.select(F.col("state_code").alias("state_token"), "state_name"))
+    known = states.select(F.col("state_code").alias("state_token"), "state_name")
     return ports.join(known, "state_token").select(
         "port_code", "city", F.col("state_token").alias("state_code"), "state_name"
     )

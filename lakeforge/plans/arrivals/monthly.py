@@ -95,10 +95,13 @@ def in_periods(arrivals: DataFrame, periods: Sequence[str]) -> DataFrame:
 
 @dataclass
 class DecodeTables:
-    """The dictionaries that decode arrivals, each checked small and cached.
+    """The dictionaries that decode arrivals.
 
-    Built once per job (or backfill), then broadcast into every month's
-    decoding, so repeated months do not re-parse or re-measure them.
+    They derive from the code dictionary lines alone, so their size does not
+    grow with the arrivals; the planner broadcasts them under its size
+    threshold (re-checked at run time by adaptive execution) and the
+    arrival rows are never shuffled for decoding. Built once per job or
+    backfill and shared by every month.
     """
 
     air_modes: DataFrame
@@ -109,16 +112,14 @@ class DecodeTables:
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "DecodeTables":
-        def small(df: DataFrame) -> DataFrame:
-            return broadcast_if_small(df.cache())
-
+        # Cached so that months sharing the tables parse the lines only once.
         countries = country_codes(lines).cache()
         return cls(
-            air_modes=small(mode_codes(lines).where(F.col("mode") == AIR_MODE).select("mode_code")),
-            visas=small(visa_codes(lines)),
-            states=small(state_codes(lines)),
-            residence=small(countries.select(F.col("country_code").alias("_res"), F.col("country_name").alias("residence_country"))),
-            birth=small(countries.select(F.col("country_code").alias("_cit"), F.col("country_name").alias("birth_country"))),
+            air_modes=mode_codes(lines).where(F.col("mode") == AIR_MODE).select("mode_code").cache(),
+            visas=visa_codes(lines).cache(),
+            states=state_codes(lines).cache(),
+            residence=countries.select(F.col("country_code").alias("_res"), F.col("country_name").alias("residence_country")),
+            birth=countries.select(F.col("country_code").alias("_cit"), F.col("country_name").alias("birth_country")),
         )
 
 
@@ -190,10 +191,11 @@ def visitors_by_city(
 ) -> DataFrame:
     """Visitors with their entry airport and the demographics of the port's city.
 
-    Entries meet airports and cities through a broadcast of the small
-    destination table (``destinations``, or built from ``airports`` and
-    ``cities``); each side is reduced to distinct rows before the (cicid,
-    period) join, so repeated records never multiply.
+    Entries meet airports and cities through the small destination table
+    (``destinations``, or built from ``airports`` and ``cities``), which
+    adaptive execution broadcasts once its real size is known; each side is
+    reduced to distinct rows before the (cicid, period) join, so repeated
+    records never multiply.
     """
     v = visitors_df.select(
         "cicid", "i94dt", "age", "birth_country", "residence_country", "gender", "visatype", "visa"
@@ -201,7 +203,7 @@ def visitors_by_city(
     e = entries_df.select(
         "cicid", "i94dt", "port_of_entry", "arrival_date", "departure_date", "state_code", "state_name"
     ).distinct()
-    dest = destinations if destinations is not None else broadcast_if_small(port_destinations(airports, cities))
+    dest = destinations if destinations is not None else port_destinations(airports, cities)
     ea = e.join(dest, F.col("port_of_entry") == F.col("airport_code")).drop("port_of_entry")
     return ea.join(v, ["cicid", "i94dt"]).select(*BY_CITY_COLUMNS).distinct()
 
@@ -216,7 +218,8 @@ def reference_tables(inputs: ArrivalInputs) -> tuple[DataFrame, DataFrame]:
 
 
 def destinations_of(inputs: ArrivalInputs) -> DataFrame:
-    """Port airports with their city's demographics, checked small and cached."""
+    """Port airports with their city's demographics (one row per port airport
+    and city, bounded by the airport list), checked small and broadcast."""
     airports, cities = reference_tables(inputs)
     return broadcast_if_small(port_destinations(airports, cities).cache())
 

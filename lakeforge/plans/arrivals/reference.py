@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.columns import city_key, coordinates, sentence_case
-from lakeforge.operators.joins import broadcast_if_small
 from lakeforge.operators.ordering import pick_per_key
 from lakeforge.plans.arrivals.codes import port_codes, state_codes
 from lakeforge.session import prepare
@@ -31,13 +30,11 @@ def port_airports(airports: DataFrame, ports: DataFrame) -> DataFrame:
         & F.col("iata_code").isNotNull()
         & (F.col("iata_code") != "null")
     )
-    p = broadcast_if_small(
-        ports.select(
-            F.col("port_code").alias("iata_code"),
-            F.col("city").alias("port_city"),
-            F.col("state_code"),
-            F.col("state_name"),
-        )
+    p = ports.select(
+        F.col("port_code").alias("iata_code"),
+        F.col("city").alias("port_city"),
+        F.col("state_code"),
+        F.col("state_name"),
     )
     joined = open_us.join(p, "iata_code")
     xy = coordinates("coordinates", ("latitude", "longitude"))
@@ -67,7 +64,7 @@ def city_rows(demographics: DataFrame, key: list[str]) -> DataFrame:
 def city_table(demographics: DataFrame, states: DataFrame) -> DataFrame:
     """US cities in known states with median age and population, one row per
     (state_code, city), race rows collapsed."""
-    known = broadcast_if_small(states.select("state_code", F.col("state_name").alias("dict_state_name")))
+    known = states.select("state_code", F.col("state_name").alias("dict_state_name"))
     rows = demographics.join(known, "state_code").withColumn("city", city_key("city_name"))
     one = city_rows(rows, ["state_code", "city"])
     return one.select(

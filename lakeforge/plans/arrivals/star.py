@@ -20,7 +20,6 @@ from lakeforge.functions.columns import (
     region_suffix,
     weekday,
 )
-from lakeforge.operators.joins import broadcast_if_small
 from lakeforge.operators.keys import sequence_ids
 from lakeforge.operators.ordering import pick_per_key
 from lakeforge.functions.columns import CAPITALS_AND_DIGITS, keep_chars
@@ -160,15 +159,16 @@ def arrival_fact(
     ]
     complete = clean.dropna(how="any", subset=required)
     port_airport = pick_per_key(airports.select("iata_code", "ident"), ["iata_code"], [("ident", "asc")])
-    small = broadcast_if_small
+    # Dimensions are small (bounded by their natural keys); adaptive execution
+    # broadcasts each once its real size is known, so the fact is not shuffled.
     fact = (
-        complete.join(small(status), STATUS_FLAGS, "left")
-        .join(small(ports.select("arrival_port", "arrival_port_id")), "arrival_port", "left")
-        .join(small(countries.select(F.col("country").alias("born_country"), "country_id")), "born_country", "left")
-        .join(small(persons.select("birth_year", "gender", "person_id")), ["birth_year", "gender"], "left")
-        .join(small(port_airport.withColumnRenamed("iata_code", "arrival_port")), "arrival_port", "left")
+        complete.join(status, STATUS_FLAGS, "left")
+        .join(ports.select("arrival_port", "arrival_port_id"), "arrival_port", "left")
+        .join(countries.select(F.col("country").alias("born_country"), "country_id"), "born_country", "left")
+        .join(persons.select("birth_year", "gender", "person_id"), ["birth_year", "gender"], "left")
+        .join(port_airport.withColumnRenamed("iata_code", "arrival_port"), "arrival_port", "left")
         .join(
-            small(states.select(F.col("state_code").alias("arrival_address")).distinct().withColumn("_known", F.lit(True))),
+            states.select(F.col("state_code").alias("arrival_address")).distinct().withColumn("_known", F.lit(True)),
             "arrival_address",
             "left",
         )
