@@ -266,6 +266,19 @@ def destination_climate(by_city: DataFrame, temperatures: DataFrame) -> DataFram
     )
 
 
+def stay_lengths(decoded: DataFrame) -> DataFrame:
+    """Length of stay per visa category: arrival rows, rows with a departure
+    on or after arrival, and the mean and longest stay in days."""
+    days = F.datediff(from_sas_days("depdate"), from_sas_days("arrdate"))
+    known = days.isNotNull() & (days >= 0)
+    return decoded.groupBy("visa").agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.count_if(known).alias("known_stays"),
+        F.avg(F.when(known, days)).alias("avg_stay_days"),
+        F.max(F.when(known, days)).alias("max_stay_days"),
+    )
+
+
 # ------------------------------------------------------- runs over a folder
 
 def _inputs(spark: SparkSession, folder: str) -> ArrivalInputs:
@@ -301,6 +314,11 @@ def run_visitors_by_destination(spark: SparkSession, folder: str) -> DataFrame:
     return visitors_by_destination(visitors_by_city_for(_inputs(spark, folder), YEAR_2016))
 
 
+def run_stay_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder)
+    return stay_lengths(decoded_arrivals(i.arrivals, i.code_lines, YEAR_2016))
+
+
 def run_destination_climate(spark: SparkSession, folder: str) -> DataFrame:
     i = _inputs(spark, folder)
     return destination_climate(visitors_by_city_for(i, YEAR_2016), i.temperatures)
@@ -399,3 +417,11 @@ climate AS (
 SELECT c.city, c.month, c.visitors, t.avg_temperature
 FROM counts c LEFT JOIN climate t ON t.city = c.city AND t.month = c.month
 """
+
+STAY_LENGTHS_SQL = f"""
+SELECT visa, count(*) AS arrivals, count(*) FILTER (WHERE d >= 0) AS known_stays,
+       avg(d) FILTER (WHERE d >= 0) AS avg_stay_days, CAST(max(d) FILTER (WHERE d >= 0) AS INTEGER) AS max_stay_days
+FROM (SELECT visa, CAST(trunc(depdate) AS INTEGER) - CAST(trunc(arrdate) AS INTEGER) AS d
+      FROM ({decoded_sql(YEAR_2016)}))
+GROUP BY visa
+"""

@@ -261,6 +261,26 @@ def catalog_duplicate_ids(records: DataFrame) -> DataFrame:
     return duplicate_keys(records, {"song_id": F.col("song_id")}, [f.name for f in SONG_RECORDS.fields])
 
 
+def plays_by_hour(log: DataFrame) -> DataFrame:
+    """Plays per UTC hour of day and subscription level, every copy counted."""
+    return plays(log).groupBy(
+        F.hour(from_epoch_ms("ts")).alias("hour"), "level"
+    ).agg(F.count(F.lit(1)).alias("plays"))
+
+
+def session_activity(log: DataFrame) -> DataFrame:
+    """Per listening session: plays, first and last play time and the seconds
+    between them. A session is a user and a session id together, because a
+    session id can be reused by another user."""
+    user_plays = plays(log).where(F.col("userId") != "")
+    return user_plays.groupBy(user_id_int().alias("user_id"), F.col("sessionId").alias("session_id")).agg(
+        F.count(F.lit(1)).alias("plays"),
+        from_epoch_ms(F.min("ts")).alias("first_play"),
+        from_epoch_ms(F.max("ts")).alias("last_play"),
+        ((F.max("ts") - F.min("ts")) / 1000.0).alias("duration_seconds"),
+    )
+
+
 # ------------------------------------------------------- runs over a folder
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -321,6 +341,14 @@ def run_log_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return log_duplicate_keys(_inputs(spark, folder)[0])
 
 
+def run_plays_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return plays_by_hour(_inputs(spark, folder)[0])
+
+
+def run_session_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return session_activity(_inputs(spark, folder)[0])
+
+
 def run_catalog_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_duplicate_ids(_inputs(spark, folder)[1])
 
@@ -436,3 +464,15 @@ SELECT song_id, sum(n) AS rows, count(*) AS distinct_rows
 FROM (SELECT song_id, count(*) AS n FROM song_records GROUP BY {_SONG_COLUMNS})
 GROUP BY song_id HAVING sum(n) > 1
 """
+
+PLAYS_BY_HOUR_SQL = f"""
+SELECT CAST(hour(make_timestamp(ts * 1000)) AS INTEGER) AS hour, level, count(*) AS plays
+FROM ({_PLAYS}) GROUP BY 1, 2
+"""
+
+SESSION_ACTIVITY_SQL = f"""
+SELECT TRY_CAST(userId AS INTEGER) AS user_id, sessionId AS session_id, count(*) AS plays,
+       make_timestamp(min(ts) * 1000) AS first_play, make_timestamp(max(ts) * 1000) AS last_play,
+       (max(ts) - min(ts)) / 1000.0 AS duration_seconds
+FROM ({_PLAYS}) WHERE userId <> '' GROUP BY 1, 2
+"""
