@@ -307,7 +307,7 @@ def run_output_audit(spark: SparkSession, folder: str, out: str | None = None, p
 
 
 def run_arrivals_star_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    return arrivals_star_job(spark, _inputs(spark, folder), out or scratch_path(spark, "arrivals_star"), show=False)
+    return arrivals_star_job(spark, _inputs(spark, folder), out or scratch_path(spark, "arrivals_star"))
 
 
 # ------------------------------------------------ plain-SQL statements (DuckDB)

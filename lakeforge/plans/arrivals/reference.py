@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from lakeforge.functions.columns import city_key, coordinates, sentence_case
 from lakeforge.operators.ordering import pick_per_key
 from lakeforge.plans.arrivals.codes import port_codes, state_codes
-from lakeforge.session import prepare
+from lakeforge.session import prepare, scratch_path
 from lakeforge.sources.readers import read_table
+from lakeforge.sources.sinks import write_and_reload
 from lakeforge.plans.arrivals.codes import PORT_CODES_SQL, STATE_CODES_SQL
 
 US_COUNTRY = "United States"
@@ -134,9 +135,12 @@ def run_city_table(spark: SparkSession, folder: str) -> DataFrame:
     return city_table(read_table(spark, folder, "city_demographics"), state_codes(lines))
 
 
-def run_us_weather(spark: SparkSession, folder: str) -> DataFrame:
+def run_us_weather(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """US weather rows, written partitioned by month (replacing an earlier
+    version) and read back."""
     prepare(spark)
-    return us_weather(read_table(spark, folder, "city_temperatures"))
+    out = out or scratch_path(spark, "weather")
+    return write_and_reload(us_weather(read_table(spark, folder, "city_temperatures")), out, ["month"])
 
 
 def run_city_climate(spark: SparkSession, folder: str) -> DataFrame:

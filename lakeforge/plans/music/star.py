@@ -15,9 +15,10 @@ from lakeforge.operators.joins import match_first
 from lakeforge.operators.keys import sequence_ids
 from lakeforge.operators.ordering import pick_per_key
 from lakeforge.operators.quality import duplicate_keys
-from lakeforge.session import prepare
+from lakeforge.session import prepare, scratch_path
 from lakeforge.sources.readers import read_table
 from lakeforge.sources.schemas import LISTEN_LOG, SONG_RECORDS
+from lakeforge.sources.sinks import write_and_reload
 
 PLAY_PAGE = "NextSong"
 
@@ -288,9 +289,11 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "listen_log"), read_table(spark, folder, "song_records")
 
 
-def run_songplays_fact(spark: SparkSession, folder: str) -> DataFrame:
+def run_songplays_fact(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The play fact, written partitioned by year and month and read back."""
     log, records = _inputs(spark, folder)
-    return songplays_fact(log, records)
+    out = out or scratch_path(spark, "songplays")
+    return write_and_reload(songplays_fact(log, records), out, ["year", "month"])
 
 
 def run_songplays_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
@@ -313,8 +316,10 @@ def run_unmatched_plays(spark: SparkSession, folder: str) -> DataFrame:
     return unmatched_plays(log, records)
 
 
-def run_songs_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return songs_dimension(_inputs(spark, folder)[1])
+def run_songs_dimension(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The song dimension, written partitioned by year and read back."""
+    out = out or scratch_path(spark, "songs")
+    return write_and_reload(songs_dimension(_inputs(spark, folder)[1]), out, ["year"])
 
 
 def run_artists_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,12 +334,16 @@ def run_users_distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
     return users_distinct_rows(_inputs(spark, folder)[0])
 
 
-def run_time_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return time_dimension(_inputs(spark, folder)[0])
+def run_time_dimension(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The time dimension, written partitioned by year and month and read back."""
+    out = out or scratch_path(spark, "time")
+    return write_and_reload(time_dimension(_inputs(spark, folder)[0]), out, ["year", "month"])
 
 
-def run_log_staging(spark: SparkSession, folder: str) -> DataFrame:
-    return log_staging(_inputs(spark, folder)[0])
+def run_log_staging(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The typed staging table of the activity log, written and read back."""
+    out = out or scratch_path(spark, "staging_events")
+    return write_and_reload(log_staging(_inputs(spark, folder)[0]), out)
 
 
 def run_log_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:

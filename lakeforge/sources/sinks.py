@@ -50,6 +50,18 @@ def write_partitioned(
     return path
 
 
+def write_and_reload(df: DataFrame, path: str, by: Sequence[str] = (), **options) -> DataFrame:
+    """Write ``df`` (partitioned by ``by`` if given) and return the stored table
+    read back with ``df``'s column order and types (partition values would
+    otherwise come back last and with inferred types)."""
+    if by:
+        write_partitioned(df, path, by, **options)
+    else:
+        write_table(df, path)
+    stored = df.sparkSession.read.parquet(path)
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
+
+
 def write_period(df: DataFrame, path: str, period_col: str, mode: str = "replace") -> str:
     """Add one or more periods to a table partitioned by ``period_col``.
 

@@ -7,6 +7,7 @@ import pytest
 
 from lakeforge.plans.arrivals import monthly, profile, reference, star as arrival_star
 from lakeforge.plans.music import lookups, star as music_star
+from lakeforge.sources.readers import read_table
 
 
 def plan_of(df) -> str:
@@ -14,7 +15,7 @@ def plan_of(df) -> str:
 
 
 READ_ONLY_QUERIES = [
-    music_star.run_top_songs, music_star.run_songplays_fact, music_star.run_users_dimension,
+    music_star.run_top_songs, music_star.run_users_dimension, music_star.run_songplays_preview,
     music_star.run_unmatched_plays, lookups.run_session_song_rows, lookups.run_combined_event_history,
     monthly.run_visitors_by_city, monthly.run_destination_climate, reference.run_port_airports,
     arrival_star.run_clean_arrivals, profile.run_unknown_codes, profile.run_mode_summary,
@@ -34,7 +35,7 @@ def test_dictionaries_are_broadcast_and_period_filter_reaches_scan(spark, sf001)
 
 
 def test_play_filter_and_pruning_reach_scan(spark, sf001):
-    plan = plan_of(music_star.run_time_dimension(spark, sf001))
+    plan = plan_of(music_star.time_dimension(read_table(spark, sf001, "listen_log")))
     assert "EqualTo(page,NextSong)" in plan
     assert "ReadSchema: struct<page:string,ts:bigint>" in plan
 
