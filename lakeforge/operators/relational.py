@@ -51,6 +51,12 @@ def filter_equal(df: DataFrame, **values) -> DataFrame:
     return df.where(cond)
 
 
+def filter_compare(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows meeting a comparison such as ``(a != x) & (b >= y)``; a NULL
+    operand makes the comparison unknown and drops the row."""
+    return df.where(condition)
+
+
 def filter_in(df: DataFrame, col: str, values: Sequence) -> DataFrame:
     """Rows whose column is one of a literal list."""
     return df.where(F.col(col).isin(list(values)))
@@ -113,6 +119,17 @@ def decode(
     return out
 
 
+def attach_keys(fact: DataFrame, dimensions: Sequence[tuple[DataFrame, Sequence[str], str]]) -> DataFrame:
+    """Swap natural columns for surrogate keys: for each (dimension, natural
+    key columns, surrogate column), left-join on the full natural key and
+    drop the natural columns. Each dimension must be unique on its natural
+    key, so no fact row is multiplied or lost; unknown keys give NULL."""
+    out = fact
+    for dim, natural, surrogate in dimensions:
+        out = out.join(dim.select(*natural, surrogate), list(natural), "left").drop(*natural)
+    return out
+
+
 # --------------------------------------------------------------- aggregations
 
 def row_count(df: DataFrame) -> DataFrame:
