@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from lakeforge.operators.ordering import Term, pick_per_key, sort_exprs
 from lakeforge.session import cut_lineage

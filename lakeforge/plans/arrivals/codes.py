@@ -6,8 +6,7 @@ split at its first '='; empty lines and lines without '=' give no row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lakeforge.functions.columns import (
     ALPHANUMERICS,

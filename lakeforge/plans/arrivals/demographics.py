@@ -6,8 +6,7 @@ reduce them to one row per city so a city is counted once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeforge.plans.arrivals.reference import city_rows
 from lakeforge.session import prepare

@@ -12,12 +12,22 @@ import hashlib
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lakeforge.operators.quality import QualityCheckError, check_periods, count_rows, enforce, table_summary
-from lakeforge.plans.arrivals.codes import country_codes, mode_codes, port_codes, state_codes, visa_codes
-from lakeforge.plans.arrivals.demographics import state_demographics
+from lakeforge.operators.quality import count_rows, enforce, table_summary
+from lakeforge.plans.arrivals.codes import (
+    COUNTRY_CODES_SQL,
+    MODE_CODES_SQL,
+    PORT_CODES_SQL,
+    STATE_CODES_SQL,
+    VISA_CODES_SQL,
+    country_codes,
+    mode_codes,
+    port_codes,
+    state_codes,
+    visa_codes,
+)
+from lakeforge.plans.arrivals.demographics import STATE_DEMOGRAPHICS_SQL, state_demographics
 from lakeforge.plans.arrivals.monthly import (
     DEFAULT_PERIOD,
     YEAR_2016,
@@ -26,11 +36,27 @@ from lakeforge.plans.arrivals.monthly import (
     decoded_arrivals,
     destinations_of,
     entries,
+    entries_sql,
     visitors,
     visitors_by_city,
+    visitors_by_city_sql,
+    visitors_sql,
+)
+from lakeforge.plans.arrivals.reference import (
+    CITY_TABLE_SQL,
+    PORT_AIRPORTS_SQL,
+    US_WEATHER_SQL,
+    city_table,
+    port_airports,
+    us_weather,
 )
-from lakeforge.plans.arrivals.reference import city_table, port_airports, us_weather
 from lakeforge.plans.arrivals.star import (
+    AIRPORT_DIMENSION_SQL,
+    ARRIVAL_DATES_SQL,
+    COUNTRY_DIMENSION_SQL,
+    PERSON_DIMENSION_SQL,
+    PORT_DIMENSION_SQL,
+    STATUS_DIMENSION_SQL,
     airport_dimension,
     arrival_dates,
     arrival_fact,
@@ -43,24 +69,6 @@ from lakeforge.plans.arrivals.star import (
 from lakeforge.session import cut_lineage, prepare, scratch_path
 from lakeforge.sources.readers import table_exists
 from lakeforge.sources.sinks import write_partitioned, write_period, write_table
-from lakeforge.plans.arrivals.codes import (
-    COUNTRY_CODES_SQL,
-    MODE_CODES_SQL,
-    PORT_CODES_SQL,
-    STATE_CODES_SQL,
-    VISA_CODES_SQL,
-)
-from lakeforge.plans.arrivals.demographics import STATE_DEMOGRAPHICS_SQL
-from lakeforge.plans.arrivals.reference import CITY_TABLE_SQL, PORT_AIRPORTS_SQL, US_WEATHER_SQL
-from lakeforge.plans.arrivals.monthly import entries_sql, visitors_by_city_sql, visitors_sql
-from lakeforge.plans.arrivals.star import (
-    AIRPORT_DIMENSION_SQL,
-    ARRIVAL_DATES_SQL,
-    COUNTRY_DIMENSION_SQL,
-    PERSON_DIMENSION_SQL,
-    PORT_DIMENSION_SQL,
-    STATUS_DIMENSION_SQL,
-)
 
 MONTHLY_TABLES = ("immigrant", "immigration", "immigration_demographics")
 

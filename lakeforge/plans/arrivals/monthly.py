@@ -12,22 +12,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeforge.functions.columns import from_sas_days
 from lakeforge.operators.joins import broadcast_if_small
-from lakeforge.plans.arrivals.codes import country_codes, mode_codes, port_codes, state_codes, visa_codes
-from lakeforge.plans.arrivals.reference import city_table, monthly_city_temperature, port_airports
-from lakeforge.session import prepare
-from lakeforge.sources.readers import read_table
 from lakeforge.plans.arrivals.codes import (
     COUNTRY_CODES_SQL,
     MODE_CODES_SQL,
     STATE_CODES_SQL,
     VISA_CODES_SQL,
+    country_codes,
+    mode_codes,
+    port_codes,
+    state_codes,
+    visa_codes,
+)
+from lakeforge.plans.arrivals.reference import (
+    CITY_TABLE_SQL,
+    PORT_AIRPORTS_SQL,
+    city_table,
+    monthly_city_temperature,
+    port_airports,
 )
-from lakeforge.plans.arrivals.reference import CITY_TABLE_SQL, PORT_AIRPORTS_SQL
+from lakeforge.session import prepare
+from lakeforge.sources.readers import read_table
 
 AIR_MODE = "Air"
 DEFAULT_PERIOD = "201604"

@@ -8,22 +8,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from lakeforge.functions.columns import CAPITALS_AND_DIGITS, keep_chars, text_of_number
 from lakeforge.operators.quality import duplicate_keys
-from lakeforge.plans.arrivals.codes import PORTS, code_pairs, country_codes, mode_codes, state_codes, visa_codes
-from lakeforge.session import prepare
-from lakeforge.sources.readers import read_table
-from lakeforge.sources.schemas import I94_ARRIVALS
 from lakeforge.plans.arrivals.codes import (
     COUNTRY_CODES_SQL,
     MODE_CODES_SQL,
+    PORTS,
     STATE_CODES_SQL,
     VISA_CODES_SQL,
+    code_pairs,
+    country_codes,
+    mode_codes,
+    state_codes,
+    visa_codes,
 )
+from lakeforge.session import prepare
+from lakeforge.sources.readers import read_table
+from lakeforge.sources.schemas import I94_ARRIVALS
 
 VALUE_COUNT_COLUMNS = ["i94mode", "i94visa", "i94addr", "gender", "visatype"]
 # Visa types of students, and of the visa-waiver programme.

@@ -6,16 +6,14 @@ case, trimmed) because each source spells them with its own case and spacing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeforge.functions.columns import city_key, coordinates, sentence_case
 from lakeforge.operators.ordering import pick_per_key
-from lakeforge.plans.arrivals.codes import port_codes, state_codes
+from lakeforge.plans.arrivals.codes import PORT_CODES_SQL, STATE_CODES_SQL, port_codes, state_codes
 from lakeforge.session import prepare, scratch_path
 from lakeforge.sources.readers import read_table
 from lakeforge.sources.sinks import write_and_reload
-from lakeforge.plans.arrivals.codes import PORT_CODES_SQL, STATE_CODES_SQL
 
 US_COUNTRY = "United States"
 

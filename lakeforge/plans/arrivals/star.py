@@ -9,20 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeforge.functions.columns import (
+    CAPITALS_AND_DIGITS,
     assign_category,
     calendar_parts,
     day_label,
     from_sas_days,
+    keep_chars,
     region_suffix,
     weekday,
 )
 from lakeforge.operators.keys import sequence_ids
 from lakeforge.operators.ordering import pick_per_key
-from lakeforge.functions.columns import CAPITALS_AND_DIGITS, keep_chars
 from lakeforge.plans.arrivals.codes import STATES, code_pairs
 from lakeforge.plans.arrivals.demographics import state_demographics
 from lakeforge.session import prepare

@@ -11,17 +11,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from lakeforge.functions.columns import from_epoch_ms
 from lakeforge.operators.keys import consecutive_ids, sequence_ids
 from lakeforge.operators.ordering import pick_per_key
 from lakeforge.operators.quality import check_not_empty
 from lakeforge.plans.music.star import (
+    ARTISTS_DIMENSION_SQL,
     PLAY_ORDER,
     SONGPLAY_COLUMNS,
+    SONGPLAYS_FACT_SQL,
+    SONGS_DIMENSION_SQL,
+    TIME_DIMENSION_SQL,
+    USERS_DIMENSION_SQL,
     artists_dimension,
     log_staging,
     plays,
@@ -34,16 +37,9 @@ from lakeforge.plans.music.star import (
     users_dimension,
 )
 from lakeforge.session import prepare, scratch_path
-from lakeforge.sources.readers import read_table, scan_tree, table_exists, table_path
+from lakeforge.sources.readers import scan_tree, table_exists, table_path
 from lakeforge.sources.schemas import LISTEN_LOG, SONG_RECORDS
 from lakeforge.sources.sinks import write_partitioned, write_table
-from lakeforge.plans.music.star import (
-    ARTISTS_DIMENSION_SQL,
-    SONGPLAYS_FACT_SQL,
-    SONGS_DIMENSION_SQL,
-    TIME_DIMENSION_SQL,
-    USERS_DIMENSION_SQL,
-)
 
 
 def read_source(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json") -> DataFrame:

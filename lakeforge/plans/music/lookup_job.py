@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from lakeforge.operators.quality import count_rows
 from lakeforge.plans.music.lookups import (
     CONSOLIDATED_COLUMNS,
+    EVENT_CSV_CONSOLIDATION_SQL,
     LOOKUP_LAYOUT,
+    SESSION_SONG_TABLE_SQL,
+    SONG_LISTENERS_TABLE_SQL,
+    USER_SESSION_PLAYLIST_TABLE_SQL,
     consolidate_events,
     session_song_rows,
     song_listener_rows,
@@ -27,12 +29,6 @@ from lakeforge.plans.music.lookups import (
 from lakeforge.session import cut_lineage, prepare, scratch_path
 from lakeforge.sources.readers import read_csv, read_table
 from lakeforge.sources.sinks import reset_namespace, write_csv
-from lakeforge.plans.music.lookups import (
-    EVENT_CSV_CONSOLIDATION_SQL,
-    SESSION_SONG_TABLE_SQL,
-    SONG_LISTENERS_TABLE_SQL,
-    USER_SESSION_PLAYLIST_TABLE_SQL,
-)
 
 # Typed columns of the three tables.
 LOOKUP_DDL = {

@@ -9,15 +9,14 @@ key and sorted by its clustering key, so a lookup reads one bucket in order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lakeforge.functions.columns import digits_only_int, number_text_to_long
 from lakeforge.operators.ordering import pick_per_key
+from lakeforge.operators.relational import union_aligned
 from lakeforge.session import prepare
 from lakeforge.sources.readers import read_table, to_type
 from lakeforge.sources.schemas import EVENT_CSV_COLUMNS, LISTEN_LOG
-from lakeforge.operators.relational import union_aligned
 
 # The columns the consolidated play file keeps, in file order.
 CONSOLIDATED_COLUMNS = [

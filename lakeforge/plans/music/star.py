@@ -7,8 +7,7 @@ deliveries of an event are kept as separate plays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from lakeforge.functions.columns import calendar_parts, from_epoch_ms, weekday
 from lakeforge.operators.joins import match_first

@@ -13,8 +13,7 @@ import io
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from lakeforge.sources.schemas import I94_ARRIVALS
 

@@ -11,8 +11,7 @@ input row lands in the fact exactly once across restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeforge.functions.columns import calendar_parts, from_epoch_ms_seconds, weekday
 from lakeforge.operators.quality import check_not_empty
