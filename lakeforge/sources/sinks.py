@@ -78,20 +78,18 @@ def write_period(df: DataFrame, path: str, period_col: str, mode: str = "replace
     return path
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
+def write_csv(df: DataFrame, path: str) -> str:
     """Headed UTF-8 CSV with every field quoted and quotes doubled.
 
-    Text is written exactly as it is: outer spaces are kept (the CSV writer
-    would trim them by default). With every field quoted, NULL and empty
-    text are both written as ``""`` and read back as NULL.
-
-    ``single_file`` writes one part file, for consumers that expect one
-    consolidated file; the rows are moved to one writer task only at the end,
-    after all filtering ran in parallel.
+    The rows are written in parallel as one CSV dataset: one headed part file
+    per task, which any CSV reader (Spark included) reads back as one table;
+    no single task has to write every row. Text is written exactly as it
+    is: outer spaces are kept (the CSV writer would trim them by default).
+    With every field quoted, NULL and empty text are both written as ``""``
+    and read back as NULL.
     """
-    out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("header", True)
         .option("quoteAll", True)
         .option("quote", '"')

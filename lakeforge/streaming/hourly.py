@@ -4,7 +4,8 @@ New activity-log files are read as a file stream with a declared schema.
 Each micro-batch matches its plays to the catalog on title, artist name and
 whole-second duration (a stream-static join), writes them into its own
 ``batch=<id>`` folder of the songplays table and refreshes the user, song,
-artist and time tables. The checkpoint records which files each batch read;
+artist and time tables from that batch alone, so an hourly run costs in
+proportion to its new rows, not to everything loaded before. The checkpoint records which files each batch read;
 a batch that is replayed after a stop rewrites only its own folder, so every
 input row lands in the fact exactly once across restarts.
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeforge.functions.columns import calendar_parts, from_epoch_ms_seconds, weekday
-from lakeforge.operators.quality import check_not_empty
+from lakeforge.operators.quality import QualityCheckError
 from lakeforge.plans.music.star import PLAY_PAGE, artists_dimension, user_id_int
 from lakeforge.session import prepare, scratch_path
 from lakeforge.sources.readers import read_table, table_exists
@@ -65,11 +66,20 @@ def hourly_fact_rows(plays: DataFrame, catalog: DataFrame, batch_id: int) -> Dat
     )
 
 
-def refresh_dimensions(spark: SparkSession, out: str, log_plays: str, catalog: DataFrame) -> dict[str, str]:
-    """Rebuild users, songs, artists and time from everything loaded so far."""
-    loaded = spark.read.parquet(log_plays)
+def batch_dimensions(
+    spark: SparkSession, out: str, plays: DataFrame, fact_rows: DataFrame, catalog: DataFrame, batch_id: int
+) -> dict[str, str]:
+    """Refresh the dimensions after one micro-batch, touching only that batch.
+
+    Users and time rows of the batch are written into the batch's own folder
+    (a replayed batch rewrites only its folder); user rows already stored by
+    earlier batches are left out, so the users table stays distinct. Songs
+    and artists come from the catalog and are rewritten whole (the catalog
+    is bounded, unlike the plays).
+    """
+    users_root, time_root = f"{out}/users", f"{out}/time"
     users = (
-        loaded.where(F.col("userId") != "")
+        plays.where(F.col("userId") != "")
         .select(
             user_id_int().alias("user_id"),
             F.col("firstName").alias("first_name"),
@@ -79,25 +89,28 @@ def refresh_dimensions(spark: SparkSession, out: str, log_plays: str, catalog: D
         )
         .distinct()
     )
-    fact = spark.read.parquet(f"{out}/songplays")
+    if table_exists(spark, users_root):
+        earlier = spark.read.parquet(users_root).where(F.col("batch") != batch_id).drop("batch")
+        users = users.join(earlier, users.columns, "left_anti") if not earlier.isEmpty() else users
+    users.write.mode("overwrite").parquet(f"{users_root}/batch={batch_id}")
     parts = calendar_parts("start_time")
-    times = fact.select("start_time").distinct().select(
+    times = fact_rows.select("start_time").distinct().select(
         "start_time",
         *[parts[p].alias(p) for p in ("hour", "day", "week", "month", "year")],
         weekday("start_time", "sunday0").alias("weekday"),
     )
+    times.write.mode("overwrite").parquet(f"{time_root}/batch={batch_id}")
     songs = catalog.where(F.col("song_id").isNotNull()).select("song_id", "title", "artist_id", "year", "duration").distinct()
-    tables = {
-        "users": users,
-        "songs": songs,
-        "artists": artists_dimension(catalog),
-        "time": times,
-    }
-    written = {}
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        written[name] = f"{out}/{name}"
-    return written
+    songs.write.mode("overwrite").parquet(f"{out}/songs")
+    artists_dimension(catalog).write.mode("overwrite").parquet(f"{out}/artists")
+    return {"users": users_root, "time": time_root, "songs": f"{out}/songs", "artists": f"{out}/artists"}
+
+
+def has_rows(tables: dict[str, DataFrame]) -> None:
+    """Fail naming every table without a single row (reads one row each)."""
+    empty = sorted(name for name, df in tables.items() if df.isEmpty())
+    if empty:
+        raise QualityCheckError(f"empty tables: {', '.join(empty)}")
 
 
 def hourly_stream_load(
@@ -126,18 +139,16 @@ def hourly_stream_load(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(log_source).where(F.col("page") == PLAY_PAGE)
     fact_root = f"{out}/songplays"
-    plays_root = f"{out}/log_plays"
     batches = {"n": 0}
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{plays_root}/batch={batch_id}")
-        plays = spark.read.parquet(f"{plays_root}/batch={batch_id}")
+        plays = batch.persist()
         rows = hourly_fact_rows(plays, catalog, batch_id)
         rows.write.mode("overwrite").parquet(f"{fact_root}/batch={batch_id}")
-        written = refresh_dimensions(spark, out, plays_root, catalog)
-        check_not_empty(
-            {"songplays": spark.read.parquet(fact_root), **{k: spark.read.parquet(v) for k, v in written.items()}}
-        )
+        stored = spark.read.parquet(f"{fact_root}/batch={batch_id}")
+        written = batch_dimensions(spark, out, plays, stored, catalog, batch_id)
+        plays.unpersist()
+        has_rows({"songplays": spark.read.parquet(fact_root), **{k: spark.read.parquet(v) for k, v in written.items()}})
         batches["n"] += 1
 
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)

@@ -3,8 +3,6 @@ rules, reload safety and the streaming load."""
 
 from __future__ import annotations
 
-import os
-
 from lakeforge.plans.music import jobs, lookup_job, lookups, star
 from lakeforge.sources.readers import read_table
 from lakeforge.sources.sinks import reset_namespace
@@ -130,4 +128,5 @@ def test_hourly_stream_resumes_without_loss_or_repeats(spark, sf001, out_dir):
     assert fact.select("songplay_id").distinct().count() == expected
     again = hourly.hourly_stream_load(spark, source, catalog, out, ckpt, max_files_per_trigger=1)
     assert again.count() == expected
-    assert os.path.isdir(f"{out}/users")
+    users = spark.read.parquet(f"{out}/users").drop("batch")
+    assert users.count() == users.distinct().count() == star.users_distinct_rows(log).count()
