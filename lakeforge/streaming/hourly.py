@@ -91,7 +91,8 @@ def batch_dimensions(
     )
     if table_exists(spark, users_root):
         earlier = spark.read.parquet(users_root).where(F.col("batch") != batch_id).drop("batch")
-        users = users.join(earlier, users.columns, "left_anti") if not earlier.isEmpty() else users
+        same = [users[c].eqNullSafe(earlier[c]) for c in users.columns]
+        users = users.join(earlier, same, "left_anti")
     users.write.mode("overwrite").parquet(f"{users_root}/batch={batch_id}")
     parts = calendar_parts("start_time")
     times = fact_rows.select("start_time").distinct().select(
