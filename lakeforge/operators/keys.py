@@ -79,12 +79,19 @@ def hashed_id(cols: Sequence[str]):
     return F.xxhash64(*[F.col(c) for c in cols])
 
 
+def without_keys_in(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key does not occur in ``other``, NULL equal to NULL,
+    so a row with a NULL key part is recognised as already present."""
+    renamed = other.select(*[F.col(k).alias(f"_o_{k}") for k in key])
+    same = [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in key]
+    return df.join(renamed, same, "left_anti")
+
+
 def insert_missing(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[Term]) -> DataFrame:
     """On conflict do nothing: keys already in ``target`` keep their row; a new
     key takes the batch row that comes first under ``order``."""
     first = pick_per_key(batch, key, order).select(*target.columns)
-    fresh = first.join(target.select(*key), list(key), "left_anti")
-    return target.unionByName(fresh)
+    return target.unionByName(without_keys_in(first, target, key))
 
 
 def upsert_columns(
@@ -121,8 +128,7 @@ def upsert_rows(target: DataFrame, batch: DataFrame, key: Sequence[str], order:
         for term in order
     ]
     newest = pick_per_key(batch, key, last_order).select(*target.columns)
-    kept = target.join(newest.select(*key), list(key), "left_anti")
-    return kept.unionByName(newest)
+    return without_keys_in(target, newest, key).unionByName(newest)
 
 
 def load_table(df: DataFrame, table: str, truncate: bool = False) -> None:

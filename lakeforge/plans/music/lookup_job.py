@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from lakeforge.operators.keys import without_keys_in
 from lakeforge.operators.quality import count_rows
 from lakeforge.plans.music.lookups import (
     CONSOLIDATED_COLUMNS,
@@ -77,7 +78,7 @@ def load_lookup_table(spark: SparkSession, namespace: str, table: str, rows: Dat
     hash_by, sort_by = LOOKUP_LAYOUT[table]
     key = hash_by + sort_by
     current = spark.table(name)
-    kept = current.join(rows.select(*key), key, "left_anti")
+    kept = without_keys_in(current, rows, key)
     state = cut_lineage(kept.unionByName(rows.select(*current.columns)))
     state.write.insertInto(name, overwrite=True)
     return spark.table(name)

@@ -104,3 +104,11 @@ def test_gates_fail_naming_items(spark):
         raise AssertionError("an empty table must fail the gate")
     report = quality.check_not_empty({"full": full})
     assert [tuple(r) for r in report.collect()] == [("full", 3, True)]
+
+
+def test_keyed_loads_treat_null_keys_as_present(spark):
+    rows = spark.createDataFrame([(None, "a", 1), (1, "b", 2)], "k int, v string, t int")
+    once = keys.upsert_rows(spark.createDataFrame([], "k int, v string, t int"), rows, ["k"], [("t", "asc")])
+    twice = keys.upsert_rows(once, rows, ["k"], [("t", "asc")])
+    assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
+    assert keys.insert_missing(once, rows, ["k"], [("t", "asc")]).count() == 2
