@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 # calendar parts of epoch timestamps independent of the machine; AQE re-plans
 # joins from runtime sizes, coalesces small shuffle partitions and splits
 # skewed ones (one user or one port may hold a large share of all rows).
+# Period writes ask for dynamic partition overwrite per write, so the
+# session's own overwrite mode is left alone.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
