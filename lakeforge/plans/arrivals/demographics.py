@@ -15,10 +15,22 @@ from lakeforge.sources.readers import read_table
 POPULATIONS = ["total_population", "male_population", "female_population", "number_of_veterans", "foreign_born"]
 
 
-def state_demographics(demographics: DataFrame) -> DataFrame:
+def _cities(demographics: DataFrame, key: list[str], grain: str) -> DataFrame:
+    if grain == "city":
+        return city_rows(demographics, key)
+    if grain == "row":
+        return demographics
+    raise ValueError(f"unknown grain {grain!r}; use 'city' or 'row'")
+
+
+def state_demographics(demographics: DataFrame, grain: str = "city") -> DataFrame:
     """Per state: population sums and mean median age and household size
-    (2 places), each city once; states with an all-NULL measure are dropped."""
-    cities = city_rows(demographics, ["city_name", "state_code", "state_name"])
+    (2 places); states with an all-NULL measure are dropped.
+
+    ``grain="city"`` counts each city once; ``grain="row"`` sums every race
+    row as it stands, which counts a city's measures once per race row.
+    """
+    cities = _cities(demographics, ["city_name", "state_code", "state_name"], grain)
     per_state = cities.groupBy("state_code", F.col("state_name").alias("state")).agg(
         F.round(F.avg("median_age"), 2).alias("median_age"),
         *[F.sum(c).cast("bigint").alias(c) for c in POPULATIONS],
@@ -29,10 +41,11 @@ def state_demographics(demographics: DataFrame) -> DataFrame:
     )
 
 
-def state_summary(demographics: DataFrame) -> DataFrame:
+def state_summary(demographics: DataFrame, grain: str = "city") -> DataFrame:
     """Per state name: exact median of city median ages, population sums,
-    mean household size, race count total and sorted race and city lists."""
-    cities = city_rows(demographics, ["city_name", "state_name"])
+    mean household size, race count total and sorted race and city lists.
+    ``grain`` is as for ``state_demographics``."""
+    cities = _cities(demographics, ["city_name", "state_name"], grain)
     per_city = cities.groupBy(F.col("state_name").alias("state")).agg(
         F.median("median_age").alias("median_age"),
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in POPULATIONS],

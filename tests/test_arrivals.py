@@ -61,6 +61,7 @@ def test_city_counted_once_despite_race_rows(spark):
     assert state.total_population == 100
     summary = demographics.state_summary(df).first()
     assert (summary.total_population, summary.race_count, len(summary.cities)) == (100, 90, 3)
+    assert demographics.state_demographics(df, grain="row").first().total_population == 300
 
 
 def test_monthly_job_replaces_only_its_period(spark, sf01, out_dir):
