@@ -33,6 +33,7 @@ from lakeforge.plans.arrivals.monthly import (
     YEAR_2016,
     ArrivalInputs,
     DecodeTables,
+    decode_tables_from,
     decoded_arrivals,
     destinations_of,
     entries,
@@ -123,19 +124,24 @@ def arrivals_monthly_job(
     period: str = DEFAULT_PERIOD,
     tables: DecodeTables | None = None,
     destinations: DataFrame | None = None,
+    dictionaries: str | None = None,
 ) -> DataFrame:
     """Decode one month of arrivals and replace that period in the person,
     travel and city-enriched tables; other periods stay untouched.
 
     Only month ``period`` of the arrivals is read (the year and month filter
     reaches the scan). The decoded month is checkpointed once and feeds both
-    the person, the travel and the city-enriched table. ``tables`` and
-    ``destinations`` may be passed in when several months share them. Fails
+    the person, the travel and the city-enriched table. Codes are decoded
+    through the dictionary tables in ``dictionaries`` (as written by the
+    dictionary job) when given, else through dictionaries parsed from the
+    code lines. ``tables`` and ``destinations`` may be passed in when several
+    months share them. Fails
     unless every table has rows for the period. Returns each table's row
     count for the period.
     """
     prepare(spark)
-    tables = tables or DecodeTables.from_lines(inputs.code_lines)
+    if tables is None:
+        tables = decode_tables_from(spark, dictionaries) if dictionaries else DecodeTables.from_lines(inputs.code_lines)
     destinations = destinations if destinations is not None else destinations_of(inputs)
     decoded = cut_lineage(decoded_arrivals(inputs.arrivals, tables, [period]))
     paths = {name: f"{out}/{name}" for name in MONTHLY_TABLES}

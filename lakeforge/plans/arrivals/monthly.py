@@ -131,6 +131,22 @@ class DecodeTables:
         )
 
 
+def decode_tables_from(spark: SparkSession, folder: str) -> DecodeTables:
+    """Decode tables read from the dictionary tables written by the
+    dictionary job (``us_state``, ``country``, ``i94mode``, ``i94visa``)."""
+    def read(name: str) -> DataFrame:
+        return spark.read.parquet(f"{folder.rstrip('/')}/{name}").cache()
+
+    countries = read("country")
+    return DecodeTables(
+        air_modes=read("i94mode").where(F.col("mode") == AIR_MODE).select("mode_code"),
+        visas=read("i94visa"),
+        states=read("us_state"),
+        residence=countries.select(F.col("country_code").alias("_res"), F.col("country_name").alias("residence_country")),
+        birth=countries.select(F.col("country_code").alias("_cit"), F.col("country_name").alias("birth_country")),
+    )
+
+
 def decoded_arrivals(
     arrivals: DataFrame, lines: DataFrame | DecodeTables, periods: Sequence[str]
 ) -> DataFrame:

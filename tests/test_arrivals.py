@@ -77,6 +77,14 @@ def test_monthly_job_replaces_only_its_period(spark, sf01, out_dir):
     assert audit["immigrant"] == (expected, True, True)
 
 
+def test_monthly_job_through_written_dictionaries(spark, sf01, out_dir):
+    inputs = ArrivalInputs.from_folder(spark, sf01)
+    jobs.code_dictionaries_job(spark, inputs.code_lines, f"{out_dir}/dictionaries")
+    via_tables = jobs.arrivals_monthly_job(spark, inputs, f"{out_dir}/a", "201603", dictionaries=f"{out_dir}/dictionaries")
+    via_lines = jobs.arrivals_monthly_job(spark, inputs, f"{out_dir}/b", "201603")
+    assert sorted(map(tuple, via_tables.collect())) == sorted(map(tuple, via_lines.collect()))
+
+
 def test_backfill_resumes_and_equals_single_runs(spark, sf01, out_dir):
     inputs = ArrivalInputs.from_folder(spark, sf01)
     periods = ["201602", "201601", "201602"]
