@@ -25,7 +25,7 @@ from lakeforge.operators.keys import sequence_ids
 from lakeforge.operators.ordering import pick_per_key
 from lakeforge.plans.arrivals.codes import STATES, code_pairs
 from lakeforge.plans.arrivals.demographics import state_demographics
-from lakeforge.session import prepare
+from lakeforge.session import cut_lineage, prepare
 from lakeforge.sources.readers import read_table
 
 AIRPORT_TYPES = ("large_airport", "medium_airport", "small_airport")
@@ -243,7 +243,8 @@ def run_airport_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_arrival_fact(spark: SparkSession, folder: str) -> DataFrame:
-    clean = _clean(spark, folder)
+    # The cleaned arrivals feed four dimensions and the fact: computed once.
+    clean = cut_lineage(_clean(spark, folder))
     return arrival_fact(
         clean,
         status_dimension(clean),
