@@ -245,8 +245,7 @@ def _commit(spark: SparkSession, df: DataFrame, root: str, table: str, version:
     A version is never overwritten while it is read; readers switch to the
     new version only after it is fully written.
     """
-    path = f"{root}/{table}/v{version:06d}"
-    df.write.mode("overwrite").parquet(path)
+    path = write_table(df, f"{root}/{table}/v{version:06d}")
     return spark.read.parquet(path)
 
 

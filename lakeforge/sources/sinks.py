@@ -11,9 +11,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
+# Every table written here carries this (empty) marker file; a replacing
+# write only ever replaces a folder that has it, so data this library did not
+# write is never deleted. Readers skip files whose names start with "_".
+OWNED_MARKER = "_lakeforge_table"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def claim(spark: SparkSession, path: str) -> None:
+    """Allow a replacing write to ``path`` only if it is absent or ours."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p) and not fs.exists(_fs_path(spark, f"{path.rstrip('/')}/{OWNED_MARKER}")[1]):
+        raise ValueError(f"{path} exists and was not written by this library; not replacing it")
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Leave the ownership marker in a table folder just written."""
+    fs, p = _fs_path(spark, f"{path.rstrip('/')}/{OWNED_MARKER}")
+    if not fs.exists(p):
+        fs.create(p, True).close()
+
+
 def write_table(df: DataFrame, path: str) -> str:
     """Replace the Parquet table at ``path`` with ``df``."""
+    claim(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
+    mark(df.sparkSession, path)
     return path
 
 
@@ -45,7 +73,9 @@ def write_partitioned(
         clustered = df
     if sort_by:
         clustered = clustered.sortWithinPartitions(*by, *sort_by)
+    claim(df.sparkSession, path)
     clustered.write.mode("overwrite").partitionBy(*by).parquet(path)
+    mark(df.sparkSession, path)
     return path
 
 
@@ -71,10 +101,12 @@ def write_period(df: DataFrame, path: str, period_col: str, mode: str = "replace
     tasks.
     """
     writer = df.hint("rebalance", F.col(period_col)).write.partitionBy(period_col)
+    claim(df.sparkSession, path)
     if mode == "append":
         writer.mode("append").parquet(path)
     else:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    mark(df.sparkSession, path)
     return path
 
 
@@ -88,6 +120,7 @@ def write_csv(df: DataFrame, path: str) -> str:
     With every field quoted, NULL and empty text are both written as ``""``
     and read back as NULL.
     """
+    claim(df.sparkSession, path)
     (
         df.write.mode("overwrite")
         .option("header", True)
@@ -100,6 +133,7 @@ def write_csv(df: DataFrame, path: str) -> str:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    mark(df.sparkSession, path)
     return path
 
 
@@ -123,8 +157,11 @@ def write_clustered(
         .sortBy(*hash_by, *sort_by)
     )
     if path is not None:
+        claim(df.sparkSession, path)
         writer = writer.option("path", path)
     writer.saveAsTable(table)
+    if path is not None:
+        mark(df.sparkSession, path)
     return table
 
 

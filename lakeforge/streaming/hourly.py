@@ -20,6 +20,7 @@ from lakeforge.plans.music.star import PLAY_PAGE, artists_dimension, user_id_int
 from lakeforge.session import prepare, scratch_path
 from lakeforge.sources.readers import read_table, table_exists
 from lakeforge.sources.schemas import LISTEN_LOG
+from lakeforge.sources.sinks import write_table
 
 # Batch ids occupy the high bits of a play id; the low 45 bits hold the
 # row's position id within its batch (partition index and row number).
@@ -93,17 +94,17 @@ def batch_dimensions(
         earlier = spark.read.parquet(users_root).where(F.col("batch") != batch_id).drop("batch")
         same = [users[c].eqNullSafe(earlier[c]) for c in users.columns]
         users = users.join(earlier, same, "left_anti")
-    users.write.mode("overwrite").parquet(f"{users_root}/batch={batch_id}")
+    write_table(users, f"{users_root}/batch={batch_id}")
     parts = calendar_parts("start_time")
     times = fact_rows.select("start_time").distinct().select(
         "start_time",
         *[parts[p].alias(p) for p in ("hour", "day", "week", "month", "year")],
         weekday("start_time", "sunday0").alias("weekday"),
     )
-    times.write.mode("overwrite").parquet(f"{time_root}/batch={batch_id}")
+    write_table(times, f"{time_root}/batch={batch_id}")
     songs = catalog.where(F.col("song_id").isNotNull()).select("song_id", "title", "artist_id", "year", "duration").distinct()
-    songs.write.mode("overwrite").parquet(f"{out}/songs")
-    artists_dimension(catalog).write.mode("overwrite").parquet(f"{out}/artists")
+    write_table(songs, f"{out}/songs")
+    write_table(artists_dimension(catalog), f"{out}/artists")
     return {"users": users_root, "time": time_root, "songs": f"{out}/songs", "artists": f"{out}/artists"}
 
 
@@ -145,7 +146,7 @@ def hourly_stream_load(
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         plays = batch.persist()
         rows = hourly_fact_rows(plays, catalog, batch_id)
-        rows.write.mode("overwrite").parquet(f"{fact_root}/batch={batch_id}")
+        write_table(rows, f"{fact_root}/batch={batch_id}")
         stored = spark.read.parquet(f"{fact_root}/batch={batch_id}")
         written = batch_dimensions(spark, out, plays, stored, catalog, batch_id)
         plays.unpersist()

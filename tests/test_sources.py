@@ -96,3 +96,21 @@ def test_union_compare_attach_and_scaled_match(spark):
     songs = spark.createDataFrame([("s", 200.4, "SO1")], "title string, duration double, song_id string")
     assert match_left(plays, songs, ["song", "length"], ["title", "duration"], scale=0).first().song_id == "SO1"
     assert match_left(plays, songs, ["song", "length"], ["title", "duration"]).first().song_id is None
+
+
+def test_replacing_writes_spare_foreign_folders(spark, out_dir):
+    foreign = f"{out_dir}/not_ours"
+    os.makedirs(foreign)
+    with open(f"{foreign}/keep.txt", "w") as f:
+        f.write("made up file the library must not delete")
+    df = spark.range(3)
+    try:
+        sinks.write_table(df, foreign)
+    except ValueError as e:
+        assert "not written by this library" in str(e)
+    else:
+        raise AssertionError("a folder the library did not write must not be replaced")
+    assert os.path.exists(f"{foreign}/keep.txt")
+    ours = sinks.write_table(df, f"{out_dir}/ours")
+    sinks.write_table(spark.range(5), ours)
+    assert spark.read.parquet(ours).count() == 5
