@@ -69,9 +69,27 @@ def consecutive_ids(df: DataFrame, name: str, start: int = 0) -> DataFrame:
     return _number_fixed(cut_lineage(df), name, start)
 
 
+# A dimension with at most this many rows is numbered by one ordered window.
+SINGLE_TASK_MAX_ROWS = 1_000_000
+
+
+def dimension_ids(df: DataFrame, order: Sequence[Term], name: str, start: int = 1) -> DataFrame:
+    """Distinct rows of ``df`` numbered ``start, …`` in ``order`` (NULL first).
+
+    The distinct rows are checkpointed once. A dimension proven small by a
+    bounded count (at most ``SINGLE_TASK_MAX_ROWS``) is numbered by one
+    ordered window; a larger one by ``sequence_ids``.
+    """
+    fixed = cut_lineage(df.distinct())
+    if fixed.limit(SINGLE_TASK_MAX_ROWS + 1).count() <= SINGLE_TASK_MAX_ROWS:
+        w = Window.orderBy(*sort_exprs(order))
+        return fixed.withColumn(name, (F.row_number().over(w) + F.lit(start - 1)).cast("bigint"))
+    return sequence_ids(fixed, order, name, start)
+
+
 def dense_ids(df: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Distinct rows of ``df`` numbered in ascending ``order`` (NULL first)."""
-    return sequence_ids(df.distinct(), list(order), name, start)
+    return dimension_ids(df, list(order), name, start)
 
 
 def hashed_id(cols: Sequence[str]):

@@ -21,7 +21,7 @@ from lakeforge.functions.columns import (
     region_suffix,
     weekday,
 )
-from lakeforge.operators.keys import sequence_ids
+from lakeforge.operators.keys import dimension_ids
 from lakeforge.operators.ordering import pick_per_key
 from lakeforge.plans.arrivals.codes import STATES, code_pairs
 from lakeforge.plans.arrivals.demographics import state_demographics
@@ -93,13 +93,13 @@ def arrival_dates(clean: DataFrame) -> DataFrame:
 def person_dimension(clean: DataFrame) -> DataFrame:
     """Distinct (birth_year, gender) pairs, NULLs kept, numbered in key order."""
     pairs = clean.select("birth_year", "gender").distinct()
-    return sequence_ids(pairs, ["birth_year", "gender"], "person_id").select("person_id", "birth_year", "gender")
+    return dimension_ids(pairs, ["birth_year", "gender"], "person_id").select("person_id", "birth_year", "gender")
 
 
 def country_dimension(clean: DataFrame) -> DataFrame:
     """Distinct birth-country codes, NULL kept, numbered in code order."""
     codes = clean.select(F.col("born_country").alias("country")).distinct()
-    return sequence_ids(codes, ["country"], "country_id").select("country_id", "country")
+    return dimension_ids(codes, ["country"], "country_id").select("country_id", "country")
 
 
 def port_dimension(clean: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def port_dimension(clean: DataFrame) -> DataFrame:
         .groupBy("arrival_port")
         .agg(F.count_distinct("arrival_address").alias("num_arrival_address"))
     )
-    return sequence_ids(ports, ["arrival_port"], "arrival_port_id").select(
+    return dimension_ids(ports, ["arrival_port"], "arrival_port_id").select(
         "arrival_port_id", "arrival_port", "num_arrival_address"
     )
 
@@ -117,7 +117,7 @@ def port_dimension(clean: DataFrame) -> DataFrame:
 def status_dimension(clean: DataFrame) -> DataFrame:
     """Distinct complete combinations of the four admission flags."""
     flags = clean.select(*STATUS_FLAGS).dropna(how="any").distinct()
-    return sequence_ids(flags, STATUS_FLAGS, "status_flag_id").select("status_flag_id", *STATUS_FLAGS)
+    return dimension_ids(flags, STATUS_FLAGS, "status_flag_id").select("status_flag_id", *STATUS_FLAGS)
 
 
 def airport_dimension(airports: DataFrame) -> DataFrame:
