@@ -78,7 +78,7 @@ def clean_arrivals(arrivals: DataFrame) -> DataFrame:
 
 def arrival_dates(clean: DataFrame) -> DataFrame:
     """Calendar parts of every distinct arrival date (weekday Sunday=1)."""
-    dates = clean.select(F.col("arrival_date").alias("time")).where(F.col("time").isNotNull()).distinct()
+    dates = clean.select(F.col("arrival_date").alias("time")).distinct()
     parts = calendar_parts("time")
     return dates.select(
         "time",
@@ -290,7 +290,7 @@ ARRIVAL_DATES_SQL = f"""
 SELECT time, CAST(day(time) AS INTEGER) AS day, CAST(month(time) AS INTEGER) AS month,
        CAST(year(time) AS INTEGER) AS year, CAST(weekofyear(time) AS INTEGER) AS week,
        CAST(dayofweek(time) + 1 AS INTEGER) AS weekday
-FROM (SELECT DISTINCT arrival_date AS time FROM ({CLEAN_ARRIVALS_SQL}) WHERE arrival_date IS NOT NULL)
+FROM (SELECT DISTINCT arrival_date AS time FROM ({CLEAN_ARRIVALS_SQL}))
 """
 
 PERSON_DIMENSION_SQL = f"""
