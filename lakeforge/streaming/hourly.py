@@ -122,16 +122,15 @@ def hourly_stream_load(
     out: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    max_batches: int | None = None,
     pattern: str = "*.parquet",
 ) -> DataFrame:
     """One hourly run: load every log file not loaded before, then stop.
 
     ``log_source`` is a folder of Parquet log files; ``pattern`` selects the
-    file names that belong to the log. With
-    ``max_batches`` the run stops after that many micro-batches, leaving the
-    rest for the next run (the way an interrupted run behaves). Fails if any
-    table is empty after the load. Returns the play fact as stored.
+    file names that belong to the log. The run processes what has arrived
+    (in micro-batches of at most ``max_files_per_trigger`` files) and stops;
+    the next run picks up only files that arrived since. Fails if any table
+    is empty after the load. Returns the play fact as stored.
     """
     prepare(spark)
     catalog = catalog.select("song_id", "artist_id", "title", "artist_name", "duration", "year",
@@ -141,7 +140,6 @@ def hourly_stream_load(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(log_source).where(F.col("page") == PLAY_PAGE)
     fact_root = f"{out}/songplays"
-    batches = {"n": 0}
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         plays = batch.persist()
@@ -151,25 +149,18 @@ def hourly_stream_load(
         written = batch_dimensions(spark, out, plays, stored, catalog, batch_id)
         plays.unpersist()
         has_rows({"songplays": spark.read.parquet(fact_root), **{k: spark.read.parquet(v) for k, v in written.items()}})
-        batches["n"] += 1
-
-    writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
-    if max_batches is None:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-    else:
-        query = writer.trigger(processingTime="0 seconds").start()
-        while batches["n"] < max_batches and query.isActive:
-            query.awaitTermination(0.2)
-            if not query.isActive or batches["n"] >= max_batches:
-                break
-            if query.lastProgress is not None and query.lastProgress.get("numInputRows", 1) == 0 and batches["n"] > 0:
-                break
-        query.stop()
+
+    query = (
+        stream.writeStream.foreachBatch(load_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     if not table_exists(spark, fact_root):
-        raise ValueError("the hourly load found no plays to load")
+        raise QualityCheckError("the hourly load found no plays to load")
     return spark.read.parquet(fact_root).select(*HOURLY_FACT_COLUMNS)
 
 

@@ -3,6 +3,8 @@ rules, reload safety and the streaming load."""
 
 from __future__ import annotations
 
+import os
+
 from lakeforge.plans.music import jobs, lookup_job, lookups, star
 from lakeforge.sources.readers import read_table
 from lakeforge.sources.sinks import reset_namespace
@@ -113,17 +115,22 @@ def test_csv_round_trip_keeps_text(spark, out_dir):
 
 def test_hourly_stream_resumes_without_loss_or_repeats(spark, sf001, out_dir):
     log = read_table(spark, sf001, "listen_log")
-    source = f"{out_dir}/source"
-    # Split the log into several files, one per partition, to be read over several runs.
-    log.repartition(4).write.parquet(source)
     catalog = read_table(spark, sf001, "song_records")
+    # Split the log into four files: two arrive before the first run, two later.
+    staged = f"{out_dir}/staged"
+    log.repartition(4).write.parquet(staged)
+    parts = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    source = f"{out_dir}/source"
+    os.makedirs(source)
+    for name in parts[:2]:
+        os.rename(f"{staged}/{name}", f"{source}/{name}")
     out, ckpt = f"{out_dir}/hourly", f"{out_dir}/hourly_ckpt"
-    hourly.hourly_stream_load(spark, source, catalog, out, ckpt, max_files_per_trigger=1, max_batches=2)
-    partial = spark.read.parquet(f"{out}/songplays").count()
+    first = hourly.hourly_stream_load(spark, source, catalog, out, ckpt, max_files_per_trigger=1).count()
+    for name in parts[2:]:
+        os.rename(f"{staged}/{name}", f"{source}/{name}")
     fact = hourly.hourly_stream_load(spark, source, catalog, out, ckpt, max_files_per_trigger=1)
-    plays = star.plays(log)
-    expected = hourly.match_whole_seconds(plays, catalog).count()
-    assert 0 < partial < expected
+    expected = hourly.match_whole_seconds(star.plays(log), catalog).count()
+    assert 0 < first < expected
     assert fact.count() == expected
     assert fact.select("songplay_id").distinct().count() == expected
     again = hourly.hourly_stream_load(spark, source, catalog, out, ckpt, max_files_per_trigger=1)
