@@ -70,7 +70,7 @@ def consecutive_ids(df: DataFrame, name: str, start: int = 0) -> DataFrame:
 
 
 # A dimension with at most this many rows is numbered by one ordered window.
-SINGLE_TASK_MAX_ROWS = 1_000_000
+SINGLE_TASK_MAX_ROWS = 100_000
 
 
 def dimension_ids(df: DataFrame, order: Sequence[Term], name: str, start: int = 1) -> DataFrame:
