@@ -15,6 +15,7 @@ from lakeforge.functions.columns import (
     clean_label,
     collapse_invalid,
     keep_chars,
+    split_item,
     strip_outer,
 )
 from lakeforge.session import prepare
@@ -85,11 +86,36 @@ def port_labels(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("city", city)
 
 
-def port_codes(lines: DataFrame, states: DataFrame | None = None) -> DataFrame:
-    """Ports with city and US state, kept when the state token is a known state."""
+def port_labels_split(lines: DataFrame) -> DataFrame:
+    """Port lines parsed by a plain split: the code keeps capitals only and
+    the state is the label's second comma-separated field reduced to
+    capitals. Digit codes lose their digits, and labels with a suffix, two
+    commas or no comma yield no known state."""
+    pairs = code_pairs(lines, PORTS)
+    label = clean_label("label_text")
+    return pairs.select(
+        keep_chars("code_text", "A-Z").alias("port_code"),
+        label.alias("label"),
+        F.trim(split_item(label, ",", 0)).alias("city"),
+        keep_chars(F.trim(split_item(label, ",", 1)), "A-Z").alias("state_token"),
+    )
+
+
+def port_codes(lines: DataFrame, states: DataFrame | None = None, parse: str = "token") -> DataFrame:
+    """Ports with city and US state, kept when the state token is a known state.
+
+    ``parse="token"`` (default) keeps digits in codes and takes the last
+    two-capital word before any suffix as the state; ``parse="split"`` uses
+    the plain comma split of ``port_labels_split``.
+    """
     if states is None:
         states = state_codes(lines)
-    ports = port_labels(lines)
+    if parse == "token":
+        ports = port_labels(lines)
+    elif parse == "split":
+        ports = port_labels_split(lines)
+    else:
+        raise ValueError(f"unknown port parse {parse!r}; use 'token' or 'split'")
     known = states.select(F.col("state_code").alias("state_token"), "state_name")
     return ports.join(known, "state_token").select(
         "port_code", "city", F.col("state_token").alias("state_code"), "state_name"

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from lakeforge.sources.readers import table_exists
+
 
 # Every table written here carries this (empty) marker file; a replacing
 # write only ever replaces a folder that has it, so data this library did not
@@ -25,8 +27,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 def claim(spark: SparkSession, path: str) -> None:
     """Allow a replacing write to ``path`` only if it is absent or ours."""
-    fs, p = _fs_path(spark, path)
-    if fs.exists(p) and not fs.exists(_fs_path(spark, f"{path.rstrip('/')}/{OWNED_MARKER}")[1]):
+    if table_exists(spark, path) and not table_exists(spark, f"{path.rstrip('/')}/{OWNED_MARKER}"):
         raise ValueError(f"{path} exists and was not written by this library; not replacing it")
 
 

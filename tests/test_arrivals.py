@@ -29,6 +29,11 @@ def test_port_parsing_keeps_digits_suffixes_and_two_commas(spark, lines):
     }
 
 
+def test_port_parsing_by_plain_split(spark, lines):
+    ports = {r.port_code: (r.city, r.state_code) for r in codes.port_codes(lines, parse="split").collect()}
+    assert ports == {"AAA": ("ALPHA CITY", "QV"), "KE": ("KETCH", "QV")}
+
+
 def test_state_and_country_codes(spark, lines):
     states = {r.state_code: r.state_name for r in codes.state_codes(lines).collect()}
     assert states == {"QV": "QUIVER", "DC": "DISTRICT", "99": "OTHER CODES ;"}
