@@ -176,11 +176,14 @@ def arrivals_backfill(
     out: str,
     periods: Sequence[str] = tuple(YEAR_2016),
     run_id: str | None = None,
+    concurrent: int = 3,
 ) -> DataFrame:
     """Catch up a list of months, each loaded as its own period.
 
-    Periods run in list order; a period listed twice is loaded once. Each
-    finished period is recorded in a ledger under ``out`` keyed by
+    Months are independent (each reads only its own month and replaces only
+    its own period), so up to ``concurrent`` of them run at once as separate
+    Spark jobs sharing the cluster; a period listed twice is loaded once.
+    Each finished period is recorded in a ledger under ``out`` keyed by
     ``run_id`` (by default derived from the period list), so calling the
     backfill again after a stop resumes with the periods not yet done.
     Reloading a period replaces it, so the final tables equal one run of each.
@@ -194,11 +197,14 @@ def arrivals_backfill(
         done = {r[0] for r in spark.read.parquet(ledger).where(F.col("run_id") == run_id).select("i94dt").collect()}
     tables = DecodeTables.from_lines(inputs.code_lines)
     destinations = destinations_of(inputs)
-    for period in wanted:
-        if period in done:
-            continue
-        arrivals_monthly_job(spark, inputs, out, period, tables, destinations)
-        spark.createDataFrame([(run_id, period)], "run_id string, i94dt string").write.mode("append").parquet(ledger)
+    todo = [p for p in wanted if p not in done]
+    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+        futures = {
+            p: pool.submit(arrivals_monthly_job, spark, inputs, out, p, tables, destinations) for p in todo
+        }
+        for period, future in futures.items():
+            future.result()
+            spark.createDataFrame([(run_id, period)], "run_id string, i94dt string").write.mode("append").parquet(ledger)
     expected = spark.createDataFrame([(p,) for p in wanted], "i94dt string")
     counts = None
     for name, col in zip(MONTHLY_TABLES, ("immigrant_rows", "immigration_rows", "demographics_rows")):
