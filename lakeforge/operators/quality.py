@@ -22,12 +22,16 @@ class QualityCheckError(ValueError):
 def enforce(report: DataFrame, name_col: str, what: str) -> DataFrame:
     """Raise unless every row of ``report`` has ``passed`` true.
 
-    Only the failed names reach the driver, never the checked data.
+    A report holds one row per checked item (table, period, dataset), so it
+    is collected once and returned as a local frame: checking it and
+    returning it cost one job, and a rerun that replaces the checked tables
+    can never see a stale cached report.
     """
-    failed = [r[0] for r in report.where(~F.col("passed")).select(name_col).collect()]
+    rows = report.collect()
+    failed = sorted(str(r[name_col]) for r in rows if not r["passed"])
     if failed:
-        raise QualityCheckError(f"{what} failed: {', '.join(map(str, sorted(failed)))}")
-    return report
+        raise QualityCheckError(f"{what} failed: {', '.join(failed)}")
+    return report.sparkSession.createDataFrame(rows, report.schema)
 
 
 def count_rows(tables: Mapping[str, DataFrame | None], name_col: str = "table_name") -> DataFrame:
@@ -49,8 +53,7 @@ def count_rows(tables: Mapping[str, DataFrame | None], name_col: str = "table_na
 
 def check_not_empty(tables: Mapping[str, DataFrame | None]) -> DataFrame:
     """Row counts of the listed tables; raises if any is empty or missing."""
-    report = count_rows(tables)
-    return enforce(report.cache(), "table_name", "empty or missing tables")
+    return enforce(count_rows(tables), "table_name", "empty or missing tables")
 
 
 def check_periods(

@@ -67,7 +67,7 @@ from lakeforge.plans.arrivals.star import (
     port_dimension,
     status_dimension,
 )
-from lakeforge.session import cut_lineage, prepare, scratch_path
+from lakeforge.session import cut_lineage, prepare, run_together, scratch_path
 from lakeforge.sources.readers import table_exists
 from lakeforge.sources.sinks import write_partitioned, write_period, write_table
 
@@ -109,10 +109,7 @@ def arrivals_reference_job(spark: SparkSession, inputs: ArrivalInputs, out: str)
         "city": lambda: write_table(city_table(inputs.demographics, state_codes(lines)), f"{out}/city"),
         "weather": lambda: write_partitioned(us_weather(inputs.temperatures), f"{out}/weather", ["month"]),
     }
-    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
-        futures = {name: pool.submit(fn) for name, fn in builds.items()}
-        written = {name: f.result() for name, f in futures.items()}
-    return _sizes(spark, written)
+    return _sizes(spark, run_together(builds))
 
 
 # ------------------------------------------------------------------ monthly
@@ -149,9 +146,8 @@ def arrivals_monthly_job(
     write_period(v, paths["immigrant"], "i94dt")
     write_period(e, paths["immigration"], "i94dt")
     write_period(visitors_by_city(v, e, destinations=destinations), paths["immigration_demographics"], "i94dt")
-    report = period_sizes(spark, paths, period).cache()
-    enforce(report.withColumn("passed", F.col("rows") > 0), "table_name", f"period {period} missing from")
-    return report
+    report = period_sizes(spark, paths, period).withColumn("passed", F.col("rows") > 0)
+    return enforce(report, "table_name", f"period {period} missing from").drop("passed")
 
 
 def read_period(spark: SparkSession, path: str, period: str, col: str = "i94dt") -> DataFrame:
@@ -252,7 +248,7 @@ def output_audit(spark: SparkSession, out: str, period: str = DEFAULT_PERIOD) ->
         report = report.unionByName(p)
     report = report.select(
         "dataset", "rows", "files", (F.col("exists") & (F.col("rows") > 0)).alias("passed")
-    ).cache()
+    )
     return enforce(report, "dataset", "output audit")
 
 

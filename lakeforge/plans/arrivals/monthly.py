@@ -135,7 +135,7 @@ def decode_tables_from(spark: SparkSession, folder: str) -> DecodeTables:
     """Decode tables read from the dictionary tables written by the
     dictionary job (``us_state``, ``country``, ``i94mode``, ``i94visa``)."""
     def read(name: str) -> DataFrame:
-        return spark.read.parquet(f"{folder.rstrip('/')}/{name}").cache()
+        return spark.read.parquet(f"{folder.rstrip('/')}/{name}")
 
     countries = read("country")
     return DecodeTables(

@@ -41,7 +41,7 @@ def run_period_present(spark: SparkSession, folder: str, periods: Sequence[str]
     prepare(spark)
     arrivals = read_table(spark, folder, "i94_arrivals")
     report = check_periods(arrivals, list(periods), period_of())
-    return enforce(report.cache(), "i94dt", "periods without rows")
+    return enforce(report, "i94dt", "periods without rows")
 
 
 def run_table_summary(spark: SparkSession, folder: str, table: str = "i94_arrivals") -> DataFrame:

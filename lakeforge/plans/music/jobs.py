@@ -36,7 +36,7 @@ from lakeforge.plans.music.star import (
     user_id_int,
     users_dimension,
 )
-from lakeforge.session import prepare, scratch_path
+from lakeforge.session import prepare, run_together, scratch_path
 from lakeforge.sources.readers import scan_tree, table_exists, table_path
 from lakeforge.sources.schemas import LISTEN_LOG, SONG_RECORDS
 from lakeforge.sources.sinks import write_partitioned, write_table
@@ -71,13 +71,15 @@ def music_star_default_job(
     prepare(spark)
     records = read_source(spark, song_source, SONG_RECORDS, fmt)
     log = read_source(spark, log_source, LISTEN_LOG, fmt)
-    written = {
-        "songs": write_partitioned(songs_dimension(records), f"{out}/songs", ["year"]),
-        "artists": write_table(artists_dimension(records), f"{out}/artists"),
-        "users": write_table(users_dimension(log), f"{out}/users"),
-        "time": write_partitioned(time_dimension(log), f"{out}/time", ["year", "month"]),
-        "songplays": write_partitioned(_song_plays_out(songplays_fact(log, records)), f"{out}/songplays", ["year", "month"]),
-    }
+    written = run_together({
+        "songs": lambda: write_partitioned(songs_dimension(records), f"{out}/songs", ["year"]),
+        "artists": lambda: write_table(artists_dimension(records), f"{out}/artists"),
+        "users": lambda: write_table(users_dimension(log), f"{out}/users"),
+        "time": lambda: write_partitioned(time_dimension(log), f"{out}/time", ["year", "month"]),
+        "songplays": lambda: write_partitioned(
+            _song_plays_out(songplays_fact(log, records)), f"{out}/songplays", ["year", "month"]
+        ),
+    })
     return _report(spark, written)
 
 
@@ -129,18 +131,16 @@ def music_star_lake_job(
     prepare(spark)
     records = read_source(spark, song_source, SONG_RECORDS, fmt)
     log = read_source(spark, log_source, LISTEN_LOG, fmt)
-    written = {
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    written = run_together({
         # One directory per year and artist: many tiny directories, written by
         # a fixed number of parallel tasks.
-        "songs": write_partitioned(
-            songs_dimension(records), f"{out}/songs", ["year", "artist_id"],
-            tasks=int(spark.conf.get("spark.sql.shuffle.partitions")),
-        ),
-        "artists": write_table(artists_dimension(records), f"{out}/artists"),
-        "users": write_table(lake_users(log), f"{out}/users"),
-        "time": write_partitioned(time_dimension(log), f"{out}/time", ["year", "month"]),
-        "songplays": write_partitioned(lake_songplays(log, records), f"{out}/songplays", ["year", "month"]),
-    }
+        "songs": lambda: write_partitioned(songs_dimension(records), f"{out}/songs", ["year", "artist_id"], tasks=tasks),
+        "artists": lambda: write_table(artists_dimension(records), f"{out}/artists"),
+        "users": lambda: write_table(lake_users(log), f"{out}/users"),
+        "time": lambda: write_partitioned(time_dimension(log), f"{out}/time", ["year", "month"]),
+        "songplays": lambda: write_partitioned(lake_songplays(log, records), f"{out}/songplays", ["year", "month"]),
+    })
     _report(spark, written)
     fact = spark.read.parquet(written["songplays"])
     return fact.select(
@@ -186,13 +186,14 @@ def music_star_warehouse_job(
         .distinct()
     )
     times = time_rows(events.select("start_time").distinct(), convention="sunday0")
-    written = {
-        "songs": write_table(songs.where(F.col("song_id").isNotNull()).select("song_id", "title", "artist_id", "year", "duration").distinct(), f"{out}/songs"),
-        "artists": write_table(artists_dimension(songs), f"{out}/artists"),
-        "users": write_table(users, f"{out}/users"),
-        "time": write_table(times, f"{out}/time"),
-        "songplays": write_table(warehouse_songplays(events, songs), f"{out}/songplays"),
-    }
+    song_rows = songs.where(F.col("song_id").isNotNull()).select("song_id", "title", "artist_id", "year", "duration")
+    written = run_together({
+        "songs": lambda: write_table(song_rows.distinct(), f"{out}/songs"),
+        "artists": lambda: write_table(artists_dimension(songs), f"{out}/artists"),
+        "users": lambda: write_table(users, f"{out}/users"),
+        "time": lambda: write_table(times, f"{out}/time"),
+        "songplays": lambda: write_table(warehouse_songplays(events, songs), f"{out}/songplays"),
+    })
     _report(spark, written)
     return spark.read.parquet(written["songplays"])
 

@@ -137,13 +137,14 @@ def event_lookup_job(
         for table, build in LOOKUP_ROWS.items()
     }
     report = count_rows(loaded).select("table_name", "rows")
+    # One row per table: kept on the driver so dropping the tables later
+    # cannot invalidate it.
+    report = spark.createDataFrame(report.collect(), report.schema)
     if show:
         for name, answer in lookup_answers(spark, namespace).items():
             print(name)
             answer.show(truncate=False)
     if drop:
-        report = report.cache()
-        report.count()
         reset_namespace(spark, namespace, drop=True)
     return report
 

@@ -8,6 +8,8 @@ named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,3 +65,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_together(builds: dict[str, Callable[[], str]], workers: int = 5) -> dict[str, str]:
+    """Run independent table builds as concurrent Spark jobs; return their results.
+
+    Spark schedules the jobs side by side on the same executors, so small
+    dimension writes overlap the large fact instead of waiting for it. The
+    first failure is raised after all builds have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(builds)))) as pool:
+        futures = {name: pool.submit(build) for name, build in builds.items()}
+        return {name: future.result() for name, future in futures.items()}
