@@ -132,15 +132,15 @@ def music_star_lake_job(
     records = read_source(spark, song_source, SONG_RECORDS, fmt)
     log = read_source(spark, log_source, LISTEN_LOG, fmt)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    written = run_together({
-        # One directory per year and artist: many tiny directories, written by
-        # a fixed number of parallel tasks.
-        "songs": lambda: write_partitioned(songs_dimension(records), f"{out}/songs", ["year", "artist_id"], tasks=tasks),
-        "artists": lambda: write_table(artists_dimension(records), f"{out}/artists"),
-        "users": lambda: write_table(lake_users(log), f"{out}/users"),
-        "time": lambda: write_partitioned(time_dimension(log), f"{out}/time", ["year", "month"]),
-        "songplays": lambda: write_partitioned(lake_songplays(log, records), f"{out}/songplays", ["year", "month"]),
-    })
+    # Written one after another: the songs layout (one directory per year and
+    # artist, many tiny files) needs every task slot for its parallel writers.
+    written = {
+        "songs": write_partitioned(songs_dimension(records), f"{out}/songs", ["year", "artist_id"], tasks=tasks),
+        "artists": write_table(artists_dimension(records), f"{out}/artists"),
+        "users": write_table(lake_users(log), f"{out}/users"),
+        "time": write_partitioned(time_dimension(log), f"{out}/time", ["year", "month"]),
+        "songplays": write_partitioned(lake_songplays(log, records), f"{out}/songplays", ["year", "month"]),
+    }
     _report(spark, written)
     fact = spark.read.parquet(written["songplays"])
     return fact.select(
