@@ -172,13 +172,15 @@ def arrivals_backfill(
     out: str,
     periods: Sequence[str] = tuple(YEAR_2016),
     run_id: str | None = None,
-    concurrent: int = 3,
+    concurrent: int = 1,
 ) -> DataFrame:
     """Catch up a list of months, each loaded as its own period.
 
     Months are independent (each reads only its own month and replaces only
-    its own period), so up to ``concurrent`` of them run at once as separate
-    Spark jobs sharing the cluster; a period listed twice is loaded once.
+    its own period). By default they run one after another; ``concurrent``
+    above 1 runs several at once, which is only safe where the file system
+    commits concurrent writes to different partitions of one table reliably.
+    A period listed twice is loaded once.
     Each finished period is recorded in a ledger under ``out`` keyed by
     ``run_id`` (by default derived from the period list), so calling the
     backfill again after a stop resumes with the periods not yet done.
