@@ -69,32 +69,9 @@ def consecutive_ids(df: DataFrame, name: str, start: int = 0) -> DataFrame:
     return _number_fixed(cut_lineage(df), name, start)
 
 
-# A dimension with at most this many rows is numbered by one ordered window.
-SINGLE_TASK_MAX_ROWS = 100_000
-
-
 def dimension_ids(df: DataFrame, order: Sequence[Term], name: str, start: int = 1) -> DataFrame:
-    """Distinct rows of ``df`` numbered ``start, …`` in ``order`` (NULL first).
-
-    The distinct rows are checkpointed once. A dimension proven small by a
-    bounded count (at most ``SINGLE_TASK_MAX_ROWS``) is numbered by one
-    ordered window; a larger one by ``sequence_ids``.
-    """
-    fixed = cut_lineage(df.distinct())
-    if fixed.limit(SINGLE_TASK_MAX_ROWS + 1).count() <= SINGLE_TASK_MAX_ROWS:
-        w = Window.orderBy(*sort_exprs(order))
-        return fixed.withColumn(name, (F.row_number().over(w) + F.lit(start - 1)).cast("bigint"))
-    return sequence_ids(fixed, order, name, start)
-
-
-def dense_ids(df: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """Distinct rows of ``df`` numbered in ascending ``order`` (NULL first)."""
-    return dimension_ids(df, list(order), name, start)
-
-
-def hashed_id(cols: Sequence[str]):
-    """A repeatable 64-bit id from the given columns (for append-only loads)."""
-    return F.xxhash64(*[F.col(c) for c in cols])
+    """Distinct rows of ``df`` numbered ``start, …`` in ``order`` (NULL first)."""
+    return sequence_ids(df.distinct(), order, name, start)
 
 
 def without_keys_in(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -134,8 +111,9 @@ def upsert_columns(
         (term[0], "desc" if term[1] == "asc" else "asc") if isinstance(term, tuple) else (term, "desc")
         for term in order
     ]
-    last = pick_per_key(both, key, last_order).select(*key, *update)
-    return first.join(last, list(key)).select(*target.columns)
+    last = pick_per_key(both, key, last_order).select(*[F.col(k).alias(f"_l_{k}") for k in key], *update)
+    same = [F.col(k).eqNullSafe(F.col(f"_l_{k}")) for k in key]
+    return first.join(last, same).select(*target.columns)
 
 
 def upsert_rows(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[Term]) -> DataFrame:

@@ -34,13 +34,15 @@ def enforce(report: DataFrame, name_col: str, what: str) -> DataFrame:
     return report.sparkSession.createDataFrame(rows, report.schema)
 
 
-def count_rows(tables: Mapping[str, DataFrame | None], name_col: str = "table_name") -> DataFrame:
+def count_rows(
+    tables: Mapping[str, DataFrame | None], name_col: str = "table_name", spark: SparkSession | None = None
+) -> DataFrame:
     """One row per table: its row count and whether it has rows.
 
     A table given as None (it does not exist) reports 0 rows. The counts are
     one union of per-table aggregates, planned as a single job.
     """
-    spark = SparkSession.getActiveSession()
+    spark = spark or SparkSession.getActiveSession()
     parts = []
     for name, df in tables.items():
         if df is None:

@@ -1,180 +1,11 @@
-"""Projections, filters, joins, aggregates, sorts and unions.
-
-Thin, named wrappers over the DataFrame API so the table builds read as the
-steps they perform; each stays declarative so Catalyst can push filters into
-scans, prune columns and choose the join strategy.
-"""
+"""Unions of tables with differing column orders."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, functions as F, types as T
-
-from lakeforge.operators.joins import broadcast_if_small
-from lakeforge.operators.ordering import Term, pick_per_key, sort_exprs
-
-
-# ---------------------------------------------------------------- projections
-
-def project(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Select and rename in one step: output name -> input column or expression."""
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
-
-
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast columns to ``schema`` in one select; a double cast to an integer truncates.
-
-    Unconvertible values become NULL instead of failing the job.
-    """
-    cols = []
-    for field in schema.fields:
-        c = F.col(field.name)
-        if isinstance(field.dataType, (T.IntegerType, T.LongType)):
-            cols.append(c.try_cast("double").try_cast(field.dataType).alias(field.name))
-        else:
-            cols.append(c.try_cast(field.dataType).alias(field.name))
-    return df.select(*cols)
-
-
-def stamp_period(df: DataFrame, period: str, name: str = "i94dt") -> DataFrame:
-    """Add the run's period as a constant column."""
-    return df.withColumn(name, F.lit(period))
-
-
-def filter_equal(df: DataFrame, **values) -> DataFrame:
-    """Rows whose columns equal the given values, all of them."""
-    cond = reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in values.items()])
-    return df.where(cond)
-
-
-def filter_compare(df: DataFrame, condition: Column) -> DataFrame:
-    """Rows meeting a comparison such as ``(a != x) & (b >= y)``; a NULL
-    operand makes the comparison unknown and drops the row."""
-    return df.where(condition)
-
-
-def filter_in(df: DataFrame, col: str, values: Sequence) -> DataFrame:
-    """Rows whose column is one of a literal list."""
-    return df.where(F.col(col).isin(list(values)))
-
-
-def require_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows with a NULL in any key column."""
-    return df.na.drop(how="any", subset=list(cols))
-
-
-def drop_incomplete(df: DataFrame) -> DataFrame:
-    """Drop rows with NULL (or NaN) in any column."""
-    return df.dropna(how="any")
-
-
-def drop_blank(df: DataFrame, col: str) -> DataFrame:
-    """Drop rows whose text is NULL or empty."""
-    return df.where(F.col(col).isNotNull() & (F.col(col) != ""))
-
-
-# ---------------------------------------------------------------------- joins
-
-def join_using(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on columns both sides share by name."""
-    return left.join(right, list(cols), how)
-
-
-def semi_join(df: DataFrame, values: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``values``; never fans out."""
-    return df.join(values.select(*on).distinct(), list(on), "left_semi")
-
-
-def anti_join(df: DataFrame, values: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key does not occur in ``values``."""
-    return df.join(values.select(*on), list(on), "left_anti")
-
-
-def decode(
-    df: DataFrame,
-    dictionary: DataFrame,
-    code: Column | str,
-    dict_code: str,
-    label: str,
-    alias: str,
-    unmatched: str | None = None,
-) -> DataFrame:
-    """Replace a code by its dictionary label.
-
-    Unknown codes drop the row (an inner join), unless ``unmatched`` gives a
-    fallback label, in which case the join is a left join. Dictionaries are
-    broadcast after a check of their size.
-    """
-    d = dictionary.select(F.col(dict_code).alias(f"_{alias}_code"), F.col(label).alias(alias))
-    d = broadcast_if_small(d)
-    code_col = F.col(code) if isinstance(code, str) else code
-    how = "inner" if unmatched is None else "left"
-    out = df.join(d, code_col == F.col(f"_{alias}_code"), how).drop(f"_{alias}_code")
-    if unmatched is not None:
-        out = out.withColumn(alias, F.coalesce(F.col(alias), F.lit(unmatched)))
-    return out
-
-
-def attach_keys(fact: DataFrame, dimensions: Sequence[tuple[DataFrame, Sequence[str], str]]) -> DataFrame:
-    """Swap natural columns for surrogate keys: for each (dimension, natural
-    key columns, surrogate column), left-join on the full natural key and
-    drop the natural columns. Each dimension must be unique on its natural
-    key, so no fact row is multiplied or lost; unknown keys give NULL."""
-    out = fact
-    for dim, natural, surrogate in dimensions:
-        out = out.join(dim.select(*natural, surrogate), list(natural), "left").drop(*natural)
-    return out
-
-
-# --------------------------------------------------------------- aggregations
-
-def row_count(df: DataFrame) -> DataFrame:
-    """One row with the total row count."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
-def max_per_key(df: DataFrame, key: Sequence[str], col: str, name: str | None = None) -> DataFrame:
-    """Largest value of ``col`` per key."""
-    return df.groupBy(*key).agg(F.max(col).alias(name or f"max_{col}"))
-
-
-def distinct_per_key(df: DataFrame, key: Sequence[str], col: str, name: str) -> DataFrame:
-    """Exact number of distinct non-NULL values of ``col`` per key."""
-    return df.groupBy(*key).agg(F.count_distinct(col).alias(name))
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Whole-row distinct of a projection; NULL equals NULL."""
-    return df.select(*cols).distinct()
-
-
-def dedupe_by_key(df: DataFrame, key: Sequence[str], prefer: Sequence[Term] | None = None) -> DataFrame:
-    """One row per key: the first under ``prefer``, or any row without it."""
-    if prefer is None:
-        return df.dropDuplicates(list(key))
-    return pick_per_key(df, key, prefer)
-
-
-# ---------------------------------------------------------------- sorts, sets
-
-def preview(df: DataFrame, n: int, order: Sequence[Term]) -> DataFrame:
-    """The first ``n`` rows under ``order`` (a top-k: each task keeps only n)."""
-    return df.orderBy(*sort_exprs(order)).limit(n)
-
-
-def read_partition(df: DataFrame, key_values: Mapping[str, object], cluster_by: Sequence[Term]) -> DataFrame:
-    """One key's rows in clustering order."""
-    return filter_equal(df, **key_values).orderBy(*sort_exprs(cluster_by))
+from pyspark.sql import DataFrame
 
 
 def union_aligned(a: DataFrame, b: DataFrame) -> DataFrame:
     """Union-all of differing schemas by name; gaps are NULL, columns sorted by name."""
     u = a.unionByName(b, allowMissingColumns=True)
     return u.select(*sorted(u.columns))
-
-
-def concat_batches(frames: Sequence[DataFrame]) -> DataFrame:
-    """Union-all of same-schema frames by column name."""
-    return reduce(lambda x, y: x.unionByName(y), frames)

@@ -78,7 +78,10 @@ def _city_rows_sql(key: str) -> str:
     return f"""
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY {key}
-                               ORDER BY total_population DESC NULLS LAST, median_age DESC NULLS LAST) AS rn
+                               ORDER BY total_population DESC NULLS LAST, median_age DESC NULLS LAST,
+                                 male_population DESC NULLS LAST, female_population DESC NULLS LAST,
+                                 number_of_veterans DESC NULLS LAST, foreign_born DESC NULLS LAST,
+                                 average_household_size DESC NULLS LAST) AS rn
   FROM city_demographics) WHERE rn = 1
 """
 

@@ -69,14 +69,14 @@ from lakeforge.plans.arrivals.star import (
 )
 from lakeforge.session import cut_lineage, prepare, run_together, scratch_path
 from lakeforge.sources.readers import table_exists
-from lakeforge.sources.sinks import write_partitioned, write_period, write_table
+from lakeforge.sources.sinks import write_partitioned, replace_period, write_table
 
 MONTHLY_TABLES = ("immigrant", "immigration", "immigration_demographics")
 
 
 def _sizes(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     tables = {name: spark.read.parquet(path) for name, path in written.items()}
-    return count_rows(tables).select("table_name", "rows")
+    return count_rows(tables, spark=spark).select("table_name", "rows")
 
 
 # ------------------------------------------------------------- dictionaries
@@ -143,9 +143,9 @@ def arrivals_monthly_job(
     decoded = cut_lineage(decoded_arrivals(inputs.arrivals, tables, [period]))
     paths = {name: f"{out}/{name}" for name in MONTHLY_TABLES}
     v, e = visitors(decoded), entries(decoded)
-    write_period(v, paths["immigrant"], "i94dt")
-    write_period(e, paths["immigration"], "i94dt")
-    write_period(visitors_by_city(v, e, destinations=destinations), paths["immigration_demographics"], "i94dt")
+    replace_period(v, paths["immigrant"], "i94dt", period)
+    replace_period(e, paths["immigration"], "i94dt", period)
+    replace_period(visitors_by_city(v, e, destinations=destinations), paths["immigration_demographics"], "i94dt", period)
     report = period_sizes(spark, paths, period).withColumn("passed", F.col("rows") > 0)
     return enforce(report, "table_name", f"period {period} missing from").drop("passed")
 
@@ -163,7 +163,7 @@ def period_sizes(spark: SparkSession, paths: dict[str, str], period: str) -> Dat
         name: read_period(spark, path, period) if table_exists(spark, f"{path}/i94dt={period}") else None
         for name, path in paths.items()
     }
-    return count_rows(tables).select("table_name", "rows")
+    return count_rows(tables, spark=spark).select("table_name", "rows")
 
 
 def arrivals_backfill(
@@ -183,16 +183,21 @@ def arrivals_backfill(
     A period listed twice is loaded once.
     Each finished period is recorded in a ledger under ``out`` keyed by
     ``run_id`` (by default derived from the period list), so calling the
-    backfill again after a stop resumes with the periods not yet done.
+    backfill again after a stop resumes with the periods not yet done. Once
+    all are done, the next call loads them all anew.
     Reloading a period replaces it, so the final tables equal one run of each.
     """
     prepare(spark)
     wanted = list(dict.fromkeys(periods))
     run_id = run_id or hashlib.sha1(",".join(sorted(wanted)).encode()).hexdigest()[:12]
-    ledger = f"{out}/_backfill_done"
-    done: set[str] = set()
+    ledger = f"{out}/_backfill_runs"
+    turn, done = 1, set()
     if table_exists(spark, ledger):
-        done = {r[0] for r in spark.read.parquet(ledger).where(F.col("run_id") == run_id).select("i94dt").collect()}
+        entries_of_run = spark.read.parquet(ledger).where(F.col("run_id") == run_id).select("turn", "i94dt").collect()
+        turn = max((r.turn for r in entries_of_run), default=1)
+        done = {r.i94dt for r in entries_of_run if r.turn == turn}
+        if done.issuperset(wanted):
+            turn, done = turn + 1, set()
     tables = DecodeTables.from_lines(inputs.code_lines)
     destinations = destinations_of(inputs)
     todo = [p for p in wanted if p not in done]
@@ -202,7 +207,7 @@ def arrivals_backfill(
         }
         for period, future in futures.items():
             future.result()
-            spark.createDataFrame([(run_id, period)], "run_id string, i94dt string").write.mode("append").parquet(ledger)
+            spark.createDataFrame([(run_id, turn, period)], "run_id string, turn int, i94dt string").write.mode("append").parquet(ledger)
     expected = spark.createDataFrame([(p,) for p in wanted], "i94dt string")
     counts = None
     for name, col in zip(MONTHLY_TABLES, ("immigrant_rows", "immigration_rows", "demographics_rows")):

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeforge.functions.columns import from_sas_days
-from lakeforge.operators.joins import broadcast_if_small
 from lakeforge.plans.arrivals.codes import (
     COUNTRY_CODES_SQL,
     MODE_CODES_SQL,
@@ -245,7 +244,7 @@ def destinations_of(inputs: ArrivalInputs) -> DataFrame:
     """Port airports with their city's demographics (one row per port airport
     and city, bounded by the airport list), checked small and broadcast."""
     airports, cities = reference_tables(inputs)
-    return broadcast_if_small(port_destinations(airports, cities).cache())
+    return port_destinations(airports, cities)
 
 
 def visitors_by_city_for(inputs: ArrivalInputs, periods: Sequence[str]) -> DataFrame:

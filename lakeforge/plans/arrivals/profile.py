@@ -143,7 +143,7 @@ def unknown_codes(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
         .where(F.col("code").isNotNull())
         .distinct()
     )
-    return counted.join(F.broadcast(known), ["code_type", "code"], "left_anti")
+    return counted.join(known, ["code_type", "code"], "left_anti")
 
 
 def _arrivals(spark: SparkSession, folder: str) -> DataFrame:

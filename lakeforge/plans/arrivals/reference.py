@@ -52,12 +52,18 @@ def port_airports(airports: DataFrame, ports: DataFrame) -> DataFrame:
     )
 
 
+# City measures by which one of a city's race rows is picked, in this order.
+CITY_MEASURES = [
+    "total_population", "median_age", "male_population", "female_population",
+    "number_of_veterans", "foreign_born", "average_household_size",
+]
+
+
 def city_rows(demographics: DataFrame, key: list[str]) -> DataFrame:
     """One demographics row per city ``key``: its race row with the greatest
-    total population, then the greatest median age."""
-    return pick_per_key(
-        demographics, key, [("total_population", "desc"), ("median_age", "desc")]
-    )
+    total population, then the greatest median age and other measures. A NULL
+    measure comes last, so the pick doesn't depend on the order of the rows."""
+    return pick_per_key(demographics, key, [(measure, "desc") for measure in CITY_MEASURES])
 
 
 def city_table(demographics: DataFrame, states: DataFrame) -> DataFrame:
@@ -173,7 +179,10 @@ rows AS (
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY state_code, city
-                               ORDER BY total_population DESC NULLS LAST, median_age DESC NULLS LAST) AS rn
+                               ORDER BY total_population DESC NULLS LAST, median_age DESC NULLS LAST,
+                                 male_population DESC NULLS LAST, female_population DESC NULLS LAST,
+                                 number_of_veterans DESC NULLS LAST, foreign_born DESC NULLS LAST,
+                                 average_household_size DESC NULLS LAST) AS rn
   FROM rows
 )
 SELECT state_code, city, median_age, total_population AS population, dict_state_name AS state_name

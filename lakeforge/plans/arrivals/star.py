@@ -25,10 +25,16 @@ from lakeforge.operators.keys import dimension_ids
 from lakeforge.operators.ordering import pick_per_key
 from lakeforge.plans.arrivals.codes import STATES, code_pairs
 from lakeforge.plans.arrivals.demographics import state_demographics
-from lakeforge.session import cut_lineage, prepare
+from lakeforge.session import cut_lineage, prepare, scratch_path
 from lakeforge.sources.readers import read_table
+from lakeforge.sources.sinks import write_and_reload
 
 AIRPORT_TYPES = ("large_airport", "medium_airport", "small_airport")
+# What an arrival record must have to be in the fact.
+FACT_REQUIRED = [
+    "cicid", "arrival_date", "departure_date", "mode", "born_country", "airline",
+    "flight_number", "visa", "visa_type", "gender", "arrival_port", "match_flag",
+]
 STATUS_FLAGS = ["arrival_flag", "departure_flag", "update_flag", "match_flag"]
 
 
@@ -147,17 +153,17 @@ def arrival_fact(
 ) -> DataFrame:
     """Complete arrival records with surrogate keys of every dimension.
 
-    Each link is a left join on the dimension's full natural key, and every
-    dimension is unique on that key, so no arrival is multiplied or lost.
+    A record is complete when it has all of ``FACT_REQUIRED``. Each link is a
+    left join on the dimension's full natural key, and every dimension is
+    unique on that key, so no arrival is multiplied or lost; a record whose
+    key the dimension leaves out (such as a status with a missing flag) has a
+    NULL there.
     The state is the visitor's address state when the state table knows it;
     the airport is the port's airport (the lowest ident for that IATA code).
     """
-    required = [
-        "cicid", "arrival_date", "departure_date", "mode", "airline", "flight_number",
-        "visa", "visa_type", "arrival_address", "arrival_port", "born_country",
-        "birth_year", "gender", *STATUS_FLAGS,
-    ]
-    complete = clean.dropna(how="any", subset=required)
+    complete = clean.dropna(how="any", subset=FACT_REQUIRED)
+    people = persons.select(F.col("birth_year").alias("_birth_year"), F.col("gender").alias("_gender"), "person_id")
+    same_person = F.col("birth_year").eqNullSafe(F.col("_birth_year")) & (F.col("gender") == F.col("_gender"))
     port_airport = pick_per_key(airports.select("iata_code", "ident"), ["iata_code"], [("ident", "asc")])
     # Dimensions are small (bounded by their natural keys); adaptive execution
     # broadcasts each once its real size is known, so the fact is not shuffled.
@@ -165,7 +171,7 @@ def arrival_fact(
         complete.join(status, STATUS_FLAGS, "left")
         .join(ports.select("arrival_port", "arrival_port_id"), "arrival_port", "left")
         .join(countries.select(F.col("country").alias("born_country"), "country_id"), "born_country", "left")
-        .join(persons.select("birth_year", "gender", "person_id"), ["birth_year", "gender"], "left")
+        .join(people, same_person, "left")
         .join(port_airport.withColumnRenamed("iata_code", "arrival_port"), "arrival_port", "left")
         .join(
             states.select(F.col("state_code").alias("arrival_address")).distinct().withColumn("_known", F.lit(True)),
@@ -242,10 +248,11 @@ def run_airport_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return airport_dimension(read_table(spark, folder, "airport_rows"))
 
 
-def run_arrival_fact(spark: SparkSession, folder: str) -> DataFrame:
+def run_arrival_fact(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Build the fact, write it partitioned by arrival day, and return it as stored."""
     # The cleaned arrivals feed four dimensions and the fact: computed once.
     clean = cut_lineage(_clean(spark, folder))
-    return arrival_fact(
+    fact = arrival_fact(
         clean,
         status_dimension(clean),
         port_dimension(clean),
@@ -254,6 +261,7 @@ def run_arrival_fact(spark: SparkSession, folder: str) -> DataFrame:
         airport_dimension(read_table(spark, folder, "airport_rows")),
         state_demographics(read_table(spark, folder, "city_demographics")),
     )
+    return write_and_reload(fact, out or scratch_path(spark, "arrival_fact"), ["arrival_day"])
 
 
 def run_category_assignment(

@@ -38,12 +38,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder). Only where neither is set does the session get one, under the
-    warehouse folder, which a cluster keeps on shared storage; a job never
-    picks a machine-local temporary folder.
+    folder). Where neither is set, a local session gets one under its warehouse
+    folder; on a cluster that is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         folder = f"{warehouse.rstrip('/')}/_work"
         spark.conf.set("spark.checkpoint.dir", folder)

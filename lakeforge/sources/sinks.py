@@ -88,8 +88,7 @@ def write_and_reload(df: DataFrame, path: str, by: Sequence[str] = (), **options
         write_partitioned(df, path, by, **options)
     else:
         write_table(df, path)
-    stored = df.sparkSession.read.parquet(path)
-    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_period(df: DataFrame, path: str, period_col: str, mode: str = "replace") -> str:
@@ -111,6 +110,19 @@ def write_period(df: DataFrame, path: str, period_col: str, mode: str = "replace
     return path
 
 
+def replace_period(df: DataFrame, path: str, period_col: str, period: str) -> str:
+    """Make ``df`` the rows of one period of a table partitioned by ``period_col``.
+
+    The period's folder is replaced as such, so a period that has become
+    empty keeps none of its old rows. Other periods stay untouched.
+    """
+    claim(df.sparkSession, path)
+    rows = df.where(F.col(period_col) == period).drop(period_col)
+    rows.hint("rebalance").write.mode("overwrite").parquet(f"{path}/{period_col}={period}")
+    mark(df.sparkSession, path)
+    return path
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Headed UTF-8 CSV with every field quoted and quotes doubled.
 

@@ -18,7 +18,7 @@ from lakeforge.functions.columns import calendar_parts, from_epoch_ms_seconds, w
 from lakeforge.operators.quality import QualityCheckError
 from lakeforge.plans.music.star import PLAY_PAGE, artists_dimension, user_id_int
 from lakeforge.session import prepare, scratch_path
-from lakeforge.sources.readers import read_table, table_exists
+from lakeforge.sources.readers import is_folder, read_table, table_exists
 from lakeforge.sources.schemas import LISTEN_LOG
 from lakeforge.sources.sinks import write_table
 
@@ -68,15 +68,13 @@ def hourly_fact_rows(plays: DataFrame, catalog: DataFrame, batch_id: int) -> Dat
 
 
 def batch_dimensions(
-    spark: SparkSession, out: str, plays: DataFrame, fact_rows: DataFrame, catalog: DataFrame, batch_id: int
-) -> dict[str, str]:
+    spark: SparkSession, out: str, plays: DataFrame, fact_rows: DataFrame, batch_id: int
+) -> None:
     """Refresh the dimensions after one micro-batch, touching only that batch.
 
     Users and time rows of the batch are written into the batch's own folder
-    (a replayed batch rewrites only its folder); user rows already stored by
-    earlier batches are left out, so the users table stays distinct. Songs
-    and artists come from the catalog and are rewritten whole (the catalog
-    is bounded, unlike the plays).
+    (a replayed batch rewrites only its folder); rows already stored by
+    earlier batches are left out, so both tables stay distinct.
     """
     users_root, time_root = f"{out}/users", f"{out}/time"
     users = (
@@ -101,11 +99,17 @@ def batch_dimensions(
         *[parts[p].alias(p) for p in ("hour", "day", "week", "month", "year")],
         weekday("start_time", "sunday0").alias("weekday"),
     )
+    if table_exists(spark, time_root):
+        earlier = spark.read.parquet(time_root).where(F.col("batch") != batch_id).select("start_time")
+        times = times.join(earlier, "start_time", "left_anti")
     write_table(times, f"{time_root}/batch={batch_id}")
+
+
+def catalog_dimensions(out: str, catalog: DataFrame) -> None:
+    """Refresh songs and artists from the catalog."""
     songs = catalog.where(F.col("song_id").isNotNull()).select("song_id", "title", "artist_id", "year", "duration").distinct()
     write_table(songs, f"{out}/songs")
     write_table(artists_dimension(catalog), f"{out}/artists")
-    return {"users": users_root, "time": time_root, "songs": f"{out}/songs", "artists": f"{out}/artists"}
 
 
 def has_rows(tables: dict[str, DataFrame]) -> None:
@@ -146,9 +150,8 @@ def hourly_stream_load(
         rows = hourly_fact_rows(plays, catalog, batch_id)
         write_table(rows, f"{fact_root}/batch={batch_id}")
         stored = spark.read.parquet(f"{fact_root}/batch={batch_id}")
-        written = batch_dimensions(spark, out, plays, stored, catalog, batch_id)
+        batch_dimensions(spark, out, plays, stored, batch_id)
         plays.unpersist()
-        has_rows({"songplays": spark.read.parquet(fact_root), **{k: spark.read.parquet(v) for k, v in written.items()}})
 
     query = (
         stream.writeStream.foreachBatch(load_batch)
@@ -161,18 +164,24 @@ def hourly_stream_load(
         raise query.exception()
     if not table_exists(spark, fact_root):
         raise QualityCheckError("the hourly load found no plays to load")
+    catalog_dimensions(out, catalog)
+    has_rows({name: spark.read.parquet(f"{out}/{name}") for name in ("songplays", "users", "time", "songs", "artists")})
     return spark.read.parquet(fact_root).select(*HOURLY_FACT_COLUMNS)
 
 
 def run_music_hourly_stream_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Load the whole activity log of ``folder`` through the hourly stream."""
+    """Load the whole activity log of ``folder`` through the hourly stream.
+
+    The log is a Parquet file, or a folder of them.
+    """
     prepare(spark)
     out = out or scratch_path(spark, "hourly")
+    many = is_folder(spark, f"{folder}/listen_log.parquet")
     return hourly_stream_load(
         spark,
-        folder,
+        f"{folder}/listen_log.parquet" if many else folder,
         read_table(spark, folder, "song_records"),
         out,
         f"{out}/_checkpoint",
-        pattern="listen_log.parquet",
+        pattern="*.parquet" if many else "listen_log.parquet",
     )

@@ -28,14 +28,11 @@ def test_sequence_ids_match_sorting(spark):
     assert got == [(i + 10, r.a, r.b, r.id) for i, r in enumerate(rows)]
 
 
-def test_dimension_ids_both_paths(spark, monkeypatch):
+def test_dimension_ids_number_distinct_rows_in_order(spark):
     df = spark.range(0, 400, numPartitions=3).select((F.col("id") % 50).alias("a"), (F.col("id") % 3).alias("b"))
     rows = sorted({(r.a, r.b) for r in df.collect()})
     want = [(i + 1, a, b) for i, (a, b) in enumerate(rows)]
-    small = sorted((r.n, r.a, r.b) for r in keys.dimension_ids(df, ["a", "b"], "n").collect())
-    monkeypatch.setattr(keys, "SINGLE_TASK_MAX_ROWS", 10)
-    large = sorted((r.n, r.a, r.b) for r in keys.dimension_ids(df, ["a", "b"], "n").collect())
-    assert small == large == want
+    assert sorted((r.n, r.a, r.b) for r in keys.dimension_ids(df, ["a", "b"], "n").collect()) == want
 
 
 def test_consecutive_ids_are_dense(spark):
