@@ -6,32 +6,42 @@ q-grams, the one with the smallest hash, so equal strings meet in one bucket.
 The buckets are refined by what stands at the offsets around that q-gram:
 
 1. The strings that share a q-gram of one text overlap. They are compared
-   together, by the bucket of the stretch that they cover. If the stretch
-   occurs again, so do they all.
-2. Of each stretch one copy goes on, if its q-gram still stands in different
-   stretches. There the strings get a bucket each.
+   together, by the stretch that they cover. If it occurs again, so do they
+   all. One copy of each stretch goes on, if its bucket holds different ones.
+2. Those stretches are cut into cells of strings that start near each other,
+   at fixed distances from the q-gram. The bytes that all strings of a cell
+   have in common are its bucket, and the same comparison follows.
+3. In cells that still share a bucket with different ones, each string gets
+   a bucket of its own.
 
 Fingerprints of 128 bits stand for the buckets.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from lakeforge.llm import text_arrays
 from lakeforge.llm.text_keys import TEXT_KEY, with_text_key
+from lakeforge.session import cut_lineage
 
 #: Strings of this many bytes must not occur twice.
 LENGTH = 200
 #: Bytes of the q-grams that open the buckets; a multiple of 8.
 Q = 48
 
-STRETCHES = "_text_a long, _text_b long, bucket long, stretch long, first int, last int"
-STRINGS = "_text_a long, _text_b long, bucket long, string long, first int"
+#: Starts of the strings in a cell.
+CELL = 32
+
+KEY_TYPES = "_text_a long, _text_b long"
+STRETCHES = f"{KEY_TYPES}, bucket long, stretch long, first int, last int, gram int"
+CELLS = f"{KEY_TYPES}, bucket long, stretch long, first int, last int, covered binary"
+STRINGS = f"{KEY_TYPES}, bucket long, string long, first int"
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -62,7 +72,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, n
     hash), stretch (fingerprint of what they cover), first and last start."""
     hashes = gram_hashes(data)
     if len(data) < length:
-        return {k: np.zeros(0, np.int64) for k in ("text", "bucket", "stretch", "first", "last")}
+        return {k: np.zeros(0, np.int64) for k in ("text", "bucket", "stretch", "first", "last", "gram")}
     bits = np.uint64(len(data).bit_length())
     place = np.arange(len(hashes), dtype=np.uint64)
     least = sliding_minimum((hashes >> bits << bits) | place, length - Q + 1)
@@ -73,13 +83,48 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, n
     new = np.flatnonzero(np.concatenate([[True], (gram[1:] != gram[:-1]) | (text[1:] != text[:-1])])) if len(starts) else starts
     first, last, text = starts[new], starts[np.append(new[1:], len(starts)) - 1] if len(new) else new, text[new]
     covered = text_arrays.fingerprints(text_arrays.running_sums(data), first, last + length)
-    return {"text": text, "bucket": hashes[gram[new]].view(np.int64), "stretch": covered.view(np.int64), "first": first - offsets[text], "last": last - offsets[text]}
+    places = {"first": first - offsets[text], "last": last - offsets[text], "gram": gram[new] - offsets[text]}
+    return {"text": text, "bucket": hashes[gram[new]].view(np.int64), "stretch": covered.view(np.int64)} | places
+
+
+def cells(data: np.ndarray, first: np.ndarray, last: np.ndarray, gram: np.ndarray, length: int) -> dict[str, np.ndarray]:
+    """The cells of a text's stretches: bucket, stretch, first and last start."""
+    size = last - first + 1
+    at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+    owner = np.repeat(np.arange(len(size)), size)
+    cell = (gram[owner] - at) // CELL
+    new = np.flatnonzero(np.concatenate([[True], (cell[1:] != cell[:-1]) | (owner[1:] != owner[:-1])]))
+    low, high = at[new], at[np.append(new[1:], len(at)) - 1]
+    common = gram[owner[new]] - cell[new] * CELL
+    sums = text_arrays.running_sums(data)
+    return {
+        "bucket": text_arrays.fingerprints(sums, common, common - CELL + 1 + length).view(np.int64),
+        "stretch": text_arrays.fingerprints(sums, low, high + length).view(np.int64),
+        "first": low,
+        "last": high,
+    }
+
+
+def refine(rows: DataFrame) -> DataFrame:
+    """The stretches that occur again (``again``) and those to look into (``open``).
+
+    The latter are one copy of each stretch whose bucket holds several.
+    """
+    place, same = F.struct(*TEXT_KEY, "first"), Window.partitionBy("bucket", "stretch")
+    bucket = Window.partitionBy("bucket")
+    several = F.min("stretch").over(bucket) != F.max("stretch").over(bucket)
+    return (
+        rows.repartition("bucket")
+        .withColumn("again", F.count("*").over(same) > 1)
+        .withColumn("open", (F.min(place).over(same) == place) & several)
+        .where("again OR open")
+    )
 
 
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     """Starts of repeated strings: text, first and last start of each run.
 
-    ``texts`` has a row for each document: its key (``TEXT_KEY``) and ``text``.
+    ``texts`` has for each document its key, ``text`` and the ``packed`` text.
     """
 
     def all_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,43 +136,66 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
                 yield keys.assign(**found)
                 row += len(offsets) - 1
 
+    def own_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key_a, key_b, packed, runs in batch[[*TEXT_KEY, "packed", "runs"]].itertuples(index=False):
+                whole = zlib.decompress(packed)
+                places = (np.array([r[n] for r in runs], dtype=np.int64) for n in ("first", "last", "gram"))
+                found = cells(np.frombuffer(whole, dtype=np.uint8), *places, length)
+                covered = [whole[a : b + length] for a, b in zip(found["first"], found["last"], strict=True)]
+                yield pd.DataFrame({TEXT_KEY[0]: key_a, TEXT_KEY[1]: key_b, **found, "covered": covered})
+
     def own_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key_a, key_b, text, runs in zip(batch._text_a, batch._text_b, batch.text, batch.runs, strict=True):
-                data = np.frombuffer(text.encode(), dtype=np.uint8)
-                first, last = (np.array([r[n] for r in runs], dtype=np.int64) for n in ("first", "last"))
-                size = last - first + 1
-                at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-                strings = text_arrays.fingerprints(text_arrays.running_sums(data), at, at + length)
-                bucket = np.repeat(np.array([r["bucket"] for r in runs], dtype=np.int64), size)
-                yield pd.DataFrame({"_text_a": key_a, "_text_b": key_b, "bucket": bucket, "string": strings.view(np.int64), "first": at})
-
-    same = Window.partitionBy("bucket", "stretch")
-    filed = (
-        texts.mapInPandas(all_stretches, STRETCHES)
-        .withColumn("copies", F.count("*").over(same))
-        .withColumn("copy", F.row_number().over(same.orderBy(*TEXT_KEY, "first")))
+            size = (batch["last"] - batch["first"] + 1).to_numpy()
+            covered = np.cumsum(size + length - 1) - (size + length - 1)
+            row, step = np.repeat(np.arange(len(size)), size), np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            sums = text_arrays.running_sums(np.frombuffer(b"".join(batch["covered"]), dtype=np.uint8))
+            strings = text_arrays.fingerprints(sums, covered[row] + step, covered[row] + step + length)
+            rows = batch.iloc[row][[*TEXT_KEY, "bucket"]].reset_index(drop=True)
+            yield rows.assign(string=strings.view(np.int64), first=batch["first"].to_numpy()[row] + step)
+
+    filed = refine(texts.select(*TEXT_KEY, "text").mapInPandas(all_stretches, STRETCHES))
+    by_text = cut_lineage(
+        filed.groupBy(*TEXT_KEY).agg(
+            F.collect_set(F.when(F.col("again"), F.struct("first", "last"))).alias("again"),
+            F.collect_set(F.when(F.col("open"), F.struct("first", "last", "gram"))).alias("runs"),
+        )
     )
-    whole = filed.where("copies > 1").select(*TEXT_KEY, "first", "last").distinct()
-    split = (
-        filed.where("copy = 1")
-        .withColumn("stretches", F.count("*").over(Window.partitionBy("bucket")))
-        .where("stretches > 1")
-        .groupBy(*TEXT_KEY)
-        .agg(F.collect_list(F.struct("bucket", "first", "last")).alias("runs"))
+    runs = by_text.where(F.size("runs") > 0).select(*TEXT_KEY, "runs")
+    open_texts = texts.select(*TEXT_KEY, "packed").join(runs, TEXT_KEY).dropDuplicates(TEXT_KEY)
+    parted = cut_lineage(
+        refine(open_texts.mapInPandas(own_cells, CELLS)).withColumn("covered", F.when(F.col("open"), F.col("covered")))
     )
-    place = F.struct(*TEXT_KEY, "first")
-    alike = Window.partitionBy("bucket", "string")
+    place, alike = F.struct(*TEXT_KEY, "first"), Window.partitionBy("bucket", "string")
     single = (
-        texts.join(split, TEXT_KEY)
-        .select(*TEXT_KEY, "text", "runs")
+        parted.where("open")
+        .select(*TEXT_KEY, "bucket", "first", "last", "covered")
         .mapInPandas(own_strings, STRINGS)
-        .distinct()
         .withColumn("others", F.min(place).over(alike) != F.max(place).over(alike))
         .where("others")
         .select(*TEXT_KEY, "first", F.col("first").alias("last"))
     )
-    return whole.unionByName(single)
+    whole = by_text.select(*TEXT_KEY, F.explode("again").alias("run")).select(*TEXT_KEY, "run.first", "run.last")
+    return whole.unionByName(parted.where("again").select(*TEXT_KEY, "first", "last")).unionByName(single)
+
+
+def pack(text: Column) -> Column:
+    """The text compressed, as it travels through shuffles."""
+
+    def packed(texts: pd.Series) -> pd.Series:
+        return pd.Series([zlib.compress(t.encode(), 1) if t is not None else None for t in texts], dtype=object)
+
+    return F.pandas_udf(packed, "binary")(text)
+
+
+def unpack(packed: Column) -> Column:
+    """The text that ``pack`` has compressed."""
+
+    def texts(column: pd.Series) -> pd.Series:
+        return pd.Series([zlib.decompress(p).decode() if p is not None else None for p in column], dtype=object)
+
+    return F.pandas_udf(texts, "string")(packed)
 
 
 def drop_repeated_strings(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -140,13 +208,14 @@ def drop_repeated_strings(docs: DataFrame, text: str = "text", length: int = LEN
     each other. Columns already named so are replaced.
     """
     keyed = with_text_key(docs, text)
-    texts = keyed.where(F.octet_length(text) >= length).select(*TEXT_KEY, F.col(text).alias("text"))
+    long = keyed.where(F.octet_length(text) >= length)
+    texts = long.select(*TEXT_KEY, F.col(text).alias("text"), pack(F.col(text)).alias("packed"))
     ranges = repeated_ranges(texts, length).groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("first", "last")).alias("_ranges"))
 
     def remaining(column: pd.Series, ranges: pd.Series) -> pd.DataFrame:
         rows = []
-        for whole, runs in zip(column, ranges, strict=True):
-            data = np.frombuffer((whole or "").encode(), dtype=np.uint8)
+        for packed, runs in zip(column, ranges, strict=True):
+            data = np.frombuffer(zlib.decompress(packed) if packed is not None else b"", dtype=np.uint8)
             if runs is None or not len(runs):
                 rows.append((data.tobytes(), 0, 0))
                 continue
@@ -158,22 +227,22 @@ def drop_repeated_strings(docs: DataFrame, text: str = "text", length: int = LEN
             rows.append((data[~gone].tobytes(), int(gone.sum()), spans))
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
-    left = F.pandas_udf(remaining, "struct<kept:binary,n_removed:long,n_spans:long>")(F.col(text), F.col("_ranges"))
+    left = F.pandas_udf(remaining, "struct<kept:binary,n_removed:long,n_spans:long>")("_packed", "_ranges")
     return (
-        keyed.join(ranges, TEXT_KEY, "left")
+        keyed.withColumn("_packed", pack(F.col(text)))
+        .drop(text)
+        .join(ranges, TEXT_KEY, "left")
         .withColumn("_left", left)
         .withColumns({n: F.col("_left")[n] for n in ("kept", "n_removed", "n_spans")})
-        .drop(*TEXT_KEY, "_ranges", "_left")
+        .withColumn(text, unpack(F.col("_packed")))
+        .select(*docs.drop("kept", "n_removed", "n_spans").columns, "kept", "n_removed", "n_spans")
     )
 
 
 def run_substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What repeated strings take out of every document, and a digest of the rest."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", size, "text")
     return drop_repeated_strings(docs).select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        "n_removed",
-        "n_spans",
-        F.sha2("kept", 256).alias("kept_sha256"),
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
