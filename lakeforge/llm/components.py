@@ -15,7 +15,9 @@ def components(links: DataFrame) -> DataFrame:
     all components are stars. Least neighbours are found by partial
     aggregation, so a node with very many links is no single task's work.
     """
-    tied = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
+    tied = cut_lineage(
+        links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
+    )
     before = None
     while True:
         both = tied.unionByName(tied.select(F.col("root").alias("node"), F.col("node").alias("root")))
