@@ -31,6 +31,7 @@ BLOCK_BYTES = 8 << 20
 NO_LETTER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 MATCHES = "array<struct<item_id:long,start:int,edits:int>>"
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
+COUNT_SLOTS = 1 << 20
 SLOT_BITS = np.uint64(64 - 22)
 
 
@@ -83,8 +84,8 @@ class Index:
         # Some window of this length within any match has at least so many of the q-grams.
         spans = np.array([len(i.text) + i.edits for i in self.items], dtype=np.int64)
         self.reach = int(spans.max(initial=0))
-        self.window = int(spans.min(initial=1))
-        self.dense = int((-(-self.shared // -(-spans // self.window))).min(initial=1))
+        self.window = int(spans.min()) if len(spans) else 1
+        self.dense = int((-(-self.shared // -(-spans // self.window))).min()) if len(spans) else 1
 
     def shared_grams(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in the texts of q-grams that items have, near enough to others, and which."""
@@ -111,6 +112,10 @@ class Index:
         item = self.item[entry]
         text = np.repeat(np.searchsorted(offsets, places, "right") - 1, times)
         diagonal = np.repeat(places, times) - self.place[entry]
+        # Items that share too few q-grams with a whole text are out; slots in common only add to the counts.
+        slot = (text * len(self.items) + item) & (COUNT_SLOTS - 1)
+        enough = np.bincount(slot, minlength=COUNT_SLOTS)[slot] >= self.shared[item]
+        text, item, diagonal = text[enough], item[enough], diagonal[enough]
         half = self.edits[item] + 1
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for shift in (0, 1):
@@ -122,7 +127,7 @@ class Index:
             for k in np.asarray(new, dtype=np.int64)[counts >= self.shared[i[new]]] if len(t) else []:
                 own = self.items[i[k]]
                 low = int(b[k]) * 2 * (own.edits + 1) - shift * (own.edits + 1)
-                edits, start = align(own.text, data, int(offsets[t[k]]), int(offsets[t[k] + 1]), low, 2 * (own.edits + 1))
+                edits, start = align(own.text, data, int(offsets[t[k]]), int(offsets[t[k] + 1]), low, 2 * (own.edits + 1), own.edits)
                 if edits <= own.edits:
                     key = (int(t[k]), int(i[k]))
                     best[key] = min(best.get(key, (edits, start)), (edits, start))
@@ -132,9 +137,10 @@ class Index:
         return results
 
 
-def align(item: np.ndarray, data: np.ndarray, begin: int, end: int, low: int, width: int) -> tuple[int, int]:
+def align(item: np.ndarray, data: np.ndarray, begin: int, end: int, low: int, width: int, most: int) -> tuple[int, int]:
     """Fewest edits that turn the item into a stretch of the text within the band
-    of diagonals [low, low + width), and about where that begins."""
+    of diagonals [low, low + width), and about where that begins. Once all ways
+    take over ``most`` edits, it stops, as no way gets shorter."""
     far = len(item) + width
     step = np.arange(width)
     at = np.where((low + step >= begin) & (low + step <= end), 0, far)
@@ -146,6 +152,8 @@ def align(item: np.ndarray, data: np.ndarray, begin: int, end: int, low: int, wi
         moved = at + (text[row : row + width] != letter)
         moved[:-1] = np.minimum(moved[:-1], at[1:] + 1)
         at = np.minimum.accumulate(moved - step) + step
+        if row % 8 == 7 and at.min() > most:
+            break
     best = int(at.argmin())
     return int(at[best]), int(np.clip(low + best, begin, max(end - 1, begin)))
 
