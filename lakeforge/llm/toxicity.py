@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeforge.llm import text_arrays
+from lakeforge.session import cut_lineage
 
 #: The chain is fitted on at most this many labelled rows, those whose ids hash lowest.
 FIT_ROWS = 12_000
@@ -152,11 +153,11 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Chain |
     """
     known = labels.dropna(subset=["doc_id", *categories]).groupBy("doc_id").agg(*[F.max(c).alias(c) for c in categories])
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS)
-    fitting = docs.select("doc_id", "text").join(chosen, "doc_id")
+    fitting = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     total = fitting.agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
     if not total.n:
         return None
-    counts = (
+    counts = cut_lineage(
         fitting.select(F.explode(F.pandas_udf(distinct_terms, "array<long>")("text")).alias("term"), *categories)
         .groupBy("term")
         .agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories])
