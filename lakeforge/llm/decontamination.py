@@ -28,22 +28,25 @@ Q = 8
 #: Benchmark text that goes to the executors at once. A larger benchmark takes more passes over the texts.
 BLOCK_BYTES = 8 << 20
 
-NO_LETTER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+#: What each byte is compared as.
+COMPARED = bytes(32 if b < 128 and not chr(b).isalnum() else ord(chr(b).lower()) if b < 128 else b for b in range(256))
 MATCHES = "array<struct<item_id:long,start:int,edits:int>>"
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 COUNT_SLOTS = 1 << 20
+#: Alignments done together, which bounds their memory.
+ALIGNED_AT_ONCE = 512
 SLOT_BITS = np.uint64(64 - 22)
 
 
 def normalise(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The compared bytes, their offsets by text, and the place each had before."""
-    gap = NO_LETTER[data]
+    data = np.frombuffer(data.tobytes().translate(COMPARED), dtype=np.uint8)
+    gap = data == 32
     again = gap.copy()
     again[1:] &= gap[:-1]
     again[offsets[(offsets < len(data))]] = False
     places = np.flatnonzero(~again)
-    data = text_arrays.lower_ascii(np.where(gap, 32, data)[places])
-    return data, np.searchsorted(places, offsets, "left"), places
+    return data[places], np.searchsorted(places, offsets, "left"), places
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -90,7 +93,7 @@ class Index:
     def shared_grams(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in the texts of q-grams that items have, near enough to others, and which."""
         codes = grams(data)
-        places = np.flatnonzero(self.slots[(codes * SPREAD) >> SLOT_BITS])
+        places = np.flatnonzero(self.slots[((codes * SPREAD) >> SLOT_BITS).view(np.int64)])
         found = np.minimum(np.searchsorted(self.codes, codes[places]), len(self.codes) - 1)
         text = np.searchsorted(offsets, places, "right")
         real = (self.codes[found] == codes[places]) & (places + Q <= offsets[np.minimum(text, len(offsets) - 1)])
@@ -117,45 +120,68 @@ class Index:
         enough = np.bincount(slot, minlength=COUNT_SLOTS)[slot] >= self.shared[item]
         text, item, diagonal = text[enough], item[enough], diagonal[enough]
         half = self.edits[item] + 1
-        best: dict[tuple[int, int], tuple[int, int]] = {}
+        bands = []
         for shift in (0, 1):
             band = (diagonal + shift * half) // (2 * half)
             order = np.lexsort((band, item, text))
             t, i, b = text[order], item[order], band[order]
-            new = np.flatnonzero(np.concatenate([[True], (t[1:] != t[:-1]) | (i[1:] != i[:-1]) | (b[1:] != b[:-1])])) if len(t) else []
-            counts = np.diff(np.append(new, len(t)))
-            for k in np.asarray(new, dtype=np.int64)[counts >= self.shared[i[new]]] if len(t) else []:
-                own = self.items[i[k]]
-                low = int(b[k]) * 2 * (own.edits + 1) - shift * (own.edits + 1)
-                edits, start = align(own.text, data, int(offsets[t[k]]), int(offsets[t[k] + 1]), low, 2 * (own.edits + 1), own.edits)
-                if edits <= own.edits:
-                    key = (int(t[k]), int(i[k]))
-                    best[key] = min(best.get(key, (edits, start)), (edits, start))
+            new = np.flatnonzero(np.concatenate([[True], (t[1:] != t[:-1]) | (i[1:] != i[:-1]) | (b[1:] != b[:-1])])[: len(t)])
+            new = new[np.diff(np.append(new, len(t))) >= self.shared[i[new]]]
+            bands.append(np.stack([t[new], i[new], (2 * b[new] - shift) * (self.edits[i[new]] + 1)]))
+        t, i, low = np.concatenate(bands, axis=1)
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        for k in range(0, len(t), ALIGNED_AT_ONCE):
+            part = slice(k, k + ALIGNED_AT_ONCE)
+            own = [self.items[j] for j in i[part]]
+            edits, start = align(own, data, offsets[t[part]], offsets[t[part] + 1], low[part])
+            for key, found_at, most in zip(zip(t[part].tolist(), i[part].tolist(), strict=True), zip(edits.tolist(), start.tolist(), strict=True), own, strict=True):
+                if found_at[0] <= most.edits:
+                    best[key] = min(best.get(key, found_at), found_at)
         first = np.searchsorted(before, before[offsets[:-1].clip(max=len(before) - 1)])
         for (t, i), (edits, start) in sorted(best.items()):
             results[t].append((self.items[i].item_id, int(before[start] - before[first[t]]), edits))
         return results
 
 
-def align(item: np.ndarray, data: np.ndarray, begin: int, end: int, low: int, width: int, most: int) -> tuple[int, int]:
-    """Fewest edits that turn the item into a stretch of the text within the band
-    of diagonals [low, low + width), and about where that begins. Once all ways
-    take over ``most`` edits, it stops, as no way gets shorter."""
-    far = len(item) + width
-    step = np.arange(width)
-    at = np.where((low + step >= begin) & (low + step <= end), 0, far)
-    text = np.full(len(item) + width, -1, dtype=np.int64)
-    left, right = max(low, begin), min(low + len(text), end)
-    if left < right:
-        text[left - low : right - low] = data[left:right]
-    for row, letter in enumerate(item):
-        moved = at + (text[row : row + width] != letter)
-        moved[:-1] = np.minimum(moved[:-1], at[1:] + 1)
-        at = np.minimum.accumulate(moved - step) + step
-        if row % 8 == 7 and at.min() > most:
-            break
-    best = int(at.argmin())
-    return int(at[best]), int(np.clip(low + best, begin, max(end - 1, begin)))
+def align(items: list[Item], data: np.ndarray, begin: np.ndarray, end: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest edits that turn each item into a stretch of its text, data[begin:end],
+    within the band of diagonals from ``low`` on, and about where that begins.
+
+    All are aligned together, a letter of every item at a time. An item is done
+    once all its ways take more edits than it may have, as no way gets shorter.
+    """
+    length, most = np.array([len(i.text) for i in items]), np.array([i.edits for i in items])
+    width = 2 * (most + 1)
+    step, far = np.arange(width.max()), int(length.max() + width.max())
+    letters = np.full((len(items), length.max()), -2, dtype=np.int16)
+    for row, item in zip(letters, items, strict=True):
+        row[: len(item.text)] = item.text
+    places = low[:, None] + np.arange(length.max() + width.max())
+    inside = (places >= begin[:, None]) & (places < end[:, None])
+    text = np.where(inside, data[places.clip(0, len(data) - 1)], -1).astype(np.int16)
+    wall = np.where(step < width[:, None], 0, far).astype(np.int32)
+    diagonals = low[:, None] + step
+    at = np.where((diagonals >= begin[:, None]) & (diagonals <= end[:, None]), wall, far).astype(np.int32)
+    step = step.astype(np.int32)
+
+    edits, start = np.full(len(items), far), begin.copy()
+    active = np.arange(len(items))
+    for k in range(length.max()):
+        moved = at + (text[:, k : k + len(step)] != letters[:, k, None])
+        np.minimum(moved[:, :-1], at[:, 1:] + 1, out=moved[:, :-1])
+        at = np.maximum(np.minimum.accumulate(moved - step, axis=1) + step, wall)
+        ended = length[active] == k + 1
+        if ended.any():
+            best = at[ended].argmin(axis=1)
+            own = active[ended]
+            edits[own] = at[ended].min(axis=1)
+            start[own] = np.clip(low[own] + best, begin[own], np.maximum(end[own] - 1, begin[own]))
+        if ended.any() or k % 8 == 7:
+            on = ~ended & (at.min(axis=1) <= most[active])
+            active, at, text, letters, wall = active[on], at[on], text[on], letters[on], wall[on]
+            if not len(active):
+                break
+    return edits, start
 
 
 def matcher(index: Index) -> Callable[[Column], Column]:
