@@ -8,8 +8,9 @@ decoding emits the bytes that label the arcs of the ids.
 from __future__ import annotations
 
 import functools
+import hashlib
 import os
-from itertools import chain
+import re
 
 import numpy as np
 import pandas as pd
@@ -17,38 +18,46 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeforge.llm.token_automaton import WORD_PATTERN, TokenAutomaton, compiled, read_vocabulary
 
-#: Words whose ids a worker remembers before it starts anew.
-KNOWN_WORDS = 300_000
+#: Words, and pieces of text, whose ids a worker remembers; the least recently used go first.
+KNOWN = 100_000
+#: White space and what follows up to the next. Words never reach across the
+#: border of two pieces. U+001C to U+001F are white space to Python only.
+PIECE = re.compile(r"\s*[\S\x1c-\x1f]+|\s+")
 
 
-class WordIds(dict):
-    """Token ids of words, encoded when first asked for."""
+class TextEncoder:
+    """Encodes texts piece by piece; ids are kept as 32-bit numbers."""
 
     def __init__(self, automaton: TokenAutomaton):
-        super().__init__()
         self.automaton = automaton
+        self.word_ids = functools.lru_cache(KNOWN)(self._encode_word)
+        self.piece_ids = functools.lru_cache(KNOWN)(self._encode_piece)
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = ids = tuple(self.automaton.encode_word(word.encode()))
-        return ids
+    def _encode_word(self, word: str) -> bytes:
+        return np.array(self.automaton.encode_word(word.encode()), dtype=np.int32).tobytes()
+
+    def _encode_piece(self, piece: str) -> bytes:
+        return b"".join(map(self.word_ids, WORD_PATTERN.findall(piece)))
 
     def of(self, text: str) -> np.ndarray:
         """Ids of a text; the vocabulary's special strings become their own ids."""
         specials, special = self.automaton.specials, self.automaton.special_pattern
         parts = special.split(text) if special and any(s in text for s in specials) else [text]
-        found = (
-            (specials[part],) if i % 2 else chain.from_iterable(map(self.__getitem__, WORD_PATTERN.findall(part)))
+        return np.frombuffer(b"".join(
+            np.int32(specials[part]).tobytes() if i % 2 else b"".join(map(self.piece_ids, PIECE.findall(part)))
             for i, part in enumerate(parts)
-        )
-        return np.fromiter(chain.from_iterable(found), dtype=np.int32)
+        ), dtype=np.int32)
 
 
 @functools.lru_cache(maxsize=1)
-def word_ids(vocabulary: str) -> WordIds:
+def text_encoder(vocabulary: str) -> TextEncoder:
     """One for all tasks of a Python worker."""
-    return WordIds(compiled(vocabulary))
+    return TextEncoder(compiled(vocabulary))
+
+
+def text_of(ids: np.ndarray, automaton: TokenAutomaton) -> str:
+    """The bytes that label the ids' arcs, as text."""
+    return b"".join(map(automaton.token_bytes.__getitem__, ids.tolist())).decode(errors="replace")
 
 
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "token_ids") -> DataFrame:
@@ -61,8 +70,8 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "to
     content = read_vocabulary(vocabulary)
 
     def ids(texts: pd.Series) -> pd.Series:
-        words = word_ids(content)
-        return pd.Series([words.of(t or "") for t in texts], dtype=object)
+        encoder = text_encoder(content)
+        return pd.Series([encoder.of(t or "") for t in texts], dtype=object)
 
     return docs.withColumn(into, F.pandas_udf(ids, "array<int>")(F.col(text)))
 
@@ -76,27 +85,38 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "token_ids", into: str =
     content = read_vocabulary(vocabulary)
 
     def texts(arrays: pd.Series) -> pd.Series:
-        label = compiled(content).token_bytes.__getitem__
-        return pd.Series(
-            [b"".join(map(label, a.tolist())).decode(errors="replace") if a is not None else "" for a in arrays],
-            dtype=object,
-        )
+        return pd.Series([text_of(a, compiled(content)) if a is not None else "" for a in arrays], dtype=object)
 
     return docs.withColumn(into, F.pandas_udf(texts, "string")(F.col(ids)))
 
 
-def run_encoded_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
-    """Digests of every document's token ids and of the text decoded from them."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return with_digests(docs, vocabulary).drop("text", "token_ids", "decoded")
+def with_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Add ``token_ids``, ``n_tokens`` and the digests of the ids and of the text decoded from them.
 
+    Each text is encoded once, and the decoded text stays in the task. Nulls
+    count as empty; columns already named so are replaced.
+    """
+    content = read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
-def with_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Encode and decode the texts; add both results, their digests and the number of tokens."""
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    both = decode(encode(docs, vocabulary), vocabulary, into="decoded")
+    def encoded(texts: pd.Series) -> pd.DataFrame:
+        encoder, rows = text_encoder(content), []
+        for text in texts:
+            ids = encoder.of(text or "")
+            digests = (",".join(map(str, ids.tolist())), text_of(ids, encoder.automaton))
+            rows.append((ids, *(hashlib.sha256(d.encode()).hexdigest() for d in digests)))
+        return pd.DataFrame(rows, columns=["token_ids", "ids_sha256", "decoded_sha256"])
+
+    made = F.pandas_udf(encoded, "struct<token_ids:array<int>,ids_sha256:string,decoded_sha256:string>")
     return (
-        both.withColumn("n_tokens", F.size("token_ids").cast("long"))
-        .withColumn("ids_sha256", F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256))
-        .withColumn("decoded_sha256", F.sha2(F.col("decoded").cast("binary"), 256))
+        docs.drop("token_ids", "ids_sha256", "decoded_sha256")
+        .withColumn("_encoded", made("text"))
+        .select("*", "_encoded.*")
+        .drop("_encoded")
+        .withColumn("n_tokens", F.size("token_ids").cast("long"))
     )
+
+
+def run_encoded_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return with_digests(docs, vocabulary).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")

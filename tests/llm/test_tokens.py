@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from lakeforge.llm import bpe_codec, token_counts
 from lakeforge.llm.token_automaton import compiled, read_vocabulary
 
-PIECES = ["a", "aa", "the", " the", "  ", "\n", "\t", "é", "<|endoftext|>", "'s", "12", "!!", "==", "ing", "中", " ", "ß", "🙂"]
+PIECES = ["a", "aa", "the", " the", "  ", "\n", "\t", "é", "<|endoftext|>", "'s", "12", "!!", "==", "ing", "中", " ", "ß", "🙂", "\x1c", "\x85", "!\x1f"]
 # Made-up texts with the odd cases a corpus brings.
 TEXTS = [None, "", " ", "a" * 3000, "The end.<|endoftext|>'ll  \n\n x", "é" * 50 + " 中文🙂", "tab\tand\x0bmore  ", "The end."]
 
@@ -28,7 +28,7 @@ def library(path) -> Tokenizer:
 
 
 def test_words_encode_as_in_the_library(path, library):
-    words = bpe_codec.WordIds(compiled(read_vocabulary(path)))
+    words = bpe_codec.TextEncoder(compiled(read_vocabulary(path)))
     counts = token_counts.WordCounts(words.automaton)
 
     @settings(max_examples=300, deadline=None)
