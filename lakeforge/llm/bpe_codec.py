@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lakeforge.llm.token_automaton import WORD_PATTERN, TokenAutomaton, compiled, read_vocabulary
 
 #: Words, and pieces of text, whose ids a worker remembers; the least recently used go first.
-KNOWN = 100_000
+KNOWN = 50_000
 #: White space and what follows up to the next. Words never reach across the
 #: border of two pieces. U+001C to U+001F are white space to Python only.
 PIECE = re.compile(r"\s*[\S\x1c-\x1f]+|\s+")

@@ -40,7 +40,7 @@ def byte_letters() -> dict[str, int]:
 class TokenAutomaton:
     """Encodes and counts words of one vocabulary; see the module's text."""
 
-    def __init__(self, vocabulary: str, max_rows: int = 100_000, max_pairs: int = 300_000):
+    def __init__(self, vocabulary: str, max_rows: int = 30_000, max_pairs: int = 100_000):
         spec = json.loads(vocabulary)
         letters = byte_letters()
         self.specials = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
