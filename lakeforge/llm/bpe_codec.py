@@ -20,6 +20,8 @@ from lakeforge.llm.token_automaton import WORD_PATTERN, TokenAutomaton, compiled
 
 #: Words, and pieces of text, whose ids a worker remembers; the least recently used go first.
 KNOWN = 50_000
+#: A smaller table than for counting, as ids and decoded texts take memory too.
+LIMITS = {"max_rows": 30_000, "max_pairs": 100_000}
 #: White space and what follows up to the next. Words never reach across the
 #: border of two pieces. U+001C to U+001F are white space to Python only.
 PIECE = re.compile(r"\s*[\S\x1c-\x1f]+|\s+")
@@ -52,7 +54,7 @@ class TextEncoder:
 @functools.lru_cache(maxsize=1)
 def text_encoder(vocabulary: str) -> TextEncoder:
     """One for all tasks of a Python worker."""
-    return TextEncoder(compiled(vocabulary))
+    return TextEncoder(compiled(vocabulary, **LIMITS))
 
 
 def text_of(ids: np.ndarray, automaton: TokenAutomaton) -> str:
@@ -85,7 +87,7 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "token_ids", into: str =
     content = read_vocabulary(vocabulary)
 
     def texts(arrays: pd.Series) -> pd.Series:
-        return pd.Series([text_of(a, compiled(content)) if a is not None else "" for a in arrays], dtype=object)
+        return pd.Series([text_of(a, compiled(content, **LIMITS)) if a is not None else "" for a in arrays], dtype=object)
 
     return docs.withColumn(into, F.pandas_udf(texts, "string")(F.col(ids)))
 

@@ -40,7 +40,7 @@ def byte_letters() -> dict[str, int]:
 class TokenAutomaton:
     """Encodes and counts words of one vocabulary; see the module's text."""
 
-    def __init__(self, vocabulary: str, max_rows: int = 30_000, max_pairs: int = 100_000):
+    def __init__(self, vocabulary: str, max_rows: int = 150_000, max_pairs: int = 400_000):
         spec = json.loads(vocabulary)
         letters = byte_letters()
         self.specials = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
@@ -185,9 +185,9 @@ class TokenAutomaton:
 
 
 @functools.lru_cache(maxsize=2)
-def compiled(vocabulary: str) -> TokenAutomaton:
+def compiled(vocabulary: str, **limits: int) -> TokenAutomaton:
     """The automaton of a vocabulary file's content, kept by each Python worker."""
-    return TokenAutomaton(vocabulary)
+    return TokenAutomaton(vocabulary, **limits)
 
 
 def read_vocabulary(path: str) -> str:
