@@ -3,10 +3,12 @@
 Lines are parsed down a tree of fixed depth: by their number of tokens, then
 by one leading token per level. Tokens with digits count as variable fields,
 and so does all that follows the last level. Lines that end in one leaf share
-a template. A template recurs if it stands between different lines in
-several documents; a line that only recurs because its whole document was
-copied stands between the same lines each time and is kept, as telling copies
-apart from originals is not this operator's task.
+a template. A template recurs if it stands in several documents that are no
+copies of one another. Telling copies apart from originals is not this
+operator's task, so all copies of a document count as one.
+
+A document with enough text that no other has is nobody's copy. The others are
+told apart by the lines they share: copies of one document share most of them.
 """
 
 from __future__ import annotations
@@ -17,8 +19,10 @@ from lakeforge.session import cut_lineage
 
 #: Levels of leading tokens below the level of token counts.
 DEPTH = 8
-#: Documents in which a template has surroundings of its own, at least, to be dropped.
+#: Documents with a template that are no copies of one another, at least, for it to be dropped.
 MIN_DOCUMENTS = 5
+#: Share of a document's text that no other has, at least, for it to be no copy.
+OWN_SHARE = 0.2
 
 
 def template(line: Column, depth: int = DEPTH) -> Column:
@@ -28,22 +32,66 @@ def template(line: Column, depth: int = DEPTH) -> Column:
     return F.when(F.trim(line) != "", F.xxhash64(F.size(tokens), F.array_join(leading, " ")))
 
 
-def recurring_templates(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Templates of ``lines`` (document, template, before, after) that recur.
+def shared_lines(lines: DataFrame) -> DataFrame:
+    """The rows of ``lines`` (document, template) whose template is in several documents, with its number of lines ``n``."""
+    several = (
+        lines.groupBy("template")
+        .agg(F.count("*").alias("n"), F.min("document").alias("least"), F.max("document").alias("most"))
+        .where("least <> most")
+        .select("template", "n")
+    )
+    return lines.join(several, "template")
+
+
+def originals(shared: DataFrame) -> DataFrame:
+    """For each document of ``shared`` its ``original``, which is the same for copies of one document.
 
-    Of the documents where a template stands between the same two lines only
-    one counts. Most documents with the template must count, or it recurs
-    for the sake of copied documents.
+    Copies are known by one of their lines, the least by hash. Lines much
+    rarer or more common than most in the document are passed over, as they
+    come from edits or stand in unlike documents too. Some copies lack the
+    line that the others are known by; the line they have instead mostly
+    stands in copies that do have it, and so leads there.
     """
+    documents = (
+        shared.groupBy("document")
+        .agg(
+            (1 - F.sum("length") / F.first("size")).alias("own"),
+            F.sort_array(F.collect_list(F.struct("n", "template"))).alias("held"),
+        )
+        .withColumn("middle", F.get("held", F.floor(F.size("held") / 2).cast("int"))["n"])
+        .withColumn("usual", F.filter("held", lambda h: (2 * h["n"] >= F.col("middle")) & (h["n"] <= 2 * F.col("middle"))))
+        .select("document", "own", "held.template", F.array_min("usual.template").alias("known_by"))
+    )
+    documents = cut_lineage(documents)
+    copies = documents.where(F.col("own") < OWN_SHARE)
+    leads = (
+        copies.select("known_by", F.explode(F.array_distinct("template")).alias("template"))
+        .groupBy("template", "known_by")
+        .count()
+        .groupBy("template")
+        .agg(F.max_by("known_by", F.struct("count", "known_by")).alias("original"))
+        .withColumnRenamed("template", "known_by")
+    )
     return (
-        lines.groupBy("template", "before", "after")
-        .agg(F.min("document").alias("document"), F.count("*").alias("n"))
-        .groupBy("template", "document")
-        .agg(F.sum("n").alias("n"))
+        copies.join(leads, "known_by")
+        .select("document", F.col("original").cast("string").alias("original"))
+        .unionByName(documents.where(F.col("own") >= OWN_SHARE).select("document", F.col("document").alias("original")))
+    )
+
+
+def recurring_templates(shared: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """Templates of ``shared`` (document, size, template, length, n) that recur.
+
+    Most lines with the template must be in documents that count, or it
+    recurs for the sake of copied documents.
+    """
+    return (
+        shared.select("document", "template", "n")
+        .join(originals(shared), "document")
         .groupBy("template")
-        .agg(F.count("*").alias("documents"), F.sum("n").alias("n"))
+        .agg(F.count_distinct("original").alias("documents"), F.first("n").alias("n"))
         .where((F.col("documents") >= min_documents) & (2 * F.col("documents") >= F.col("n")))
-        .select("template", "documents")
+        .select("template")
     )
 
 
@@ -56,23 +104,21 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
     equal results. A column already named ``n_dropped_lines`` is replaced.
     """
     marked = docs.withColumn("_document", F.md5(F.col(text)))
-    numbered = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("place"), template(line).alias("template")))
+    numbered = F.transform(
+        F.split(text, "\n"),
+        lambda line, i: F.struct(i.alias("place"), template(line).alias("template"), F.length(line).alias("length")),
+    )
     parsed = cut_lineage(
         marked.where(F.col(text).isNotNull())
         .select(F.col("_document").alias("document"), F.filter(numbered, lambda line: line["template"].isNotNull()).alias("lines"))
         .groupBy("document")
         .agg(F.first("lines").alias("lines"))
     )
-    lines = parsed.select("document", "lines", F.posexplode("lines").alias("i", "line")).select(
-        "document",
-        "line.place",
-        "line.template",
-        F.get("lines", F.col("i") - 1)["template"].alias("before"),
-        F.get("lines", F.col("i") + 1)["template"].alias("after"),
-    )
+    size = F.aggregate("lines.length", F.lit(0), lambda total, length: total + length)
+    shared = cut_lineage(shared_lines(parsed.select("document", size.alias("size"), F.inline("lines"))))
     dropped = (
-        lines.select("document", "place", "template")
-        .join(recurring_templates(lines, min_documents), "template", "left_semi")
+        shared.select("document", "place", "template")
+        .join(recurring_templates(shared, min_documents), "template", "left_semi")
         .groupBy(F.col("document").alias("_document"))
         .agg(F.map_from_entries(F.collect_list(F.struct("place", F.lit(True)))).alias("_dropped"))
     )

@@ -38,6 +38,14 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert line_dedup.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_all_lines_of_a_shared_passage_go(spark):
+    rng = random.Random(3)
+    licence = [words(rng, 8) for _ in range(3)]
+    own = ["\n".join(words(rng, 12) for _ in range(1 + i % 4)) for i in range(200)]
+    docs = spark.createDataFrame([(i, "\n".join([text, *licence])) for i, text in enumerate(own)], SCHEMA)
+    assert {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(docs).collect()} == dict(enumerate(own))
+
+
 def plain_distance(item: bytes, text: bytes) -> int:
     """Fewest edits between the item and any stretch of the text."""
     row = [0] * (len(text) + 1)
