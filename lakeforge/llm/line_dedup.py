@@ -80,17 +80,13 @@ def originals(shared: DataFrame) -> DataFrame:
 
 
 def recurring_templates(shared: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Templates of ``shared`` (document, size, template, length, n) that recur.
-
-    Most lines with the template must be in documents that count, or it
-    recurs for the sake of copied documents.
-    """
+    """Templates of ``shared`` (document, size, template, length, n) that recur, however many copies have them too."""
     return (
-        shared.select("document", "template", "n")
+        shared.select("document", "template")
         .join(originals(shared), "document")
         .groupBy("template")
-        .agg(F.count_distinct("original").alias("documents"), F.first("n").alias("n"))
-        .where((F.col("documents") >= min_documents) & (2 * F.col("documents") >= F.col("n")))
+        .agg(F.count_distinct("original").alias("documents"))
+        .where(F.col("documents") >= min_documents)
         .select("template")
     )
 

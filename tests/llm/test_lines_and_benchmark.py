@@ -46,6 +46,20 @@ def test_all_lines_of_a_shared_passage_go(spark):
     assert {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(docs).collect()} == dict(enumerate(own))
 
 
+def test_copies_do_not_keep_a_line_that_recurs_elsewhere(spark):
+    rng = random.Random(4)
+    licence, base = words(rng, 8), [words(rng, 12) for _ in range(20)]
+    texts = ["\n".join(words(rng, 12) for _ in range(3)) for _ in range(40)]
+    # Near copies with up to three lines of their own.
+    for _ in range(400):
+        copy = list(base)
+        for _ in range(rng.randint(1, 3)):
+            copy[rng.randrange(20)] = words(rng, 12)
+        texts.append("\n".join(copy))
+    docs = spark.createDataFrame([(i, f"{text}\n{licence}") for i, text in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(docs).collect()} == dict(enumerate(texts))
+
+
 def plain_distance(item: bytes, text: bytes) -> int:
     """Fewest edits between the item and any stretch of the text."""
     row = [0] * (len(text) + 1)
