@@ -25,28 +25,34 @@ MIN_DOCUMENTS = 5
 OWN_SHARE = 0.2
 
 
+def leading(line: Column, depth: int = DEPTH) -> Column:
+    """The first tokens of a line, those with digits as variable fields."""
+    tokens = F.filter(F.split(line, r"\s+"), lambda t: t != "")
+    return F.array_join(F.transform(F.slice(tokens, 1, depth), lambda t: F.when(t.rlike("[0-9]"), "<*>").otherwise(t)), " ")
+
+
 def template(line: Column, depth: int = DEPTH) -> Column:
     """The leaf of the tree that a line ends in, as a 64-bit hash; null for a line without tokens."""
-    tokens = F.filter(F.split(line, r"\s+"), lambda t: t != "")
-    leading = F.transform(F.slice(tokens, 1, depth), lambda t: F.when(t.rlike("[0-9]"), "<*>").otherwise(t))
-    return F.when(F.trim(line) != "", F.xxhash64(F.size(tokens), F.array_join(leading, " ")))
+    size = F.size(F.filter(F.split(line, r"\s+"), lambda t: t != ""))
+    return F.when(F.trim(line) != "", F.xxhash64(size, leading(line, depth)))
 
 
 def shared_lines(lines: DataFrame) -> DataFrame:
-    """The rows of ``lines`` (document, template) whose template is in several documents, with its number of lines ``n``."""
+    """The rows of ``lines`` (document, start) whose start is in several documents, with its number of lines ``n``."""
     several = (
-        lines.groupBy("template")
+        lines.groupBy("start")
         .agg(F.count("*").alias("n"), F.min("document").alias("least"), F.max("document").alias("most"))
         .where("least <> most")
-        .select("template", "n")
+        .select("start", "n")
     )
-    return lines.join(several, "template")
+    return lines.join(several, "start")
 
 
 def originals(shared: DataFrame) -> DataFrame:
     """For each document of ``shared`` its ``original``, which is the same for copies of one document.
 
-    Copies are known by one of their lines, the least by hash. Lines much
+    Lines are compared by their first tokens only, as copies often have words
+    put in or left out. Copies are known by one line, the least by hash. Lines much
     rarer or more common than most in the document are passed over, as they
     come from edits or stand in unlike documents too. Some copies lack the
     line that the others are known by; the line they have instead mostly
@@ -56,21 +62,21 @@ def originals(shared: DataFrame) -> DataFrame:
         shared.groupBy("document")
         .agg(
             (1 - F.sum("length") / F.first("size")).alias("own"),
-            F.sort_array(F.collect_list(F.struct("n", "template"))).alias("held"),
+            F.sort_array(F.collect_list(F.struct("n", "start"))).alias("held"),
         )
         .withColumn("middle", F.get("held", F.floor(F.size("held") / 2).cast("int"))["n"])
         .withColumn("usual", F.filter("held", lambda h: (2 * h["n"] >= F.col("middle")) & (h["n"] <= 2 * F.col("middle"))))
-        .select("document", "own", "held.template", F.array_min("usual.template").alias("known_by"))
+        .select("document", "own", "held.start", F.array_min("usual.start").alias("known_by"))
     )
     documents = cut_lineage(documents)
     copies = documents.where(F.col("own") < OWN_SHARE)
     leads = (
-        copies.select("known_by", F.explode(F.array_distinct("template")).alias("template"))
-        .groupBy("template", "known_by")
+        copies.select("known_by", F.explode(F.array_distinct("start")).alias("start"))
+        .groupBy("start", "known_by")
         .count()
-        .groupBy("template")
+        .groupBy("start")
         .agg(F.max_by("known_by", F.struct("count", "known_by")).alias("original"))
-        .withColumnRenamed("template", "known_by")
+        .withColumnRenamed("start", "known_by")
     )
     return (
         copies.join(leads, "known_by")
@@ -80,7 +86,7 @@ def originals(shared: DataFrame) -> DataFrame:
 
 
 def recurring_templates(shared: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Templates of ``shared`` (document, size, template, length, n) that recur, however many copies have them too."""
+    """Templates of ``shared`` (document, size, template, start, length, n) that recur, however many copies have them too."""
     return (
         shared.select("document", "template")
         .join(originals(shared), "document")
@@ -102,7 +108,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
     marked = docs.withColumn("_document", F.md5(F.col(text)))
     numbered = F.transform(
         F.split(text, "\n"),
-        lambda line, i: F.struct(i.alias("place"), template(line).alias("template"), F.length(line).alias("length")),
+        lambda line, i: F.struct(i.alias("place"), template(line).alias("template"), F.xxhash64(leading(line)).alias("start"), F.length(line).alias("length")),
     )
     parsed = cut_lineage(
         marked.where(F.col(text).isNotNull())

@@ -60,6 +60,18 @@ def test_copies_do_not_keep_a_line_that_recurs_elsewhere(spark):
     assert {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(docs).collect()} == dict(enumerate(texts))
 
 
+def test_copies_with_added_words_stay(spark):
+    rng = random.Random(7)
+    base = [words(rng, 40).split() for _ in range(6)]
+    rows = []
+    for i in range(40):
+        copy = [list(line) for line in base]
+        for line in rng.sample(copy, 4):
+            line.insert(rng.randrange(10, 40), words(rng, 1))
+        rows.append((i, "\n".join(" ".join(line) for line in copy)))
+    assert {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()} == dict(rows)
+
+
 def plain_distance(item: bytes, text: bytes) -> int:
     """Fewest edits between the item and any stretch of the text."""
     row = [0] * (len(text) + 1)
