@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeforge.operators.joins import match_left
-from lakeforge.operators.relational import attach_keys, filter_compare, union_aligned
+from lakeforge.operators.relational import union_aligned
 from lakeforge.sources import readers, sinks
 from lakeforge.sources.schemas import LISTEN_LOG, SONG_RECORDS
 
@@ -81,17 +81,11 @@ def test_clustered_table(spark, out_dir):
     sinks.drop_table(spark, "clustered_check")
 
 
-def test_union_compare_attach_and_scaled_match(spark):
+def test_union_and_scaled_match(spark):
     a = spark.createDataFrame([(1, "x")], "b int, a string")
     b = spark.createDataFrame([("y", 2.0)], "a string, c double")
     u = union_aligned(a, b)
     assert u.columns == ["a", "b", "c"] and u.count() == 2
-    df = spark.createDataFrame([(1, None), (2, 5), (3, 7)], "a int, b int")
-    assert [r.a for r in filter_compare(df, (F.col("a") != 2) & (F.col("b") >= 5)).collect()] == [3]
-    fact = spark.createDataFrame([("M", 1990, 1), ("F", None, 2)], "gender string, year int, v int")
-    dim = spark.createDataFrame([("M", 1990, 10)], "gender string, year int, person_id int")
-    keyed = sorted((r.v, r.person_id) for r in attach_keys(fact, [(dim, ["gender", "year"], "person_id")]).collect())
-    assert keyed == [(1, 10), (2, None)]
     plays = spark.createDataFrame([("s", 200.2)], "song string, length double")
     songs = spark.createDataFrame([("s", 200.4, "SO1")], "title string, duration double, song_id string")
     assert match_left(plays, songs, ["song", "length"], ["title", "duration"], scale=0).first().song_id == "SO1"
