@@ -11,9 +11,13 @@ from __future__ import annotations
 
 import functools
 import os
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from tokenizers import Tokenizer
 
@@ -26,11 +30,13 @@ CAPACITY = 2048
 SHARD_SIZE = 1 << 16
 #: Ends every document.
 END_ID = 0
-#: Words whose ids a worker remembers before it starts anew.
-KNOWN_WORDS = 500_000
+#: Words whose ids a worker remembers before it forgets those it hasn't met since the last time.
+KNOWN_WORDS = 450_000
 #: New words that are encoded together, parted by a character that has a token of its own.
 WORDS_AT_ONCE = 100
 PART = "\x01"
+#: Characters of the texts whose words are looked up together.
+TEXTS_CHARS = 1 << 22
 
 
 class WordIds(dict):
@@ -42,6 +48,7 @@ class WordIds(dict):
 
     def __init__(self, vocabulary: str):
         super().__init__()
+        self.earlier: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -51,12 +58,16 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<i4")
 
     def learn(self, words: set[str]) -> None:
-        if len(self) + len(words) > KNOWN_WORDS:
+        if len(self) > KNOWN_WORDS:
+            self.earlier = dict(self)
             self.clear()
-        plain = [word for word in words if word not in self and PART not in word]
-        for word in words:
-            if PART in word:
-                self[word] = self.encode(word).tobytes()
+        new = words - self.keys()
+        if self.earlier:
+            self.update({word: self.earlier[word] for word in new & self.earlier.keys()})
+            new -= self.keys()
+        plain = [word for word in new if PART not in word]
+        for word in new.difference(plain):
+            self[word] = self.encode(word).tobytes()
         for i in range(0, len(plain), WORDS_AT_ONCE):
             some = plain[i : i + WORDS_AT_ONCE]
             ids = self.encode(f" {PART} ".join(some))
@@ -65,10 +76,26 @@ class WordIds(dict):
                 self[word] = held[4 * start : 4 * end]
                 start = end + 1
 
-    def of(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
+    def of(self, texts: list[str]) -> list[bytes]:
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        met = split.flatten().dictionary_encode()
+        words = met.dictionary.to_pylist()
         self.learn(set(words))
-        return b"".join(map(self.__getitem__, words))
+        ids, places = list(map(self.__getitem__, words)), met.indices.to_numpy()
+        borders = split.offsets.to_numpy() - split.offsets[0].as_py()
+        return [b"".join(map(ids.__getitem__, places[a:b].tolist())) for a, b in pairwise(borders)]
+
+
+def groups_of_texts(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """The texts in groups of about ``TEXTS_CHARS``, null ones empty."""
+    group, chars = [], 0
+    for text in texts:
+        group.append(text or "")
+        chars += len(group[-1])
+        if chars >= TEXTS_CHARS:
+            yield group
+            group, chars = [], 0
+    yield group
 
 
 @functools.lru_cache(maxsize=1)
@@ -91,7 +118,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, text: str = "text", capacity:
 
     def encoded(texts: pd.Series) -> pd.Series:
         words = word_ids(content)
-        return pd.Series([(words.of(t) if t else b"") + end for t in texts], dtype=object)
+        return pd.Series([ids + end for group in groups_of_texts(texts) for ids in words.of(group)], dtype=object)
 
     size = 4 * capacity
     whole = F.pandas_udf(encoded, "binary")(F.col(text)).alias("_ids")

@@ -28,7 +28,7 @@ def test_words_encode_as_in_the_library(path):
     @settings(max_examples=300, deadline=None)
     @given(st.lists(st.sampled_from([" ", "\n", "a", "The", "'s", "é", "e", "́", "\x01", ".", "<|endoftext|>", "İ", "12"]) | st.text(max_size=3)).map("".join))
     def check(text):
-        assert np.frombuffer(words.of(text), dtype="<i4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.of([text])[0], dtype="<i4").tolist() == library.encode(text, add_special_tokens=False).ids
 
     check()
 
