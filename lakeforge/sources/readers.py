@@ -43,6 +43,21 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
 
 
+def stream_table(
+    spark: SparkSession, folder: str, name: str, schema: T.StructType, max_files: int | None = None
+) -> DataFrame:
+    """A stored table as a stream of its files, at most ``max_files`` in a batch.
+
+    The table is a Parquet file or a folder of them.
+    """
+    path = table_path(folder, name)
+    many = is_folder(spark, path)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet" if many else f"{name}.parquet")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path if many else folder)
+
+
 def scan_tree(
     spark: SparkSession,
     root: str,

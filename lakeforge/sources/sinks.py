@@ -91,21 +91,17 @@ def write_and_reload(df: DataFrame, path: str, by: Sequence[str] = (), **options
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def write_period(df: DataFrame, path: str, period_col: str, mode: str = "replace") -> str:
-    """Add one or more periods to a table partitioned by ``period_col``.
-
-    ``replace`` overwrites only the periods present in ``df`` (dynamic
-    partition overwrite), leaving other periods untouched, so reloading a
-    period gives the same table. ``append`` adds the rows as they are. Rows
-    are rebalanced on the period, so a large period is written by several
-    tasks.
+def write_period(df: DataFrame, path: str, by: str | Sequence[str]) -> str:
+    """Write the periods in ``df`` to a table partitioned by the column or columns ``by``.
+
+    Only the periods present in ``df`` are replaced (dynamic partition
+    overwrite), so writing a period again gives the same table. Rows are
+    rebalanced on the period, so a large one is written by several tasks.
     """
-    writer = df.hint("rebalance", F.col(period_col)).write.partitionBy(period_col)
+    by = [by] if isinstance(by, str) else list(by)
     claim(df.sparkSession, path)
-    if mode == "append":
-        writer.mode("append").parquet(path)
-    else:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer = df.hint("rebalance", *map(F.col, by)).write.partitionBy(*by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     mark(df.sparkSession, path)
     return path
 
