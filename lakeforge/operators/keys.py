@@ -82,11 +82,15 @@ def without_keys_in(df: DataFrame, other: DataFrame, key: Sequence[str]) -> Data
     return df.join(renamed, same, "left_anti")
 
 
+def missing_rows(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[Term]) -> DataFrame:
+    """Rows of ``batch`` whose key ``target`` doesn't have, one per key: the first under ``order``."""
+    return without_keys_in(pick_per_key(batch, key, order).select(*target.columns), target, key)
+
+
 def insert_missing(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[Term]) -> DataFrame:
     """On conflict do nothing: keys already in ``target`` keep their row; a new
     key takes the batch row that comes first under ``order``."""
-    first = pick_per_key(batch, key, order).select(*target.columns)
-    return target.unionByName(without_keys_in(first, target, key))
+    return target.unionByName(missing_rows(target, batch, key, order))
 
 
 def upsert_columns(
@@ -95,25 +99,23 @@ def upsert_columns(
     key: Sequence[str],
     keep: Sequence[str],
     update: Sequence[str],
-    order: Sequence[Term],
+    order: Sequence[str],
 ) -> DataFrame:
-    """On conflict update only ``update``; ``keep`` columns stay from the first row.
+    """On conflict update only ``update``; ``keep`` columns stay as first stored.
 
-    Target rows come before all batch rows. ``order`` orders batch rows; the
-    first row in that order supplies ``keep`` for new keys, the last row
-    supplies ``update`` for every key it touches.
+    ``order`` names columns that both sides have, NULL first. A new key takes
+    ``keep`` from its first batch row, the smallest values if rows tie. Every
+    key takes ``update`` from its last row, the stored one included, the
+    greatest values if rows tie; so a batch that comes late doesn't undo later
+    ones. One aggregation does both.
     """
-    t = target.withColumn("_src", F.lit(0))
-    b = batch.select(*target.columns).withColumn("_src", F.lit(1))
-    both = t.unionByName(b)
-    first = pick_per_key(both, key, [("_src", "asc"), *order]).select(*key, *keep)
-    last_order = [("_src", "desc")] + [
-        (term[0], "desc" if term[1] == "asc" else "asc") if isinstance(term, tuple) else (term, "desc")
-        for term in order
-    ]
-    last = pick_per_key(both, key, last_order).select(*[F.col(k).alias(f"_l_{k}") for k in key], *update)
-    same = [F.col(k).eqNullSafe(F.col(f"_l_{k}")) for k in key]
-    return first.join(last, same).select(*target.columns)
+    both = target.withColumn("_src", F.lit(0)).unionByName(batch.select(*target.columns).withColumn("_src", F.lit(1)))
+    both = both.groupBy(*key).agg(
+        F.min(F.struct("_src", *order, *[c for c in keep if c not in order])).alias("_first"),
+        F.max(F.struct(*order, *[c for c in update if c not in order])).alias("_last"),
+    )
+    taken = {c: F.col(c) for c in key} | {c: F.col(f"_first.{c}") for c in keep} | {c: F.col(f"_last.{c}") for c in update}
+    return both.select(*[taken[c].alias(c) for c in target.columns])
 
 
 def upsert_rows(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[Term]) -> DataFrame:
@@ -125,10 +127,3 @@ def upsert_rows(target: DataFrame, batch: DataFrame, key: Sequence[str], order:
     ]
     newest = pick_per_key(batch, key, last_order).select(*target.columns)
     return without_keys_in(target, newest, key).unionByName(newest)
-
-
-def load_table(df: DataFrame, table: str, truncate: bool = False) -> None:
-    """Insert-select into an existing table: positional, so columns follow the table."""
-    spark = df.sparkSession
-    cols = spark.table(table).columns
-    df.select(*cols).write.insertInto(table, overwrite=truncate)

@@ -1,25 +1,21 @@
 """Whole music jobs: read the raw sources, build the star, write, check.
 
-Four loads are offered. ``default`` is the sound build (one matched song per
+Three whole loads are offered. ``default`` is the sound build (one matched song per
 play, repeatable ids). ``lake`` writes a partitioned Parquet lake with a
 fanning left join. ``warehouse`` stages typed tables first and joins events
-to songs on title and artist only. ``relational`` loads file by file with
-conflict rules, so a reload leaves every table unchanged.
+to songs on title and artist only. Loads that merge into standing tables are
+in ``standing_star``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from lakeforge.functions.columns import from_epoch_ms
-from lakeforge.operators.keys import consecutive_ids, sequence_ids
-from lakeforge.operators.ordering import pick_per_key
+from lakeforge.operators.keys import consecutive_ids
 from lakeforge.operators.quality import check_not_empty
 from lakeforge.plans.music.star import (
     ARTISTS_DIMENSION_SQL,
-    PLAY_ORDER,
     SONGPLAY_COLUMNS,
     SONGPLAYS_FACT_SQL,
     SONGS_DIMENSION_SQL,
@@ -37,7 +33,7 @@ from lakeforge.plans.music.star import (
     users_dimension,
 )
 from lakeforge.session import prepare, run_together, scratch_path
-from lakeforge.sources.readers import scan_tree, table_exists, table_path
+from lakeforge.sources.readers import scan_tree, table_path
 from lakeforge.sources.schemas import LISTEN_LOG, SONG_RECORDS
 from lakeforge.sources.sinks import write_partitioned, write_table
 
@@ -198,159 +194,6 @@ def music_star_warehouse_job(
     return spark.read.parquet(written["songplays"])
 
 
-# --------------------------------------------------------------- relational
-
-USER_STATE = (
-    "user_id INT, first_key STRUCT<ts: BIGINT, session: BIGINT, item: INT, first_name: STRING, "
-    "last_name: STRING, gender: STRING>, last_key STRUCT<ts: BIGINT, session: BIGINT, item: INT, "
-    "level: STRING>"
-)
-
-
-def relational_users(state: DataFrame, batch_log: DataFrame) -> DataFrame:
-    """Merge one batch of plays into the user state.
-
-    The state keeps, per user, the sort key of the first and of the last play
-    seen with the values they carry; merging takes the smaller first key and
-    the larger last key, so batches may arrive in any order or twice.
-    """
-    p = plays(batch_log).where(F.col("userId") != "")
-    rows = p.select(
-        user_id_int().alias("user_id"),
-        F.struct(
-            F.col("ts").alias("ts"), F.col("sessionId").alias("session"), F.col("itemInSession").alias("item"),
-            F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"), F.col("gender").alias("gender"),
-        ).alias("first_key"),
-        F.struct(
-            F.col("ts").alias("ts"), F.col("sessionId").alias("session"), F.col("itemInSession").alias("item"),
-            F.col("level").alias("level"),
-        ).alias("last_key"),
-    )
-    both = state.unionByName(rows)
-    return both.groupBy("user_id").agg(F.min("first_key").alias("first_key"), F.max("last_key").alias("last_key"))
-
-
-def users_from_state(state: DataFrame) -> DataFrame:
-    return state.select(
-        "user_id",
-        F.col("first_key.first_name").alias("first_name"),
-        F.col("first_key.last_name").alias("last_name"),
-        F.col("first_key.gender").alias("gender"),
-        F.col("last_key.level").alias("level"),
-    )
-
-
-def _commit(spark: SparkSession, df: DataFrame, root: str, table: str, version: int) -> DataFrame:
-    """Write a table's next version beside the current one and read it back.
-
-    A version is never overwritten while it is read; readers switch to the
-    new version only after it is fully written.
-    """
-    path = write_table(df, f"{root}/{table}/v{version:06d}")
-    return spark.read.parquet(path)
-
-
-def music_star_relational_job(
-    spark: SparkSession,
-    song_files: Sequence[str],
-    log_files: Sequence[str],
-    out: str,
-    fmt: str = "json",
-) -> DataFrame:
-    """Load song files, then log files, one file at a time, committing each.
-
-    Songs and artists insert only ids not yet present (the first record of a
-    new id wins); users keep their first play's name and gender and their
-    last play's level; time rows are distinct play times (Monday=0); plays
-    are numbered from 1 in play order within each file, after the ids
-    already loaded, each matched to at most one song. A ledger of loaded
-    files makes a reload of the same files change nothing. Returns users.
-    """
-    prepare(spark)
-    ledger_path = f"{out}/_loaded_files"
-    loaded = (
-        {r[0] for r in spark.read.parquet(ledger_path).collect()} if table_exists(spark, ledger_path) else set()
-    )
-    version = len(loaded)
-
-    def current(table: str, schema: str) -> DataFrame:
-        root = f"{out}/{table}"
-        if table_exists(spark, root):
-            latest = max(p for p in _versions(spark, root))
-            return spark.read.parquet(f"{root}/{latest}")
-        return spark.createDataFrame([], schema)
-
-    songs = current("songs", "song_id STRING, title STRING, artist_id STRING, year INT, duration DOUBLE")
-    artists = current("artists", "artist_id STRING, name STRING, location STRING, latitude DOUBLE, longitude DOUBLE")
-    users_state = current("users_state", USER_STATE)
-    times = current("time", "start_time TIMESTAMP, hour INT, day INT, week INT, month INT, year INT, weekday INT")
-    songplays = current(
-        "songplays",
-        "songplay_id BIGINT, start_time TIMESTAMP, user_id INT, level STRING, song_id STRING, "
-        "artist_id STRING, session_id BIGINT, location STRING, user_agent STRING",
-    )
-
-    for path in song_files:
-        if path in loaded:
-            continue
-        version += 1
-        batch = spark.read.schema(SONG_RECORDS).format(fmt).load(path).withColumn("_pos", F.monotonically_increasing_id())
-        new_songs = pick_per_key(batch.where(F.col("song_id").isNotNull()), ["song_id"], ["_pos"]).select(*songs.columns)
-        songs = _commit(spark, songs.unionByName(new_songs.join(songs.select("song_id"), "song_id", "left_anti")), out, "songs", version)
-        new_artists = pick_per_key(batch.where(F.col("artist_id").isNotNull()), ["artist_id"], ["_pos"]).select(
-            "artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
-            F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude"),
-        )
-        artists = _commit(spark, artists.unionByName(new_artists.join(artists.select("artist_id"), "artist_id", "left_anti")), out, "artists", version)
-        _mark_loaded(spark, ledger_path, path)
-
-    for path in log_files:
-        if path in loaded:
-            continue
-        version += 1
-        batch = spark.read.schema(LISTEN_LOG).format(fmt).load(path)
-        users_state = _commit(spark, relational_users(users_state, batch), out, "users_state", version)
-        new_times = time_rows(plays(batch).select(from_epoch_ms("ts").alias("start_time")).distinct(), "monday0")
-        times = _commit(spark, times.unionByName(new_times.join(times.select("start_time"), "start_time", "left_anti")), out, "time", version)
-        catalog = songs.join(artists.select("artist_id", F.col("name").alias("artist_name")), "artist_id")
-        matched = (
-            plays(batch)
-            .join(
-                catalog.groupBy("title", "artist_name", "duration").agg(F.min(F.struct("song_id", "artist_id")).alias("_m")),
-                (F.col("song") == F.col("title")) & (F.col("artist") == F.col("artist_name")) & (F.col("length") == F.col("duration")),
-                "left",
-            )
-            .select(
-                from_epoch_ms("ts").alias("start_time"),
-                user_id_int().alias("user_id"),
-                "level",
-                F.col("_m.song_id").alias("song_id"),
-                F.col("_m.artist_id").alias("artist_id"),
-                F.col("sessionId").alias("session_id"),
-                "location",
-                F.col("userAgent").alias("user_agent"),
-                "ts", "sessionId", "itemInSession",
-            )
-        )
-        base = songplays.agg(F.coalesce(F.max("songplay_id"), F.lit(0))).first()[0]
-        numbered = sequence_ids(matched, PLAY_ORDER[:4], "songplay_id", start=base + 1)
-        songplays = _commit(spark, songplays.unionByName(numbered.select(*songplays.columns)), out, "songplays", version)
-        _mark_loaded(spark, ledger_path, path)
-
-    return users_from_state(users_state)
-
-
-def _versions(spark: SparkSession, root: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("v")]
-
-
-def _mark_loaded(spark: SparkSession, ledger: str, path: str) -> None:
-    spark.createDataFrame([(path,)], "file string").write.mode("append").parquet(ledger)
-
-
 # ------------------------------------------------------- runs over a folder
 
 def run_music_star_default_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -374,13 +217,6 @@ def run_music_star_warehouse_job(spark: SparkSession, folder: str, out: str | No
     )
 
 
-def run_music_star_relational_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    out = out or scratch_path(spark, "music_star_relational")
-    return music_star_relational_job(
-        spark, [table_path(folder, "song_records")], [table_path(folder, "listen_log")], out, fmt="parquet"
-    )
-
-
 def run_song_staging(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Compact the song records into one typed Parquet table and return it."""
     prepare(spark)
@@ -404,21 +240,3 @@ UNION ALL SELECT 'users', count(*) FROM ({USERS_DIMENSION_SQL})
 UNION ALL SELECT 'time', count(*) FROM ({TIME_DIMENSION_SQL})
 UNION ALL SELECT 'songplays', count(*) FROM ({SONGPLAYS_FACT_SQL})
 """
-
-MUSIC_STAR_RELATIONAL_JOB_SQL = """
-WITH p AS (SELECT * FROM listen_log WHERE page = 'NextSong' AND userId <> ''),
-firsts AS (
-  SELECT userId, firstName, lastName, gender,
-         row_number() OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession,
-                            firstName ASC NULLS FIRST, lastName ASC NULLS FIRST, gender ASC NULLS FIRST) AS rn
-  FROM p),
-lasts AS (
-  SELECT userId, level,
-         row_number() OVER (PARTITION BY userId ORDER BY ts DESC, sessionId DESC, itemInSession DESC,
-                            level DESC NULLS LAST) AS rn
-  FROM p)
-SELECT TRY_CAST(f.userId AS INTEGER) AS user_id, f.firstName AS first_name, f.lastName AS last_name,
-       f.gender, l.level
-FROM firsts f JOIN lasts l ON l.userId = f.userId
-WHERE f.rn = 1 AND l.rn = 1
-"""

@@ -46,9 +46,6 @@ def test_user_rules(spark):
     assert [(r.first_name, r.level) for r in latest] == [("Anna", "paid")]
     distinct = star.users_distinct_rows(log).collect()
     assert sorted((r.first_name, r.level) for r in distinct) == [("Ann", "free"), ("Anna", "paid")]
-    empty = spark.createDataFrame([], jobs.USER_STATE)
-    relational = jobs.users_from_state(jobs.relational_users(empty, log)).collect()
-    assert [(r.first_name, r.level) for r in relational] == [("Ann", "paid")]
 
 
 def test_lake_users_take_each_users_latest_time(spark):
@@ -76,13 +73,6 @@ def test_default_job_reruns_to_same_tables(spark, sf001, out_dir):
     assert dict(first)["songplays"] == log.where("page = 'NextSong'").count()
 
 
-def test_relational_reload_changes_nothing(spark, sf001, out_dir):
-    songs, log = [f"{sf001}/song_records.parquet"], [f"{sf001}/listen_log.parquet"]
-    once = sorted(tuple(r) for r in jobs.music_star_relational_job(spark, songs, log, out_dir, "parquet").collect())
-    again = sorted(tuple(r) for r in jobs.music_star_relational_job(spark, songs, log, out_dir, "parquet").collect())
-    assert once == again
-
-
 def test_lookup_table_reload_changes_nothing(spark, sf001, out_dir):
     events = read_table(spark, sf001, "event_csv_rows")
     report = lookup_job.event_lookup_job(spark, events, out_dir, namespace="reload_check")

@@ -66,7 +66,7 @@ def test_keyed_loads_same_in_one_batch_or_two(spark):
     once = keys.insert_missing(target, batch, ["k"], [("t", "asc")])
     twice = keys.insert_missing(keys.insert_missing(target, b1, ["k"], [("t", "asc")]), b2, ["k"], [("t", "asc")])
     assert rows_of(once) == rows_of(twice) == [(1, "Ann", "free", 1), (2, "Bo", "free", 3)]
-    up = keys.upsert_columns(target, batch, ["k"], ["name"], ["level", "t"], [("t", "asc")])
+    up = keys.upsert_columns(target, batch, ["k"], ["name"], ["level", "t"], ["t"])
     assert rows_of(up) == [(1, "Ann", "paid", 2), (2, "Bo", "free", 3)]
     last = keys.upsert_rows(target, batch, ["k"], [("t", "asc")])
     assert rows_of(last) == [(1, "Anna", "paid", 2), (2, "Bo", "free", 3)]
