@@ -7,8 +7,9 @@ group, column or code, never the records themselves.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from lakeforge.functions.columns import CAPITALS_AND_DIGITS, keep_chars, text_of_number
 from lakeforge.operators.quality import duplicate_keys
@@ -107,43 +108,47 @@ def arrival_duplicate_keys(arrivals: DataFrame) -> DataFrame:
     return duplicate_keys(arrivals, key, [f.name for f in I94_ARRIVALS.fields])
 
 
+def arrival_codes() -> dict[str, Column]:
+    """The codes of an arrival record that have a dictionary, as text."""
+    return {
+        "birth_country": text_of_number("i94cit"),
+        "residence_country": text_of_number("i94res"),
+        "address_state": F.col("i94addr"),
+        "port": F.col("i94port"),
+        "mode": text_of_number("i94mode"),
+        "visa": text_of_number("i94visa"),
+    }
+
+
+def known_codes(lines: DataFrame) -> DataFrame:
+    """Every code of the dictionaries under the names of ``arrival_codes``, once."""
+    countries = country_codes(lines).select(F.col("country_code").cast("string"))
+    ports = code_pairs(lines, PORTS).select(keep_chars("code_text", CAPITALS_AND_DIGITS))
+    entries = {
+        "birth_country": countries,
+        "residence_country": countries,
+        "address_state": state_codes(lines).select("state_code"),
+        "port": ports,
+        "mode": mode_codes(lines).select(F.col("mode_code").cast("string")),
+        "visa": visa_codes(lines).select(F.col("visa_code").cast("string")),
+    }
+    known = [codes.toDF("code").select(F.lit(name).alias("code_type"), "code") for name, codes in entries.items()]
+    return reduce(DataFrame.unionByName, known).where(F.col("code").isNotNull()).distinct()
+
+
 def unknown_codes(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
     """Arrival codes with no dictionary entry, per code type, with row counts.
 
     Codes are counted per (type, code) first; only the distinct codes meet
     the dictionaries in the anti join. NULL codes pass.
     """
-    checks = [
-        ("birth_country", text_of_number("i94cit")),
-        ("residence_country", text_of_number("i94res")),
-        ("address_state", F.col("i94addr")),
-        ("port", F.col("i94port")),
-        ("mode", text_of_number("i94mode")),
-        ("visa", text_of_number("i94visa")),
-    ]
-    stack = F.stack(F.lit(len(checks)), *[x for name, c in checks for x in (F.lit(name), c)]).alias(
-        "code_type", "code"
-    )
+    codes = arrival_codes()
+    stack = F.stack(F.lit(len(codes)), *[x for name, c in codes.items() for x in (F.lit(name), c)]).alias("code_type", "code")
     counted = (
         arrivals.select(stack).where(F.col("code").isNotNull())
         .groupBy("code_type", "code").agg(F.count(F.lit(1)).alias("rows"))
     )
-    countries = country_codes(lines).select(F.col("country_code").cast("string").alias("code"))
-    known = (
-        countries.select(F.lit("birth_country").alias("code_type"), "code")
-        .unionByName(countries.select(F.lit("residence_country").alias("code_type"), "code"))
-        .unionByName(state_codes(lines).select(F.lit("address_state").alias("code_type"), F.col("state_code").alias("code")))
-        .unionByName(
-            code_pairs(lines, PORTS).select(
-                F.lit("port").alias("code_type"), keep_chars("code_text", CAPITALS_AND_DIGITS).alias("code")
-            )
-        )
-        .unionByName(mode_codes(lines).select(F.lit("mode").alias("code_type"), F.col("mode_code").cast("string").alias("code")))
-        .unionByName(visa_codes(lines).select(F.lit("visa").alias("code_type"), F.col("visa_code").cast("string").alias("code")))
-        .where(F.col("code").isNotNull())
-        .distinct()
-    )
-    return counted.join(known, ["code_type", "code"], "left_anti")
+    return counted.join(known_codes(lines), ["code_type", "code"], "left_anti")
 
 
 def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,15 +222,17 @@ def _code_text_sql(c: str) -> str:
     return f"CASE WHEN {c} = floor({c}) THEN CAST(CAST(floor({c}) AS BIGINT) AS VARCHAR) ELSE CAST({c} AS VARCHAR) END"
 
 
+ARRIVAL_CODES_SQL = {
+    "birth_country": _code_text_sql("i94cit"),
+    "residence_country": _code_text_sql("i94res"),
+    "address_state": "i94addr",
+    "port": "i94port",
+    "mode": _code_text_sql("i94mode"),
+    "visa": _code_text_sql("i94visa"),
+}
+_EACH_CODE = " UNION ALL ".join(f"SELECT '{name}' AS code_type, {code} AS code FROM i94_arrivals" for name, code in ARRIVAL_CODES_SQL.items())
 UNKNOWN_ARRIVAL_CODES_SQL = f"""
-WITH codes AS (
-  SELECT 'birth_country' AS code_type, {_code_text_sql('i94cit')} AS code FROM i94_arrivals
-  UNION ALL SELECT 'residence_country', {_code_text_sql('i94res')} FROM i94_arrivals
-  UNION ALL SELECT 'address_state', i94addr FROM i94_arrivals
-  UNION ALL SELECT 'port', i94port FROM i94_arrivals
-  UNION ALL SELECT 'mode', {_code_text_sql('i94mode')} FROM i94_arrivals
-  UNION ALL SELECT 'visa', {_code_text_sql('i94visa')} FROM i94_arrivals
-),
+WITH codes AS ({_EACH_CODE}),
 known AS (
   SELECT 'birth_country' AS code_type, CAST(country_code AS VARCHAR) AS code FROM ({COUNTRY_CODES_SQL})
   UNION ALL SELECT 'residence_country', CAST(country_code AS VARCHAR) FROM ({COUNTRY_CODES_SQL})
