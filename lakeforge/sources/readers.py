@@ -91,8 +91,24 @@ def read_json(spark: SparkSession, path: str | Sequence[str], schema: T.StructTy
 
 
 def read_json_inferred(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """JSON lines with inferred types (an extra pass over the input)."""
-    return spark.read.json(path)
+    """JSON lines in the types of their values (an extra pass over the input).
+
+    Whole numbers give bigint, other numbers double. Fields with values of
+    several kinds, or nested ones, give text. Unlike in Spark's own inference
+    empty text is text, so it doesn't turn into NULL beside numbers.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.try_parse_json("value").alias("v"))
+    found = lines.select(F.schema_of_variant_agg("v")).first()[0]
+    fields = T.DataType.fromDDL(found.replace("OBJECT<", "STRUCT<"))
+    if not isinstance(fields, T.StructType):
+        raise ValueError(f"{path} holds no JSON objects")
+
+    def kind(t: T.DataType) -> str:
+        if isinstance(t, (T.DecimalType, T.DoubleType)):
+            return "double"
+        return t.simpleString() if isinstance(t, (T.LongType, T.BooleanType)) else "string"
+
+    return lines.select(*[F.try_variant_get("v", f"$['{f.name}']", kind(f.dataType)).alias(f.name) for f in fields])
 
 
 def stage_json_paths(
@@ -108,7 +124,7 @@ def stage_json_paths(
     """
     if len(paths) != len(schema.fields):
         raise ValueError("one JSON path is needed per schema column")
-    lines = spark.read.text(path)
+    lines = spark.read.option("lineSep", "\n").text(path)
     parsed = lines.select(F.try_parse_json("value").alias("v"))
     cols = [
         F.try_variant_get("v", json_path, field.dataType.simpleString()).alias(field.name)
@@ -126,7 +142,7 @@ def stage_json_auto(
     field name, so ``userId`` fills ``userid``; the text ``"8"`` becomes the
     integer 8 and unconvertible text becomes NULL.
     """
-    lines = spark.read.text(path)
+    lines = spark.read.option("lineSep", "\n").text(path)
     fields = F.transform_keys(
         F.from_json("value", "map<string,string>"), lambda k, _: F.lower(k)
     ).alias("fields")
@@ -177,24 +193,21 @@ def read_csv(
     return reader.csv(path)
 
 
-def read_code_lines(spark: SparkSession, path: str | Sequence[str], dictionary: str) -> DataFrame:
+def read_code_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Headerless ``code = label`` text files as (dictionary, line_no, line) rows.
 
-    ``line_no`` is the 1-based line position within its file, taken from the
-    file's row index, so it needs no global ordering.
+    The dictionary is the file's name without its ending, ``line_no`` the
+    line's place in the file, from 1.
     """
-    lines = spark.read.text(path).select(
-        F.lit(dictionary).alias("dictionary"),
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.regexp_replace("_metadata.file_name", r"\.[^.]*$", "").alias("dictionary"),
         F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"),
         F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    order = Window.partitionBy("_file").orderBy("_pos")
-    return lines.select(
-        "dictionary",
-        F.row_number().over(order).cast("int").alias("line_no"),
-        "line",
     )
+    in_file = Window.partitionBy("_file").orderBy("_block", "_at")
+    return lines.select("dictionary", F.row_number().over(in_file).cast("int").alias("line_no"), "line")
 
 
 def read_parquet(

@@ -52,9 +52,10 @@ def test_json_staging_by_path_and_by_name(spark, out_dir):
 
 
 def test_code_lines_reader(spark, out_dir):
-    path = write_lines(out_dir, "i94model.txt", ["\t1 = 'Air'", "\t2 = 'Sea'", "\t9 = 'Not reported'"])
-    rows = readers.read_code_lines(spark, path, "i94model").orderBy("line_no").collect()
-    assert [(r.line_no, r.line) for r in rows] == [(1, "\t1 = 'Air'"), (2, "\t2 = 'Sea'"), (3, "\t9 = 'Not reported'")]
+    lines = ["\t1 = 'Air'", "\t2 = 'Sea'", "\t9 = 'Not reported'"]
+    path = write_lines(out_dir, "i94model.txt", lines)
+    rows = readers.read_code_lines(spark, path).orderBy("line_no").collect()
+    assert [tuple(r) for r in rows] == [("i94model", i + 1, line) for i, line in enumerate(lines)]
 
 
 def test_semicolon_csv(spark, out_dir):
@@ -108,3 +109,13 @@ def test_replacing_writes_spare_foreign_folders(spark, out_dir):
     ours = sinks.write_table(df, f"{out_dir}/ours")
     sinks.write_table(spark.range(5), ours)
     assert spark.read.parquet(ours).count() == 5
+
+
+def test_json_types_follow_the_values(spark, out_dir):
+    # Made-up events whose fields are of one kind, of several, nested, or missing.
+    lines = ['{"a": 1, "b": 1, "c": 8, "d": [1], "f": null}', '{"a": 2, "b": 2.5, "c": "", "d": "x\\ny", "e e": true}', "{}"]
+    df = readers.read_json_inferred(spark, write_lines(out_dir, "log.json", lines))
+    assert dict(df.dtypes) == {"a": "bigint", "b": "double", "c": "string", "d": "string", "e e": "boolean", "f": "string"}
+    assert [tuple(r) for r in df.select("a", "b", "c", "d", "e e", "f").collect()] == [
+        (1, 1.0, "8", "[1]", None, None), (2, 2.5, "", "x\ny", True, None), (None,) * 6
+    ]
