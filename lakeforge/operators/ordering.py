@@ -47,14 +47,3 @@ def pick_per_key(
     ranked = df.withColumn(name, F.row_number().over(w)).where(F.col(name) == 1)
     return ranked if rank_col else ranked.drop(name)
 
-
-def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Term]) -> DataFrame:
-    """Each key's first row under ``order`` (e.g. an artist's lowest year)."""
-    return pick_per_key(df, key, order)
-
-
-def latest_per_key(
-    df: DataFrame, key: Sequence[str], ts: str, tiebreak: Sequence[Term] = ()
-) -> DataFrame:
-    """Each key's latest row by ``ts``; ``tiebreak`` decides equal times."""
-    return pick_per_key(df, key, [(ts, "desc"), *tiebreak])

@@ -102,18 +102,6 @@ def duplicate_keys(df: DataFrame, key: Mapping[str, Column], compare: Sequence[s
     )
 
 
-def orphan_keys(fact: DataFrame, code: Column, dimension: DataFrame, dim_code: Column) -> DataFrame:
-    """Values of ``code`` with no parent in ``dimension``; NULL codes pass.
-
-    Codes are counted first, so the anti join sees one row per distinct code.
-    """
-    counted = fact.select(code.alias("code")).where(F.col("code").isNotNull()).groupBy("code").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    parents = dimension.select(dim_code.alias("code")).where(F.col("code").isNotNull()).distinct()
-    return counted.join(parents, "code", "left_anti")
-
-
 def _missing(c: str, data_type: T.DataType) -> Column:
     col = F.col(f"`{c}`")
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
@@ -214,11 +202,12 @@ def profile_columns(df: DataFrame, samples: int = 10) -> DataFrame:
         F.sum("missing").cast("bigint").alias("missing"),
         F.coalesce(F.max("odd"), F.lit(False)).alias("non_numeric"),
     )
-    out = out.join(picked, "c", "left").select(
+    # Columns of an empty table have no pairs, but a row all the same.
+    columns = df.sparkSession.createDataFrame([(f.name,) for f in fields], "c string")
+    out = columns.join(out, "c", "left").join(picked, "c", "left").select(
         F.col("c").alias("column_name"),
-        "distinct_values",
-        "missing",
-        "non_numeric",
+        *[F.coalesce(n, F.lit(0)).alias(n) for n in ("distinct_values", "missing")],
+        F.coalesce("non_numeric", F.lit(False)).alias("non_numeric"),
         F.coalesce("samples", F.array().cast("array<string>")).alias("samples"),
     )
     return out

@@ -119,12 +119,11 @@ class DecodeTables:
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "DecodeTables":
-        # Cached so that months sharing the tables parse the lines only once.
-        countries = country_codes(lines).cache()
+        countries = country_codes(lines)
         return cls(
-            air_modes=mode_codes(lines).where(F.col("mode") == AIR_MODE).select("mode_code").cache(),
-            visas=visa_codes(lines).cache(),
-            states=state_codes(lines).cache(),
+            air_modes=mode_codes(lines).where(F.col("mode") == AIR_MODE).select("mode_code"),
+            visas=visa_codes(lines),
+            states=state_codes(lines),
             residence=countries.select(F.col("country_code").alias("_res"), F.col("country_name").alias("residence_country")),
             birth=countries.select(F.col("country_code").alias("_cit"), F.col("country_name").alias("birth_country")),
         )

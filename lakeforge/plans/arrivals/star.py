@@ -27,6 +27,7 @@ from lakeforge.plans.arrivals.codes import STATES, code_pairs
 from lakeforge.plans.arrivals.demographics import state_demographics
 from lakeforge.session import cut_lineage, prepare, scratch_path
 from lakeforge.sources.readers import read_table
+from lakeforge.sources.schemas import I94_ARRIVALS
 from lakeforge.sources.sinks import write_and_reload
 
 AIRPORT_TYPES = ("large_airport", "medium_airport", "small_airport")
@@ -38,12 +39,17 @@ FACT_REQUIRED = [
 STATUS_FLAGS = ["arrival_flag", "departure_flag", "update_flag", "match_flag"]
 
 
+# Columns that decide between records which agree in all else that matters.
+REMAINING = [f.name for f in I94_ARRIVALS.fields if f.name not in ("cicid", "i94yr", "i94mon", "depdate", "admnum", "i94port")]
+
+
 def clean_arrivals(arrivals: DataFrame) -> DataFrame:
     """Typed, renamed arrivals of all modes, one row per (cicid, year, month).
 
     Rows need an id and an age of at least 0. Among rows sharing a key, the
     kept one has the latest departure (NULL lowest), then the smallest
-    admission number, then the smallest port.
+    admission number, then the smallest port, then the greatest values in
+    the remaining columns.
     """
     rows = arrivals.where(F.col("cicid").isNotNull() & (F.col("i94bir") >= 0))
     rows = rows.withColumn("_year", F.col("i94yr").try_cast("int")).withColumn(
@@ -52,7 +58,7 @@ def clean_arrivals(arrivals: DataFrame) -> DataFrame:
     kept = pick_per_key(
         rows,
         ["_cicid", "_year", "_month"],
-        [("depdate", "desc", "nulls_last"), ("admnum", "asc"), ("i94port", "asc")],
+        [("depdate", "desc"), "admnum", "i94port", *[(c, "desc") for c in REMAINING]],
     )
     def as_int(c: str):
         return F.col(c).try_cast("int")
@@ -275,11 +281,12 @@ def run_category_assignment(
 
 # ------------------------------------------------ plain-SQL statements (DuckDB)
 
-CLEAN_ARRIVALS_SQL = """
+CLEAN_ARRIVALS_SQL = f"""
 WITH ranked AS (
   SELECT *, row_number() OVER (
            PARTITION BY CAST(trunc(cicid) AS INTEGER), CAST(trunc(i94yr) AS INTEGER), CAST(trunc(i94mon) AS INTEGER)
-           ORDER BY depdate DESC NULLS LAST, admnum ASC NULLS FIRST, i94port ASC NULLS FIRST) AS rn
+           ORDER BY depdate DESC NULLS LAST, admnum ASC NULLS FIRST, i94port ASC NULLS FIRST,
+                    {', '.join(f'"{c}" DESC NULLS LAST' for c in REMAINING)}) AS rn
   FROM i94_arrivals WHERE cicid IS NOT NULL AND i94bir >= 0
 )
 SELECT CAST(trunc(cicid) AS INTEGER) AS cicid, CAST(trunc(i94yr) AS INTEGER) AS year,

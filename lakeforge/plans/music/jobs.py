@@ -82,17 +82,16 @@ def music_star_default_job(
 # --------------------------------------------------------------------- lake
 
 def lake_users(log: DataFrame) -> DataFrame:
-    """Rows of each user at the user's latest play time (several on a tie)."""
+    """Users of all plays at a time that is some user's latest, repeats included."""
     user_plays = plays(log).where(F.col("userId") != "")
     latest = user_plays.groupBy("userId").agg(F.max("ts").alias("ts"))
-    at_latest = user_plays.join(latest, ["userId", "ts"], "left_semi")
-    return at_latest.select(
+    return user_plays.join(latest.select("ts"), "ts", "left_semi").select(
         user_id_int().alias("user_id"),
         F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"),
         "gender",
         "level",
-    ).distinct()
+    )
 
 
 def lake_songplays(log: DataFrame, records: DataFrame) -> DataFrame:
@@ -134,7 +133,7 @@ def music_star_lake_job(
         "songs": write_partitioned(songs_dimension(records), f"{out}/songs", ["year", "artist_id"], tasks=tasks),
         "artists": write_table(artists_dimension(records), f"{out}/artists"),
         "users": write_table(lake_users(log), f"{out}/users"),
-        "time": write_partitioned(time_dimension(log), f"{out}/time", ["year", "month"]),
+        "time": write_partitioned(time_rows(plays(log).select(from_epoch_ms("ts").alias("start_time"))), f"{out}/time", ["year", "month"]),
         "songplays": write_partitioned(lake_songplays(log, records), f"{out}/songplays", ["year", "month"]),
     }
     _report(spark, written)
@@ -210,6 +209,13 @@ def run_music_star_lake_job(spark: SparkSession, folder: str, out: str | None =
     )
 
 
+def run_music_star_lake_job_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Row counts of the five tables that the lake job has written."""
+    out = out or scratch_path(spark, "music_star_lake")
+    run_music_star_lake_job(spark, folder, out)
+    return _report(spark, {name: f"{out}/{name}" for name in ("songs", "artists", "users", "time", "songplays")})
+
+
 def run_music_star_warehouse_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or scratch_path(spark, "music_star_warehouse")
     return music_star_warehouse_job(
@@ -233,6 +239,18 @@ def run_song_staging(spark: SparkSession, folder: str, out: str | None = None) -
 
 SONG_STAGING_SQL = f"SELECT {', '.join(f.name for f in SONG_RECORDS.fields)} FROM song_records"
 
+MUSIC_STAR_LAKE_JOB_TABLES_SQL = """
+WITH p AS (SELECT * FROM listen_log WHERE page = 'NextSong'),
+latest AS (SELECT max(ts) AS ts FROM p WHERE userId <> '' GROUP BY userId),
+catalog AS (SELECT DISTINCT song_id, artist_id, title, artist_name, duration FROM song_records)
+SELECT 'songs' AS table_name, count(DISTINCT song_id) AS rows FROM song_records
+UNION ALL SELECT 'artists', count(DISTINCT artist_id) FROM song_records
+UNION ALL SELECT 'users', count(*) FROM p WHERE userId <> '' AND ts IN (SELECT ts FROM latest)
+UNION ALL SELECT 'time', count(*) FROM p
+UNION ALL SELECT 'songplays', count(*) FROM p LEFT JOIN catalog c
+  ON c.title = p.song AND c.artist_name = p.artist AND c.duration = p.length
+"""
+
 MUSIC_STAR_DEFAULT_JOB_SQL = f"""
 SELECT 'songs' AS table_name, count(*) AS rows FROM ({SONGS_DIMENSION_SQL})
 UNION ALL SELECT 'artists', count(*) FROM ({ARTISTS_DIMENSION_SQL})

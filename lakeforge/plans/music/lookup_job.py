@@ -29,7 +29,7 @@ from lakeforge.plans.music.lookups import (
 )
 from lakeforge.session import cut_lineage, prepare, scratch_path
 from lakeforge.sources.readers import read_csv, read_table
-from lakeforge.sources.sinks import reset_namespace, write_csv
+from lakeforge.sources.sinks import reset_namespace, write_csv, write_table
 
 # Typed columns of the three tables.
 LOOKUP_DDL = {
@@ -118,11 +118,11 @@ def event_lookup_job(
     namespace: str | None = None,
     buckets: int | None = None,
     drop: bool = False,
-    show: bool = False,
 ) -> DataFrame:
     """Consolidate the exports, (re)create and load the three tables, answer
-    the lookups, and report each table's size. With ``drop`` the tables and
-    the namespace are removed at the end.
+    the lookups from them, and report each table's size. The answers are
+    written under ``out``. With ``drop`` the tables and the namespace are
+    removed at the end.
 
     Tables load from the same filtered rows as the consolidated file, with
     their timestamps, so the later-insert rule is decided by event time.
@@ -140,10 +140,8 @@ def event_lookup_job(
     # One row per table: kept on the driver so dropping the tables later
     # cannot invalidate it.
     report = spark.createDataFrame(report.collect(), report.schema)
-    if show:
-        for name, answer in lookup_answers(spark, namespace).items():
-            print(name)
-            answer.show(truncate=False)
+    for name, answer in lookup_answers(spark, namespace).items():
+        write_table(answer, f"{out}/answers/{name}")
     if drop:
         reset_namespace(spark, namespace, drop=True)
     return report

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from lakeforge.functions.columns import calendar_parts, from_epoch_ms, weekday
 from lakeforge.operators.joins import match_first
 from lakeforge.operators.keys import sequence_ids
-from lakeforge.operators.ordering import pick_per_key
+from lakeforge.operators.ordering import pick_per_key, sort_exprs
 from lakeforge.operators.quality import duplicate_keys
 from lakeforge.session import prepare, scratch_path
 from lakeforge.sources.readers import read_table
@@ -155,10 +155,22 @@ def time_dimension(log: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- the fact
 
 def matched_plays(log: DataFrame, records: DataFrame) -> DataFrame:
-    """Plays with at most one catalog match each: among records with equal
-    title, artist name and duration, the one with the lowest song_id."""
+    """Plays with at most one catalog match each, see ``match_songs``."""
+    return match_songs(plays(log), records)
+
+
+def counted_matches(log: DataFrame, records: DataFrame) -> DataFrame:
+    """Matched songs as played, with their number of ``plays``. Plays are
+    counted before they meet the catalog, so a popular song is one row there."""
+    counted = plays(log).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("plays"))
+    return match_songs(counted, records).where(F.col("song_id").isNotNull())
+
+
+def match_songs(played: DataFrame, records: DataFrame) -> DataFrame:
+    """Left join to one catalog song each: among records with equal title,
+    artist name and duration, the one with the lowest song_id."""
     return match_first(
-        plays(log),
+        played,
         records.where(F.col("song_id").isNotNull()),
         ["song", "artist", "length"],
         ["title", "artist_name", "duration"],
@@ -189,9 +201,9 @@ def songplays_fact(log: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def songplays_preview(log: DataFrame, records: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows of the play fact in id order."""
-    fact = songplays_fact(log, records)
-    return fact.where(F.col("songplay_id") <= n).orderBy("songplay_id")
+    """The first ``n`` rows of the play fact in id order; only these plays are matched and numbered."""
+    first = plays(log).withColumn("user_id", user_id_int()).orderBy(*sort_exprs(PLAY_ORDER)).limit(n)
+    return songplays_fact(first, records).orderBy("songplay_id")
 
 
 # ------------------------------------------------------------------ reports
@@ -203,9 +215,8 @@ def _ranked(top: DataFrame, order) -> DataFrame:
 
 def top_songs(log: DataFrame, records: DataFrame, k: int = 10) -> DataFrame:
     """The k catalog songs with the most matched plays, ties by song_id."""
-    matched = matched_plays(log, records).where(F.col("song_id").isNotNull())
-    counts = matched.groupBy("song_id").agg(
-        F.count(F.lit(1)).alias("plays"),
+    counts = counted_matches(log, records).groupBy("song_id").agg(
+        F.sum("plays").alias("plays"),
         F.first("song").alias("title"),
         F.first("artist").alias("artist_name"),
     )
@@ -217,8 +228,7 @@ def top_songs(log: DataFrame, records: DataFrame, k: int = 10) -> DataFrame:
 def top_artists(log: DataFrame, records: DataFrame, k: int = 10) -> DataFrame:
     """The k artists with the most matched plays, ties by artist_id; the name
     is that of the artist's earliest record."""
-    matched = matched_plays(log, records).where(F.col("artist_id").isNotNull())
-    counts = matched.groupBy("artist_id").agg(F.count(F.lit(1)).alias("plays"))
+    counts = counted_matches(log, records).where(F.col("artist_id").isNotNull()).groupBy("artist_id").agg(F.sum("plays").alias("plays"))
     order = [F.col("plays").desc(), F.col("artist_id").asc()]
     top = counts.orderBy(*order).limit(k)
     named = top.join(artists_dimension(records).select("artist_id", "name"), "artist_id", "left")

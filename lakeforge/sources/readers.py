@@ -7,6 +7,7 @@ selects or filters by itself.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
@@ -172,11 +173,14 @@ def read_csv(
     sep: str = ",",
     encoding: str = "UTF-8",
     header: bool = True,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Headed CSV, comma or semicolon separated, quoted fields, many files.
 
-    Doubled quotes inside a quoted field are one quote (``escape='"'``).
-    Without a schema every column is read as text.
+    Doubled quotes inside a quoted field are one quote (``escape='"'``). An
+    unquoted empty field is NULL, a quoted one is empty text. Without a schema
+    every column is read as text. Values may hold line breaks; without
+    ``line_breaks`` they may not, and large files are read by several tasks.
     """
     reader = (
         spark.read.option("header", header)
@@ -184,7 +188,8 @@ def read_csv(
         .option("encoding", encoding)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", "false")
+        .option("multiLine", line_breaks)
+        .option("nullValue", uuid.uuid4().hex)  # stands for unquoted empty fields, equal to no value
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
@@ -209,16 +214,3 @@ def read_code_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame
     in_file = Window.partitionBy("_file").orderBy("_block", "_at")
     return lines.select("dictionary", F.row_number().over(in_file).cast("int").alias("line_no"), "line")
 
-
-def read_parquet(
-    spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None
-) -> DataFrame:
-    """A Parquet dataset with partition discovery.
-
-    Passing ``schema`` keeps partition values such as ``201604`` or ``01`` as
-    text instead of inferring integers.
-    """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(*([path] if isinstance(path, str) else list(path)))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lakeforge.sources.readers import table_exists
 
@@ -120,60 +120,27 @@ def replace_period(df: DataFrame, path: str, period_col: str, period: str) -> st
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Headed UTF-8 CSV with every field quoted and quotes doubled.
-
-    The rows are written in parallel as one CSV dataset: one headed part file
-    per task, which any CSV reader (Spark included) reads back as one table;
-    no single task has to write every row. Text is written exactly as it
-    is: outer spaces are kept (the CSV writer would trim them by default).
-    With every field quoted, NULL and empty text are both written as ``""``
-    and read back as NULL.
+    """Headed UTF-8 CSV with every value quoted and quotes doubled.
+
+    A NULL is an unquoted empty field, which no value can be, so empty text
+    stays apart from it. Values are written exactly as they are, line breaks
+    and outer spaces included. The rows are written in parallel as one
+    dataset with a header in each file. A table needs two columns or more, as
+    readers skip the empty line of a single NULL.
     """
+    def field(text: Column) -> Column:
+        return F.coalesce(F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"')), F.lit(""))
+
     claim(df.sparkSession, path)
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("quoteAll", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    header = F.concat_ws(",", *[field(F.lit(c)) for c in df.columns])
+    line = F.concat_ws(",", *[field(F.col(f"`{c}`").cast("string")) for c in df.columns])
+    # The low 33 bits number a task's rows, and each task writes one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    df.select(F.when(first, F.concat_ws("\n", header, line)).otherwise(line)).write.mode("overwrite").text(path)
     mark(df.sparkSession, path)
     return path
 
 
-def write_clustered(
-    df: DataFrame,
-    table: str,
-    hash_by: Sequence[str],
-    sort_by: Sequence[str],
-    buckets: int,
-    path: str | None = None,
-) -> str:
-    """Store ``df`` as a table hashed into ``buckets`` on ``hash_by`` and sorted.
-
-    Later joins and aggregations on ``hash_by`` read co-located buckets
-    without a shuffle, and lookups of one key read one bucket in key order.
-    """
-    writer = (
-        df.write.mode("overwrite")
-        .format("parquet")
-        .bucketBy(buckets, *hash_by)
-        .sortBy(*hash_by, *sort_by)
-    )
-    if path is not None:
-        claim(df.sparkSession, path)
-        writer = writer.option("path", path)
-    writer.saveAsTable(table)
-    if path is not None:
-        mark(df.sparkSession, path)
-    return table
-
-
 # Namespaces created by this process; only these may be dropped again.
 _CREATED_NAMESPACES: set[str] = set()
 
@@ -199,13 +166,3 @@ def reset_namespace(
     spark.sql(f"CREATE DATABASE `{namespace}`{where}")
     _CREATED_NAMESPACES.add(namespace)
 
-
-def create_table(spark: SparkSession, name: str, ddl: str, location: str | None = None) -> None:
-    """Create a typed, empty Parquet table if it does not exist yet."""
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet{where}")
-
-
-def drop_table(spark: SparkSession, name: str) -> None:
-    """Remove a table if it exists."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")

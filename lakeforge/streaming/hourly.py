@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeforge.functions.columns import calendar_parts, from_epoch_ms_seconds, weekday
+from lakeforge.operators.keys import consecutive_ids
 from lakeforge.operators.quality import QualityCheckError
 from lakeforge.plans.music.star import PLAY_PAGE, artists_dimension, user_id_int
 from lakeforge.session import prepare, scratch_path
@@ -22,9 +23,9 @@ from lakeforge.sources.readers import is_folder, read_table, table_exists
 from lakeforge.sources.schemas import LISTEN_LOG
 from lakeforge.sources.sinks import write_table
 
-# Batch ids occupy the high bits of a play id; the low 45 bits hold the
-# row's position id within its batch (partition index and row number).
-BATCH_SHIFT = 45
+# Ids of a batch's plays start at its number times this; a batch's rows are
+# numbered without gaps, so a trillion of them fit.
+BATCH_IDS = 1 << 40
 
 HOURLY_FACT_COLUMNS = [
     "songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
@@ -54,10 +55,8 @@ def match_whole_seconds(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 def hourly_fact_rows(plays: DataFrame, catalog: DataFrame, batch_id: int) -> DataFrame:
     """One micro-batch's fact rows, with ids unique across batches."""
     matched = match_whole_seconds(plays, catalog)
-    return matched.select(
-        (F.lit(batch_id).cast("bigint") * F.lit(1 << BATCH_SHIFT) + F.monotonically_increasing_id()).alias(
-            "songplay_id"
-        ),
+    return consecutive_ids(matched, "songplay_id", start=batch_id * BATCH_IDS).select(
+        "songplay_id",
         from_epoch_ms_seconds("ts").alias("start_time"),
         user_id_int().alias("user_id"),
         "level", "song_id", "artist_id",

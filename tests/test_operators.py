@@ -119,3 +119,8 @@ def test_keyed_loads_treat_null_keys_as_present(spark):
     twice = keys.upsert_rows(once, rows, ["k"], [("t", "asc")])
     assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
     assert keys.insert_missing(once, rows, ["k"], [("t", "asc")]).count() == 2
+
+
+def test_profile_of_an_empty_table_has_a_row_per_column(spark):
+    rows = quality.profile_columns(spark.createDataFrame([], "a int, b string")).collect()
+    assert sorted(map(tuple, rows)) == [("a", 0, 0, False, []), ("b", 0, 0, False, [])]

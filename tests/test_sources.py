@@ -8,7 +8,6 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeforge.operators.joins import match_left
 from lakeforge.operators.relational import union_aligned
 from lakeforge.sources import readers, sinks
 from lakeforge.sources.schemas import LISTEN_LOG, SONG_RECORDS
@@ -73,24 +72,11 @@ def test_period_writes_replace_only_their_period(spark, out_dir):
     assert got == [(1, "201601"), (3, "201602")]
 
 
-def test_clustered_table(spark, out_dir):
-    df = spark.range(100).select((F.col("id") % 10).alias("k"), "id")
-    sinks.write_clustered(df, "clustered_check", ["k"], ["id"], 4, path=f"{out_dir}/clustered")
-    stored = spark.table("clustered_check")
-    assert stored.count() == 100
-    assert len([f for f in os.listdir(f"{out_dir}/clustered") if f.endswith(".parquet")]) >= 4
-    sinks.drop_table(spark, "clustered_check")
-
-
-def test_union_and_scaled_match(spark):
+def test_union_by_name(spark):
     a = spark.createDataFrame([(1, "x")], "b int, a string")
     b = spark.createDataFrame([("y", 2.0)], "a string, c double")
     u = union_aligned(a, b)
     assert u.columns == ["a", "b", "c"] and u.count() == 2
-    plays = spark.createDataFrame([("s", 200.2)], "song string, length double")
-    songs = spark.createDataFrame([("s", 200.4, "SO1")], "title string, duration double, song_id string")
-    assert match_left(plays, songs, ["song", "length"], ["title", "duration"], scale=0).first().song_id == "SO1"
-    assert match_left(plays, songs, ["song", "length"], ["title", "duration"]).first().song_id is None
 
 
 def test_replacing_writes_spare_foreign_folders(spark, out_dir):
