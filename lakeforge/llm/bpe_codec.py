@@ -10,7 +10,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
-import re
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -18,35 +18,34 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeforge.llm.token_automaton import WORD_PATTERN, TokenAutomaton, compiled, read_vocabulary
 
-#: Words, and pieces of text, whose ids a worker remembers; the least recently used go first.
-KNOWN = 50_000
-#: A smaller table than for counting, as ids and decoded texts take memory too.
-LIMITS = {"max_rows": 30_000, "max_pairs": 100_000}
-#: White space and what follows up to the next. Words never reach across the
-#: border of two pieces. U+001C to U+001F are white space to Python only.
-PIECE = re.compile(r"\s*[\S\x1c-\x1f]+|\s+")
+#: Words whose ids a worker remembers before it forgets those it hasn't met since the last time.
+KNOWN_WORDS = 250_000
 
 
-class TextEncoder:
-    """Encodes texts piece by piece; ids are kept as 32-bit numbers."""
+class TextEncoder(dict):
+    """Encodes texts word by word; the ids of a word are kept as 32-bit numbers."""
 
     def __init__(self, automaton: TokenAutomaton):
+        super().__init__()
         self.automaton = automaton
-        self.word_ids = functools.lru_cache(KNOWN)(self._encode_word)
-        self.piece_ids = functools.lru_cache(KNOWN)(self._encode_piece)
-
-    def _encode_word(self, word: str) -> bytes:
-        return np.array(self.automaton.encode_word(word.encode()), dtype=np.int32).tobytes()
-
-    def _encode_piece(self, piece: str) -> bytes:
-        return b"".join(map(self.word_ids, WORD_PATTERN.findall(piece)))
+        self.earlier: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= KNOWN_WORDS:
+            self.earlier = dict(self)
+            self.clear()
+        ids = self.earlier.get(word)
+        if ids is None:
+            ids = array("i", self.automaton.encode_word(word.encode())).tobytes()
+        self[word] = ids
+        return ids
 
     def of(self, text: str) -> np.ndarray:
         """Ids of a text; the vocabulary's special strings become their own ids."""
         specials, special = self.automaton.specials, self.automaton.special_pattern
         parts = special.split(text) if special and any(s in text for s in specials) else [text]
         return np.frombuffer(b"".join(
-            np.int32(specials[part]).tobytes() if i % 2 else b"".join(map(self.piece_ids, PIECE.findall(part)))
+            np.int32(specials[part]).tobytes() if i % 2 else b"".join(map(self.__getitem__, WORD_PATTERN.findall(part)))
             for i, part in enumerate(parts)
         ), dtype=np.int32)
 
@@ -54,7 +53,7 @@ class TextEncoder:
 @functools.lru_cache(maxsize=1)
 def text_encoder(vocabulary: str) -> TextEncoder:
     """One for all tasks of a Python worker."""
-    return TextEncoder(compiled(vocabulary, **LIMITS))
+    return TextEncoder(compiled(vocabulary))
 
 
 def text_of(ids: np.ndarray, automaton: TokenAutomaton) -> str:
@@ -87,7 +86,7 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "token_ids", into: str =
     content = read_vocabulary(vocabulary)
 
     def texts(arrays: pd.Series) -> pd.Series:
-        return pd.Series([text_of(a, compiled(content, **LIMITS)) if a is not None else "" for a in arrays], dtype=object)
+        return pd.Series([text_of(a, compiled(content)) if a is not None else "" for a in arrays], dtype=object)
 
     return docs.withColumn(into, F.pandas_udf(texts, "string")(F.col(ids)))
 
