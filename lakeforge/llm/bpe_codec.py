@@ -11,15 +11,19 @@ import functools
 import hashlib
 import os
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from lakeforge.llm.token_automaton import WORD_PATTERN, TokenAutomaton, compiled, read_vocabulary
 
 #: Words whose ids a worker remembers before it forgets those it hasn't met since the last time.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 200_000
+#: Texts whose ids a task holds at a time.
+ROWS_AT_ONCE = 256
 
 
 class TextEncoder(dict):
@@ -92,29 +96,37 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "token_ids", into: str =
 
 
 def with_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` and the digests of the ids and of the text decoded from them.
+    """``token_ids`` in place of each text, ``n_tokens``, and digests of the ids and of the text decoded from them.
 
     Each text is encoded once, and the decoded text stays in the task. Nulls
-    count as empty; columns already named so are replaced.
+    count as empty; other columns stay, but for any that have one of the four
+    names. A task holds the ids of ``ROWS_AT_ONCE`` texts.
     """
     content = read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    made = T.StructType.fromDDL("token_ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    others = [c for c in docs.columns if c not in ("text", *made.fieldNames())]
 
-    def encoded(texts: pd.Series) -> pd.DataFrame:
-        encoder, rows = text_encoder(content), []
-        for text in texts:
-            ids = encoder.of(text or "")
-            digests = (",".join(map(str, ids.tolist())), text_of(ids, encoder.automaton))
-            rows.append((ids, *(hashlib.sha256(d.encode()).hexdigest() for d in digests)))
-        return pd.DataFrame(rows, columns=["token_ids", "ids_sha256", "decoded_sha256"])
-
-    made = F.pandas_udf(encoded, "struct<token_ids:array<int>,ids_sha256:string,decoded_sha256:string>")
-    return (
-        docs.drop("token_ids", "ids_sha256", "decoded_sha256")
-        .withColumn("_encoded", made("text"))
-        .select("*", "_encoded.*")
-        .drop("_encoded")
-        .withColumn("n_tokens", F.size("token_ids").cast("long"))
-    )
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = text_encoder(content)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                ids = [encoder.of(text or "") for text in part.column("text").to_pylist()]
+                borders = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    *map(part.column, others),
+                    pa.ListArray.from_arrays(borders, np.concatenate(ids)),
+                    pa.array(np.diff(borders), pa.int64()),
+                    pa.array([sha256(",".join(map(str, i.tolist()))) for i in ids]),
+                    pa.array([sha256(text_of(i, encoder.automaton)) for i in ids]),
+                ], names=[*others, *made.fieldNames()])
+
+    rows = docs.select(*others, "text")
+    return rows.mapInArrow(encoded, T.StructType([*rows.drop("text").schema, *made]))
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
 
 
 def run_encoded_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
