@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from lakeforge.llm import text_arrays
 from lakeforge.llm.components import components
 from lakeforge.llm.text_keys import TEXT_KEY, with_text_key
-from lakeforge.session import cut_lineage
+from lakeforge.session import cut_lineage, prepare
 
 SHINGLE_WORDS = 5
 #: Links need 100 * intersection >= SIMILAR_PERCENT * union.
@@ -214,6 +214,7 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", words: int = SHIN
     their whole group has none. Repeated rows get equal results. Columns
     already named so are replaced.
     """
+    prepare(docs.sparkSession)
     keyed = with_text_key(docs, text)
     texts = keyed.select("doc_id", *TEXT_KEY, F.col(text).alias("text"))
     made = F.pandas_udf(lambda column: describe(column, words), "struct<node:binary,n_shingles:long,signature:binary>")
