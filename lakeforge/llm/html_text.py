@@ -1,16 +1,17 @@
 """Main text of web pages by scoring the tree of elements.
 
 Every block of running text gives points, for its length and its commas, to
-the elements around it: all to its parent, half to the one above, and less
+the elements around it: all to its parent, and half as much to each one
 further up. An element's points are discounted by the share of its text that
 is links. The element with most points is the article; siblings that score
-well or hold running text are part of it, and menus, notices and the like are
-left out wherever they are.
+well or hold running text are part of it, and so is what stands between them.
+Menus, notices and the like are left out wherever they are.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -45,18 +46,34 @@ MARKS = frozenset(
     "disqus footer masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup "
     "promo promotion related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: First words of names that tell what an element has or lacks, not what it is.
+ABOUT = frozenset("has with no without hide show".split())
+#: Whole names of elements that hold an article, whatever other names they have.
+HOLDERS = frozenset("article content entry main post story".split())
 ARTICLE = frozenset({"article", "main"})
 SPACE = re.compile(r"\s+")
 WORDS = re.compile(r"[^\W_]+")
 
 
+def is_marked(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether an element's names mark it as no part of an article."""
+    names = [name.lower() for k, v in attrs if k in ("class", "id", "role") and v for name in v.split()]
+    words = [WORDS.findall(name) for name in names]
+    return HOLDERS.isdisjoint(names) and any(w and w[0] not in ABOUT and not MARKS.isdisjoint(w) for w in words)
+
+
 class Element:
-    """An element with its texts and elements in page order."""
+    """An element with its texts and elements in page order.
 
-    __slots__ = ("children", "dropped", "links", "parent", "points", "size", "tag")
+    ``dropped`` elements are no part of an article; ``marked`` ones aren't
+    either, unless they hold one.
+    """
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    __slots__ = ("children", "dropped", "inside", "links", "marked", "parent", "points", "size", "tag")
+
+    def __init__(self, tag: str, parent: Element | None, dropped: bool = False, marked: bool = False):
+        self.tag, self.parent, self.dropped, self.marked = tag, parent, dropped, marked
+        self.inside = parent is not None and (parent.inside or parent.tag in ARTICLE)
         self.children: list[Element | str] = []
         self.points, self.size, self.links = 0.0, 0, 0
 
@@ -67,12 +84,18 @@ class Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
+        self.open: Counter[str] = Counter()
+        self.met: set[str] = set()
 
     def _close(self, tags: set[str], within: set[str] | frozenset[str]) -> None:
-        node = self.at
+        if not any(map(self.open.get, tags)):
+            return
+        node, ended = self.at, []
         while node.parent is not None and node.tag not in within:
+            ended.append(node.tag)
             if node.tag in tags:
                 self.at = node.parent
+                self.open.subtract(ended)
                 return
             node = node.parent
 
@@ -81,13 +104,17 @@ class Tree(HTMLParser):
             self._close({"p"}, BLOCKS - {"p"})
         if tag in ENDS:
             self._close(*ENDS[tag])
-        marks = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in WORDS.findall(v)}
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        dropped = tag in DROPPED or hidden or (tag not in ("html", "body", *ARTICLE) and not marks.isdisjoint(MARKS))
-        element = Element(tag, self.at, dropped)
+        marked = (tag not in ("html", "body", *ARTICLE) and is_marked(attrs)) or (tag == "header" and not self.at.inside)
+        element = Element(tag, self.at, tag in DROPPED or hidden, marked)
         self.at.children.append(element)
+        if tag in ARTICLE and tag not in self.met:  # later ones may be comments or teasers
+            self.met.add(tag)
+            for holder in above(element):
+                holder.marked = False
         if tag not in VOID:
             self.at = element
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -106,8 +133,7 @@ def measure(root: Element) -> list[Element]:
     order, stack = [], [root]
     while stack:
         node = stack.pop()
-        if node.tag == "header" and not any(a.tag in ARTICLE for a in above(node)):
-            node.dropped = True
+        node.dropped = node.dropped or node.marked
         if not node.dropped:
             order.append(node)
             stack += [c for c in node.children if isinstance(c, Element)]
@@ -126,11 +152,11 @@ def measure(root: Element) -> list[Element]:
         node.size += sum(len(SPACE.sub(" ", c).strip()) for c in node.children if isinstance(c, str))
         if node.tag == "a":
             node.links = node.size
+        holder = node if node.tag == "body" or node.parent is None else node.parent
+        if holder is not node:
+            holder.points += node.points / 2
         if node.tag in BLOCKS and own:
-            share, points = 1.0, 1 + commas + min(own / 100, 30)
-            for depth, ancestor in enumerate(above(node) if node.tag != "body" else [node]):
-                share = (1.0, 0.5)[depth] if depth < 2 else 1 / (3 * depth)
-                ancestor.points += points * share * (1 - node.links / max(node.size, 1))
+            holder.points += (1 + commas + min(own / 100, 30)) * (1 - node.links / max(node.size, 1))
     return order
 
 
@@ -180,22 +206,25 @@ def main_text(html: str | None) -> str:
         tree.close()
     order = measure(tree.root)
     best = max(order, key=score, default=tree.root)
-    marked = [n for n in order if n.tag in ARTICLE and n.size]
-    if marked and not any(a.tag in ARTICLE for a in (best, *above(best))):
-        best = max(marked, key=score)
-    while best.parent is not None and best.tag not in ARTICLE and any(a.tag in ARTICLE for a in above(best)):
+    articles = [n for n in order if n.tag in ARTICLE and n.size]
+    if articles and not best.inside and best.tag not in ARTICLE:
+        best = max(articles, key=score)
+    while best.inside and best.tag not in ARTICLE:
         best = best.parent
     if best.parent is None or best.tag in ("body", *ARTICLE):
         return " ".join(blocks([best]))
     enough = max(10.0, 0.2 * score(best))
 
     def belongs(node: Element | str) -> bool:
-        if isinstance(node, str) or node is best:
-            return True
+        if isinstance(node, str):
+            return bool(node.strip())
         running = node.size > 80 and node.links < 0.25 * node.size
-        return node.tag in ("h1", "h2", "h3") or score(node) >= enough or (node.tag in ("p", "pre", "blockquote") and running)
+        return node is best or (not node.dropped and (node.tag in ("h1", "h2", "h3") or score(node) >= enough or running))
 
-    return " ".join(blocks([n for n in best.parent.children if belongs(n)]))
+    siblings = best.parent.children
+    part = [i for i, node in enumerate(siblings) if belongs(node)]
+    between = siblings[part[0] : part[-1] + 1]
+    return " ".join(blocks([n for n in between if isinstance(n, str) or belongs(n) or n.links < 0.25 * n.size]))
 
 
 def extract_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:

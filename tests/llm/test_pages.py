@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from lakeforge.llm import html_text, url_filter
 
@@ -28,6 +29,34 @@ def test_article_element_is_taken_whole():
     assert html_text.main_text(page) == f"A One. {PROSE}"
 
 
+def test_wrappers_that_only_mention_marks():
+    for names in ("content has-sidebar", "post no-comments", "with-sidebar", "sidebar-left-layout"):
+        inner = f"<article><p>{PROSE}</article>" if names.startswith("sidebar") else f"<p>{PROSE}"
+        page = f'<body><div class="{names}">{inner}<div class="sidebar"><p>{PROSE} {PROSE}</p></div></div>'
+        assert html_text.main_text(page) == PROSE, names
+
+
+def test_comments_that_are_articles_stay_out():
+    comments = f'<section class="comments"><article><p>{PROSE} {PROSE}</article></section>'
+    for page in (f"<article><p>{PROSE}{comments}</article>", f"<article><p>{PROSE}</article>{comments}"):
+        assert html_text.main_text(page) == PROSE
+
+
+def test_sections_side_by_side_are_one_article():
+    # Made-up page without an article element: a long section, a short list, a section of one paragraph, a box of links.
+    page = f"""<body><div><section><p>{PROSE}<p>{PROSE}<p>{PROSE}</section><ul><li>One<li>Two</ul><section><p>{PROSE}</section>
+    <div><a href=x>{PROSE}</a></div></div>"""
+    assert html_text.main_text(page) == f"{PROSE} {PROSE} {PROSE} One Two {PROSE}"
+
+
+def test_time_grows_with_the_page_not_its_depth():
+    start = time.process_time()
+    for tag in ("div", "b", "header", "article", "li"):
+        page = f"<{tag}>" * 100_000 + f"<p>{PROSE}</p>" + "</i>" * 100_000
+        assert html_text.main_text(page) == ("" if tag == "header" else PROSE)
+    assert time.process_time() - start < 60
+
+
 def test_pages_of_the_tables(spark, sf01):
     pages = spark.read.parquet(f"{sf01}/pages.parquet").toPandas()
     import html as references
