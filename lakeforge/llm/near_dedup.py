@@ -167,7 +167,7 @@ def group_nodes(texts: DataFrame, described: DataFrame, words: int) -> DataFrame
     links = cut_lineage(confirmed(first, sets))
     rest = across(pairs.join(first, ["a", "b"], "left_anti"), components(links)).select("a", "b")
     groups = components(links.unionByName(confirmed(rest, sets)))
-    late = confirmed(estimated(around_apart(pairs, groups), nodes), sets)
+    late = confirmed(cut_lineage(estimated(around_apart(pairs, groups), nodes)), sets)
     return components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(late))
 
 
