@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeforge.llm import bpe_codec, decontamination, line_dedup, near_dedup, quality_rules
-from lakeforge.session import scratch_path
+from lakeforge.session import prepare, scratch_path
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -58,6 +58,7 @@ STAGES: list[tuple[str, Stage]] = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of a folder; each is written to the shared folder and read again."""
+    prepare(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
