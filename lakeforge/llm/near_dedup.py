@@ -10,13 +10,15 @@ region of the tree.
 
 Candidates are estimated from whole signatures and confirmed on the full sets.
 The most similar pairs go first; of the rest only those are left to confirm
-that would join two groups. Last, nodes that stayed apart from the group
-around them are compared with all of that group, as their only link may be to
-a node that was no neighbour of theirs in any tree.
+that would join two groups. Where a region holds more nodes than a node has
+neighbours, links may be missed so far. Last, the nodes there are joined
+across groups by their rarest shingles, which finds every link that is left.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -39,6 +41,8 @@ LEAST_DEPTH = 4
 NEIGHBOURS = 6
 #: Pairs estimated below this are no candidates: four standard errors under the threshold.
 LEAST_ESTIMATE = SIMILAR_PERCENT / 100 - 4 * (0.16 / (TREES * DEPTH)) ** 0.5
+#: Counters that tell common shingles from rare ones; they hold 8 MB whatever the corpus.
+COUNTERS = 1 << 20
 #: Pairs per node that are confirmed before any groups are formed.
 FIRST_PAIRS = 3
 
@@ -86,14 +90,22 @@ def describe(texts: pd.Series, words: int) -> pd.DataFrame:
 
 
 def neighbours(nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes that are close in some tree's order."""
+    """Pairs (a, b) of nodes that are close in some tree's order.
+
+    A node with more neighbours in a region than it meets is also paired with
+    itself.
+    """
     bytes_each = 2 * DEPTH
     trees = F.explode(F.array(*[
         F.struct(F.lit(t).alias("tree"), F.substring("signature", t * bytes_each + 1, bytes_each).alias("key")) for t in range(TREES)
     ]))
     regions = nodes.select("node", trees.alias("at")).select("node", "at.*").withColumn("region", F.substring("key", 1, 2 * LEAST_DEPTH))
     order = Window.partitionBy("tree", "region").orderBy("key", "node")
-    following = F.filter(F.array(*[F.lead("node", k).over(order) for k in range(1, NEIGHBOURS + 1)]), lambda n: n.isNotNull())
+    more = [step("node", NEIGHBOURS + 1).over(order).isNotNull() for step in (F.lead, F.lag)]
+    following = F.filter(
+        F.array(*[F.lead("node", k).over(order) for k in range(1, NEIGHBOURS + 1)], F.when(more[0] | more[1], F.col("node"))),
+        lambda n: n.isNotNull(),
+    )
     return (
         regions.withColumn("following", following)
         .select("node", F.explode("following").alias("other"))
@@ -145,10 +157,11 @@ def group_nodes(texts: DataFrame, described: DataFrame, words: int) -> DataFrame
     """Columns ``node`` and ``root`` for all nodes with a link but the roots."""
     nodes = described.groupBy("node").agg(F.min(F.struct("doc_id", *TEXT_KEY)).alias("one"), F.first("signature").alias("signature"))
     nodes = cut_lineage(nodes)
-    pairs = cut_lineage(estimated(neighbours(nodes), nodes))
+    candidates = cut_lineage(estimated(neighbours(nodes), nodes))
+    pairs, crowded = candidates.where("a <> b"), candidates.where("a = b").select(F.col("a").alias("node"))
 
     # Full sets of the nodes with candidates, each from one of its documents.
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    paired = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ones = nodes.join(paired, "node", "left_semi").select("node", F.col("one.doc_id").alias("one_id"), *[f"one.{k}" for k in TEXT_KEY])
 
     def sets_of(column: pd.Series) -> pd.Series:
@@ -167,30 +180,75 @@ def group_nodes(texts: DataFrame, described: DataFrame, words: int) -> DataFrame
     links = cut_lineage(confirmed(first, sets))
     rest = across(pairs.join(first, ["a", "b"], "left_anti"), components(links)).select("a", "b")
     groups = components(links.unionByName(confirmed(rest, sets)))
-    late = confirmed(cut_lineage(estimated(around_apart(pairs, groups), nodes)), sets)
+    late = confirmed(cut_lineage(across_groups(sets.join(crowded, "node", "left_semi"), groups)), sets)
     return components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(late))
 
 
-def around_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of each node that stayed apart with all nodes of the groups it has candidates in.
+def counted_shingles(sets: DataFrame) -> np.ndarray:
+    """How often shingles occur, in ``COUNTERS`` counters that they share."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = np.frombuffer(b"".join(batch["shingles"]), dtype=np.uint64)
+            counter, times = np.unique(own % np.uint64(COUNTERS), return_counts=True)
+            yield pd.DataFrame({"counter": counter.astype(np.int64), "times": times})
+
+    counted = sets.select("shingles").mapInPandas(count, "counter long, times long").groupBy("counter").agg(F.sum("times").alias("times"))
+    rows = counted.toPandas()
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    counts[rows["counter"]] = rows["times"]
+    return counts
 
-    Apart are nodes in groups of up to ``NEIGHBOURS``; larger groups have met
-    so many neighbours that a link would have been among them.
+
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """The rarest shingles of each set, one of which it shares with any similar set.
+
+    ``place`` is a shingle's place in the set from the rarest on, in an order
+    that is the same for all sets.
     """
-    members = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
-    large = groups.groupBy("root").count().where(F.col("count") >= NEIGHBOURS).select("root")
-    crossing = across(pairs, groups)
-    apart = (
-        crossing.select(F.col("a").alias("node"), F.col("root_a").alias("own"), F.col("root_b").alias("root"))
-        .unionByName(crossing.select(F.col("b").alias("node"), F.col("root_b").alias("own"), F.col("root_a").alias("root")))
-        .join(large.withColumnRenamed("root", "own"), "own", "left_anti")
-        .join(large, "root", "left_semi")
-        .select("node", "root")
-        .distinct()
+    counts = counted_shingles(sets)
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = [np.frombuffer(s, dtype=np.uint64) for s in batch["shingles"]]
+            taken = [s[np.lexsort((s, counts[s % np.uint64(COUNTERS)]))[: len(s) * (100 - SIMILAR_PERCENT) // 100 + 1]] for s in own]
+            lengths = list(map(len, taken))
+            yield pd.DataFrame({
+                "node": np.repeat(batch["node"].to_numpy(dtype=object), lengths),
+                "size": np.repeat(np.array(list(map(len, own)), dtype=np.int64), lengths),
+                "place": np.concatenate([*map(np.arange, lengths), np.zeros(0, dtype=np.int64)]).astype(np.int64),
+                "shingle": np.concatenate([*taken, np.zeros(0, dtype=np.uint64)]).view(np.int64),
+            })
+
+    return sets.select("node", "shingles").mapInPandas(rarest, "node binary, size long, place long, shingle long")
+
+
+def across_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs of sets in different groups that can be similar by where they share a rare shingle.
+
+    The smaller set of a similar pair has such a shingle even among fewer of
+    its rarest. Most sets with a common shingle are of one group, its main
+    one, and these don't meet each other: sets of the main group only meet
+    those of other groups.
+    """
+    rare = cut_lineage(
+        rare_shingles(sets).join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    )
+    fewer = rare.where(F.expr(f"place <= size * {100 - SIMILAR_PERCENT} div {100 + SIMILAR_PERCENT}"))
+    main = fewer.groupBy("shingle", "root").count().groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
+    of_main = F.col("root") == F.col("main")
+    larger = rare.join(main, "shingle").withColumn("by_main", of_main).drop("main")
+    smaller = fewer.join(main, "shingle").select(
+        *[F.col(c).alias(f"{c}_b") for c in fewer.columns],
+        F.explode(F.when(of_main, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))).alias("by_main_b"),
     )
-    return apart.join(members.withColumnRenamed("node", "other"), "root").select(
-        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
-    ).distinct()
+    most_common = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
+    return larger.join(
+        smaller,
+        (F.col("shingle") == F.col("shingle_b")) & (F.col("by_main") == F.col("by_main_b")) & (F.col("root") != F.col("root_b"))
+        & (F.col("size_b") <= F.col("size"))
+        & ((100 + SIMILAR_PERCENT) * most_common >= SIMILAR_PERCENT * (F.col("size") + F.col("size_b"))),
+    ).select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
 
 
 def across(pairs: DataFrame, groups: DataFrame) -> DataFrame:

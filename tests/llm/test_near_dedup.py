@@ -44,6 +44,26 @@ def test_groups_equal_those_of_all_pairs(spark):
         assert all(r.kept == (r.doc_id == r.component_id) and r.node == "mine" for r in found) and len(found) == len(texts)
 
 
+def test_pairs_in_a_crowd_of_templated_texts(spark):
+    """Thousands of made-up texts share a template and are about 0.75 alike; a few pairs among them are just similar."""
+    rng = random.Random(7)
+    template = [f"t{i}" for i in range(300)]
+    own = lambda i, n: [f"o{i}x{k}" for k in range(n)]
+    texts = {i: template + own(i, 50) for i in range(4000)}
+    pairs = {}
+    for i in range(0, 400, 2):
+        shared = own(f"p{i}", 14)
+        texts[i], texts[i + 1] = (template + shared + own(f"q{i + k}", 35) for k in (0, 1))
+        pairs[i + 1] = i
+    order = list(texts)
+    rng.shuffle(order)
+    expected = plain_groups({i: " ".join(texts[i]) for i in range(40)}, 2)
+    assert {i: g for i, g in expected.items() if i != g} == {i: g for i, g in pairs.items() if i < 40}
+    docs = spark.createDataFrame([(i, " ".join(texts[i])) for i in order], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.group_near_duplicates(docs, words=2).collect()}
+    assert {i: g for i, g in found.items() if i != g} == pairs
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(None, "a b c"), (4, "a b c"), (4, "a b c"), (4, "other words"), (None, "alone"), (None, None)]
     found = near_dedup.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
