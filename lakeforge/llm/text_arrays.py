@@ -21,6 +21,9 @@ BLOCK_BYTES = 1 << 18
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 
+# Batches that are done go back to the system, so idle Python workers stay small.
+pa.set_memory_pool(pa.system_memory_pool())
+
 _powers: dict[int, np.ndarray] = {}
 
 
