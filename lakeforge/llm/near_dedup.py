@@ -38,7 +38,7 @@ DEPTH = 6
 #: Values that candidates share from the key's start, at least.
 LEAST_DEPTH = 4
 #: Neighbours that each node meets on either side in each tree.
-NEIGHBOURS = 2
+NEIGHBOURS = 6
 #: Pairs estimated below this are no candidates: four standard errors under the threshold.
 LEAST_ESTIMATE = SIMILAR_PERCENT / 100 - 4 * (0.16 / (TREES * DEPTH)) ** 0.5
 #: Counters that tell common shingles from rare ones; they hold 8 MB whatever the corpus.
