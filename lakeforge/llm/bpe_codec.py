@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from lakeforge.llm.token_automaton import WORD_PATTERN, TokenAutomaton, compiled, read_vocabulary
 
 #: Words whose ids a worker remembers before it forgets those it hasn't met since the last time.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 120_000
+#: A smaller table than for counting, as workers keep it while later stages run.
+LIMITS = {"max_rows": 90_000, "max_pairs": 250_000}
 #: Texts whose ids a task holds at a time.
 ROWS_AT_ONCE = 256
 
@@ -57,7 +59,7 @@ class TextEncoder(dict):
 @functools.lru_cache(maxsize=1)
 def text_encoder(vocabulary: str) -> TextEncoder:
     """One for all tasks of a Python worker."""
-    return TextEncoder(compiled(vocabulary))
+    return TextEncoder(compiled(vocabulary, **LIMITS))
 
 
 def text_of(ids: np.ndarray, automaton: TokenAutomaton) -> str:
@@ -90,7 +92,7 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "token_ids", into: str =
     content = read_vocabulary(vocabulary)
 
     def texts(arrays: pd.Series) -> pd.Series:
-        return pd.Series([text_of(a, compiled(content)) if a is not None else "" for a in arrays], dtype=object)
+        return pd.Series([text_of(a, compiled(content, **LIMITS)) if a is not None else "" for a in arrays], dtype=object)
 
     return docs.withColumn(into, F.pandas_udf(texts, "string")(F.col(ids)))
 
