@@ -80,26 +80,34 @@ def check_periods(
     return report.withColumn("passed", F.col("rows") > 0)
 
 
+def row_digest(columns: Mapping[str, T.DataType]) -> Column:
+    """The first 128 bits of the SHA-256 of the row's values, NULL equal to NULL.
+
+    Each value goes in as its length and text, a NULL as a dash.
+    """
+    def part(name: str, kind: T.DataType) -> Column:
+        value = F.col(f"`{name}`")
+        if isinstance(kind, (T.FloatType, T.DoubleType)):
+            value = value + F.lit(0).cast(kind)  # 0.0 and -0.0 are equal
+        text = value.cast("string")
+        return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+    return F.substring(F.unhex(F.sha2(F.concat(*[part(*c) for c in columns.items()]), 256)), 1, 16)
+
+
 def duplicate_keys(df: DataFrame, key: Mapping[str, Column], compare: Sequence[str]) -> DataFrame:
     """Keys held by two or more rows, with how many rows and distinct rows.
 
-    Keys are counted first (a partial aggregation on the key alone); only
-    rows whose key repeats go on to the whole-row comparison, which groups
-    by row and then by key so distinct rows are counted with NULL equal to
-    NULL and a hot key is combined on the map side. Key parts may be NULL.
+    Rows are told apart by a digest of the ``compare`` columns (numbers, text,
+    dates), so only keys and digests are shuffled, however wide the rows are.
+    Equal rows are combined before the shuffle. Key parts may be NULL.
     """
-    key_names = list(key)
-    rows = df.select(*[c.alias(n) for n, c in key.items()], *[F.col(c).alias(f"_c{i}") for i, c in enumerate(compare)])
-    repeated = rows.groupBy(*key_names).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).drop("_k")
-    repeated = repeated.select(*[F.col(n).alias(f"_r{i}") for i, n in enumerate(key_names)])
-    cond = [F.col(n).eqNullSafe(F.col(f"_r{i}")) for i, n in enumerate(key_names)]
-    candidates = rows.join(repeated, cond, "left_semi")
-    whole = candidates.groupBy(*key_names, *[f"_c{i}" for i in range(len(compare))]).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    return whole.groupBy(*key_names).agg(
+    kinds = {f.name: f.dataType for f in df.schema.fields}
+    rows = df.select(*[c.alias(n) for n, c in key.items()], row_digest({c: kinds[c] for c in compare}).alias("_row"))
+    whole = rows.groupBy(*key, "_row").agg(F.count(F.lit(1)).alias("_n"))
+    return whole.groupBy(*key).agg(
         F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows")
-    )
+    ).where(F.col("rows") > 1)
 
 
 def _missing(c: str, data_type: T.DataType) -> Column:

@@ -86,6 +86,14 @@ def test_duplicate_keys_tell_repeats_from_conflicts(spark):
     assert got == {(1, 2, 1), (2, 2, 2), (None, 2, 1)}
 
 
+def test_duplicate_keys_move_digests_instead_of_rows(spark):
+    rows = [(1, 0.0, None, "-"), (1, -0.0, None, "-"), (2, 1.0, "a", "b"), (2, 1.0, "a1:", "b"), (3, 1.0, None, "-"), (3, 1.0, "-", None)]
+    df = spark.createDataFrame(rows, "k int, x double, a string, b string")
+    found = quality.duplicate_keys(df, {"k": F.col("k")}, df.columns)
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 1), (2, 2, 2), (3, 2, 2)]
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_profiles_against_python(spark):
     rows = [(1.0, "a", None), (float("nan"), "12", 3), (-2.0, None, 3), (None, "1.5", 4), (1.0, "a", None)]
     df = spark.createDataFrame(rows, "x double, s string, i int")
