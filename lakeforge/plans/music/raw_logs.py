@@ -92,7 +92,7 @@ class DriftingTable:
         def change() -> dict:
             rows = read_json_inferred(self.tables.spark, files)
             self.tables.schemas["days"] = rows.schema
-            self.tables.append("days", rows, F.lit(day))
+            self.tables.append("days", rows, day)
             return {"schema": rows.schema.json()}
 
         self.tables.load_once(day, change)
