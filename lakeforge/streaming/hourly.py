@@ -27,6 +27,9 @@ from lakeforge.sources.sinks import write_table
 # numbered without gaps, so a trillion of them fit.
 BATCH_IDS = 1 << 40
 
+#: A batch takes log files of about this many bytes, so a long log needs no more memory than a short one.
+BATCH_BYTES = 512 << 20
+
 HOURLY_FACT_COLUMNS = [
     "songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
     "session_id", "location", "user_agent",
@@ -54,7 +57,8 @@ def match_whole_seconds(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def hourly_fact_rows(plays: DataFrame, catalog: DataFrame, batch_id: int) -> DataFrame:
     """One micro-batch's fact rows, with ids unique across batches."""
-    matched = match_whole_seconds(plays, catalog)
+    used = ["ts", "userId", "level", "sessionId", "location", "userAgent", "song", "artist", "length"]
+    matched = match_whole_seconds(plays.select(*used), catalog).select(*used[:6], "song_id", "artist_id")
     return consecutive_ids(matched, "songplay_id", start=batch_id * BATCH_IDS).select(
         "songplay_id",
         from_epoch_ms_seconds("ts").alias("start_time"),
@@ -131,7 +135,8 @@ def hourly_stream_load(
 
     ``log_source`` is a folder of Parquet log files; ``pattern`` selects the
     file names that belong to the log. The run processes what has arrived
-    (in micro-batches of at most ``max_files_per_trigger`` files) and stops;
+    (in micro-batches of at most ``max_files_per_trigger`` files, or else of
+    about ``BATCH_BYTES``) and stops;
     the next run picks up only files that arrived since. Fails if any table
     is empty after the load. Returns the play fact as stored.
     """
@@ -141,6 +146,8 @@ def hourly_stream_load(
     reader = spark.readStream.schema(LISTEN_LOG).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     stream = reader.parquet(log_source).where(F.col("page") == PLAY_PAGE)
     fact_root = f"{out}/songplays"
 

@@ -104,6 +104,14 @@ def test_hourly_load_reads_a_log_of_several_files(spark, sf001, out_dir):
     assert rows(out_dir) == rows(sf001)
 
 
+def test_hourly_load_takes_a_long_log_in_several_batches(spark, sf001, out_dir, monkeypatch):
+    monkeypatch.setattr(hourly, "BATCH_BYTES", 1)
+    spark.read.parquet(f"{sf001}/listen_log.parquet").repartition(3).write.parquet(f"{out_dir}/listen_log.parquet")
+    spark.read.parquet(f"{sf001}/song_records.parquet").write.parquet(f"{out_dir}/song_records.parquet")
+    hourly.run_music_hourly_stream_load(spark, out_dir, f"{out_dir}/out")
+    assert len([d for d in os.listdir(f"{out_dir}/out/songplays") if d.startswith("batch=")]) == 3
+
+
 def test_state_demographics_do_not_depend_on_row_order(spark):
     columns = "city_name string, state_name string, state_code string, median_age double, total_population long, male_population long, female_population long, number_of_veterans long, foreign_born long, average_household_size double"
     rows = [("A", "Ohio", "OH", 30.0, 9, None, 5, 1, 1, 2.0), ("A", "Ohio", "OH", 30.0, 9, 4, 5, 1, 1, 2.0), ("B", "Ohio", "OH", 40.0, 7, 3, 4, 1, 1, 3.0)]
