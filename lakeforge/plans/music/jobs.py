@@ -118,11 +118,11 @@ def lake_songplays(log: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def music_star_lake_job(
+def write_music_star_lake(
     spark: SparkSession, song_source: str, log_source: str, out: str, fmt: str = "json"
 ) -> DataFrame:
-    """Write the five star tables as a partitioned Parquet lake and return the
-    play fact as written."""
+    """Write the five star tables as a partitioned Parquet lake; returns the
+    row count of each table as written, and fails if one is empty."""
     prepare(spark)
     records = read_source(spark, song_source, SONG_RECORDS, fmt)
     log = read_source(spark, log_source, LISTEN_LOG, fmt)
@@ -136,8 +136,15 @@ def music_star_lake_job(
         "time": write_partitioned(time_rows(plays(log).select(from_epoch_ms("ts").alias("start_time"))), f"{out}/time", ["year", "month"]),
         "songplays": write_partitioned(lake_songplays(log, records), f"{out}/songplays", ["year", "month"]),
     }
-    _report(spark, written)
-    fact = spark.read.parquet(written["songplays"])
+    return _report(spark, written)
+
+
+def music_star_lake_job(
+    spark: SparkSession, song_source: str, log_source: str, out: str, fmt: str = "json"
+) -> DataFrame:
+    """Write the lake and return the play fact as written."""
+    write_music_star_lake(spark, song_source, log_source, out, fmt)
+    fact = spark.read.parquet(f"{out}/songplays")
     return fact.select(
         *[F.col(c).cast("int").alias(c) if c in ("year", "month") else F.col(c) for c in SONGPLAY_COLUMNS]
     )
@@ -212,8 +219,9 @@ def run_music_star_lake_job(spark: SparkSession, folder: str, out: str | None =
 def run_music_star_lake_job_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Row counts of the five tables that the lake job has written."""
     out = out or scratch_path(spark, "music_star_lake")
-    run_music_star_lake_job(spark, folder, out)
-    return _report(spark, {name: f"{out}/{name}" for name in ("songs", "artists", "users", "time", "songplays")})
+    return write_music_star_lake(
+        spark, table_path(folder, "song_records"), table_path(folder, "listen_log"), out, fmt="parquet"
+    )
 
 
 def run_music_star_warehouse_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
