@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 
 from lakeforge.llm import quality_rules, text_arrays, toxicity
 
@@ -49,6 +50,27 @@ def test_quality_on_held_out_labels(spark, tables):
     assert rows.kept[rows.quality == 0].mean() < 0.1
 
 
+def test_forest_counts_every_good_row(spark):
+    kinds = F.when(F.col("id") < 60_000, 0.1).otherwise(0.9)
+    rows = spark.range(60_003).select(
+        (F.col("id") != 60_002).cast("int").alias("quality"),
+        F.struct(*[kinds.alias(s) for s in quality_rules.SHARES]).alias("shares"),
+    )
+    nodes = np.zeros(1, dtype=quality_rules.NODE)
+    nodes["column"], nodes["low"], nodes["high"] = -1, 0.1, 0.9
+    nodes = quality_rules.split(nodes, np.array([0]), np.random.default_rng(0))
+    nodes["rows"] = quality_rules.count_rows(rows.where("quality = 1").select("shares.*"), nodes, 1)
+    assert quality_rules.prune(nodes, 0)["rows"].tolist() == [60_002, 60_000, 2]
+    forest = quality_rules.grow(rows)
+    common, rare = quality_rules.anomaly(forest, np.array([[0.1] * 6, [0.9] * 6]))
+    assert common < 0.5 < rare
+
+
+def test_threshold_counts_every_labelled_row():
+    scores, good, bad = np.array([0.3, 0.4, 0.5, 0.6]), np.array([99_700, 200, 100, 0]), np.array([0, 0, 50, 50])
+    assert quality_rules.best_threshold(scores, good, bad) == pytest.approx(0.45)
+
+
 def test_toxicity_on_held_out_labels(spark, tables):
     docs, known, held_out = tables
     known = spark.createDataFrame(known.assign(low_quality=1 - known.quality))
