@@ -18,20 +18,18 @@ def components(links: DataFrame) -> DataFrame:
     tied = cut_lineage(
         links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
     )
-    before = None
-    while True:
-        both = tied.unionByName(tied.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = both.groupBy("node").agg(F.min("root").alias("least"))
-        large = (
-            both.join(least, "node")
-            .where("root > node")
-            .select(F.col("root").alias("node"), F.least("least", "node").alias("root"))
-            .distinct()
-        )
+    while not are_stars(tied):
+        ends = tied.select("node", "root").union(tied.select("root", "node"))
+        least = ends.groupBy("node").agg(F.min("root").alias("least")).select(F.col("node").alias("root"), "least")
+        large = tied.join(least, "root").select("node", F.least("least", "root").alias("root"))
         least = large.groupBy("node").agg(F.min("root").alias("least"))
         small = large.join(least, "node").where("root <> least").select(F.col("root").alias("node"), F.col("least").alias("root"))
         tied = cut_lineage(small.unionByName(least.withColumnRenamed("least", "root")).distinct())
-        now = tied.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if now == before:
-            return tied
-        before = now
+    return tied
+
+
+def are_stars(tied: DataFrame) -> bool:
+    """Whether every node has one root, and no root has one itself."""
+    ends = tied.select("node", F.lit(1).alias("roots")).union(tied.select("root", F.lit(0)))
+    each = ends.groupBy("node").agg(F.sum("roots").alias("roots"), F.min("roots").alias("least"))
+    return each.where("roots > 1 OR roots = 1 AND least = 0").isEmpty()

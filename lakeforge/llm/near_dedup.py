@@ -4,15 +4,15 @@ Each text becomes its set of word shingles, and each distinct set a node with
 a MinHash signature. The signature is cut into the keys of several trees. A
 tree is a sorted order of the nodes, and the neighbours there have the longest
 common prefixes with a node. From ``LEAST_DEPTH`` common values on they are
-candidates. Where few nodes share so much, all of them are; where many do,
-the order tells them apart by further values, so the depth adapts to each
-region of the tree.
+candidates. Where few nodes share so much, all of them meet. Where many do,
+each meets the next one in the order and the region's first, which ties a
+large group together by few pairs.
 
 Candidates are estimated from whole signatures and confirmed on the full sets.
-The most similar pairs go first; of the rest only those are left to confirm
-that would join two groups. Where a region holds more nodes than a node has
-neighbours, links may be missed so far. Last, the nodes there are joined
-across groups by their rarest shingles, which finds every link that is left.
+The most similar pairs of each node go first; of the rest only those are left to
+confirm that would join two groups. Where a region holds many nodes, links may
+be missed so far. So the nodes there are joined across groups by their rarest
+shingles, which finds every link that is left.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ TREES = 20
 DEPTH = 6
 #: Values that candidates share from the key's start, at least.
 LEAST_DEPTH = 4
-#: Neighbours that each node meets on either side in each tree.
+#: Other nodes that a region holds at most for all its nodes to meet.
 NEIGHBOURS = 6
 #: Pairs estimated below this are no candidates: four standard errors under the threshold.
 LEAST_ESTIMATE = SIMILAR_PERCENT / 100 - 4 * (0.16 / (TREES * DEPTH)) ** 0.5
@@ -90,10 +90,9 @@ def describe(texts: pd.Series, words: int) -> pd.DataFrame:
 
 
 def neighbours(nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes that are close in some tree's order.
+    """Pairs (a, b) of nodes that share a region of some tree.
 
-    A node with more neighbours in a region than it meets is also paired with
-    itself.
+    Nodes of large regions are also paired with themselves.
     """
     bytes_each = 2 * DEPTH
     trees = F.explode(F.array(*[
@@ -101,10 +100,11 @@ def neighbours(nodes: DataFrame) -> DataFrame:
     ]))
     regions = nodes.select("node", trees.alias("at")).select("node", "at.*").withColumn("region", F.substring("key", 1, 2 * LEAST_DEPTH))
     order = Window.partitionBy("tree", "region").orderBy("key", "node")
-    more = [step("node", NEIGHBOURS + 1).over(order).isNotNull() for step in (F.lead, F.lag)]
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    after = [F.lead("node", k).over(order) for k in range(1, NEIGHBOURS + 1)]
+    large = F.count("*").over(whole) > NEIGHBOURS + 1
     following = F.filter(
-        F.array(*[F.lead("node", k).over(order) for k in range(1, NEIGHBOURS + 1)], F.when(more[0] | more[1], F.col("node"))),
-        lambda n: n.isNotNull(),
+        F.when(large, F.array(F.first("node").over(whole), after[0], "node")).otherwise(F.array(*after)), lambda n: n.isNotNull()
     )
     return (
         regions.withColumn("following", following)
@@ -177,11 +177,10 @@ def group_nodes(texts: DataFrame, described: DataFrame, words: int) -> DataFrame
     ends = pairs.select("*", F.explode(F.array("a", "b")).alias("end"))
     best = Window.partitionBy("end").orderBy(F.desc("estimate"), "a", "b")
     first = ends.withColumn("place", F.row_number().over(best)).where(F.col("place") <= FIRST_PAIRS).select("a", "b").distinct()
-    links = cut_lineage(confirmed(first, sets))
-    rest = across(pairs.join(first, ["a", "b"], "left_anti"), components(links)).select("a", "b")
-    groups = components(links.unionByName(confirmed(rest, sets)))
-    late = confirmed(cut_lineage(across_groups(sets.join(crowded, "node", "left_semi"), groups)), sets)
-    return components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(late))
+    groups = components(confirmed(first, sets))
+    rest = across(pairs.join(first, ["a", "b"], "left_anti"), groups).select("a", "b")
+    late = cut_lineage(across_groups(sets.join(crowded, "node", "left_semi"), groups).union(rest).distinct())
+    return components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(confirmed(late, sets)))
 
 
 def counted_shingles(sets: DataFrame) -> np.ndarray:
@@ -224,7 +223,7 @@ def rare_shingles(sets: DataFrame) -> DataFrame:
 
 
 def across_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs of sets in different groups that can be similar by where they share a rare shingle.
+    """All pairs of sets in different groups that can be similar by where they share a rare shingle, some repeated.
 
     The smaller set of a similar pair has such a shingle even among fewer of
     its rarest. Most sets with a common shingle are of one group, its main
@@ -248,7 +247,7 @@ def across_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
         (F.col("shingle") == F.col("shingle_b")) & (F.col("by_main") == F.col("by_main_b")) & (F.col("root") != F.col("root_b"))
         & (F.col("size_b") <= F.col("size"))
         & ((100 + SIMILAR_PERCENT) * most_common >= SIMILAR_PERCENT * (F.col("size") + F.col("size_b"))),
-    ).select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
+    ).select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
 
 
 def across(pairs: DataFrame, groups: DataFrame) -> DataFrame:

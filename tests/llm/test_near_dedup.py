@@ -7,6 +7,7 @@ import re
 
 import corpus_pipeline
 from lakeforge.llm import near_dedup
+from lakeforge.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -64,6 +65,14 @@ def test_pairs_in_a_crowd_of_templated_texts(spark):
     assert {i: g for i, g in found.items() if i != g} == pairs
 
 
+def test_a_large_group_is_tied_together_by_few_pairs(spark):
+    """All nodes share every region, and still each meets only the next one, the first and itself."""
+    nodes = spark.range(300).selectExpr("encode(lpad(id, 3, '0'), 'utf-8') node", "encode(repeat('s', 240), 'utf-8') signature")
+    pairs = near_dedup.neighbours(nodes)
+    assert pairs.count() <= 3 * 300
+    assert components(pairs).groupBy("root").count().collect() == [(b"000", 299)]
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(None, "a b c"), (4, "a b c"), (4, "a b c"), (4, "other words"), (None, "alone"), (None, None)]
     found = near_dedup.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
