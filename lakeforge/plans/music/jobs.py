@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from lakeforge.functions.columns import from_epoch_ms
 from lakeforge.operators.keys import consecutive_ids
-from lakeforge.operators.quality import check_not_empty
+from lakeforge.operators.quality import check_not_empty, count_rows, enforce
 from lakeforge.plans.music.star import (
     ARTISTS_DIMENSION_SQL,
     SONGPLAY_COLUMNS,
@@ -35,7 +35,7 @@ from lakeforge.plans.music.star import (
 from lakeforge.session import prepare, run_together, scratch_path
 from lakeforge.sources.readers import scan_tree, table_path
 from lakeforge.sources.schemas import LISTEN_LOG, SONG_RECORDS
-from lakeforge.sources.sinks import write_partitioned, write_table
+from lakeforge.sources.sinks import write_partitioned, write_small_folders, write_table
 
 
 def read_source(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json") -> DataFrame:
@@ -129,14 +129,16 @@ def write_music_star_lake(
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Written one after another: the songs layout (one directory per year and
     # artist, many tiny files) needs every task slot for its parallel writers.
+    songs = write_small_folders(songs_dimension(records), f"{out}/songs", ["year", "artist_id"], tasks)
     written = {
-        "songs": write_partitioned(songs_dimension(records), f"{out}/songs", ["year", "artist_id"], tasks=tasks),
         "artists": write_table(artists_dimension(records), f"{out}/artists"),
         "users": write_table(lake_users(log), f"{out}/users"),
         "time": write_partitioned(time_rows(plays(log).select(from_epoch_ms("ts").alias("start_time"))), f"{out}/time", ["year", "month"]),
         "songplays": write_partitioned(lake_songplays(log, records), f"{out}/songplays", ["year", "month"]),
     }
-    return _report(spark, written)
+    counted = spark.createDataFrame([("songs", songs, songs > 0)], "table_name string, rows long, passed boolean")
+    others = count_rows({name: spark.read.parquet(path) for name, path in written.items()})
+    return enforce(counted.unionByName(others), "table_name", "empty or missing tables").select("table_name", "rows")
 
 
 def music_star_lake_job(

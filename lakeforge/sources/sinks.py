@@ -6,8 +6,16 @@ job leaves the same table behind instead of appending the rows again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+import json
+import os
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lakeforge.sources.readers import table_exists
@@ -80,6 +88,65 @@ def write_partitioned(
     return path
 
 
+def folder_of(by: Sequence[str], values: Sequence[str | None]) -> str:
+    """The folder below a table that Spark reads as these values of its partition columns."""
+    escaped = [re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", v or "") for v in values]
+    return "/".join(f"{c}={v or '__HIVE_DEFAULT_PARTITION__'}" for c, v in zip(by, escaped, strict=True))
+
+
+def write_small_folders(df: DataFrame, path: str, by: Sequence[str], tasks: int) -> int:
+    """Replace a directory-partitioned Parquet table of very many small folders; returns its number of rows.
+
+    On a ``file:`` path, Hadoop starts a process for each file that it makes,
+    which takes far longer than writing a few rows. There the tasks write the
+    folders' files themselves, one for each folder, with checksums in their
+    pages. A file gets its name when it is whole, so a task that runs again
+    replaces its files. The rows are counted from the files as written.
+    """
+    spark = df.sparkSession
+    fs, place = _fs_path(spark, path)
+    if fs.getUri().getScheme() != "file":
+        return spark.read.parquet(write_partitioned(df, path, by, tasks=tasks)).count()
+    claim(spark, path)
+    df.limit(0).write.mode("overwrite").partitionBy(*by).parquet(path)
+    mark(spark, path)
+    root = fs.makeQualified(place).toUri().getPath()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = f"part-{TaskContext.get().partitionId():05d}.parquet"
+        unfinished = f"_{uuid.uuid4().hex}"
+        key = folder = writer = None
+        rows = 0
+
+        def finish() -> int:
+            writer.close()
+            os.replace(f"{folder}/{unfinished}", f"{folder}/{name}")
+            return pq.read_metadata(f"{folder}/{name}").num_rows
+
+        for batch in batches:
+            keys = batch.column(0).to_numpy(zero_copy_only=False)
+            data = pa.Table.from_batches([batch]).drop_columns([batch.schema.names[0]])
+            borders = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+            for start, end in zip(borders[:-1], borders[1:], strict=True):
+                if start == end:
+                    continue
+                if keys[start] != key:
+                    rows += finish() if writer else 0
+                    key = keys[start]
+                    folder = f"{root}/{folder_of(by, json.loads(key))}"
+                    os.makedirs(folder, exist_ok=True)
+                    writer = pq.ParquetWriter(f"{folder}/{unfinished}", data.schema, write_page_checksum=True)
+                writer.write_table(data.slice(start, end - start))
+        rows += finish() if writer else 0
+        yield pa.RecordBatch.from_pydict({"rows": pa.array([rows], pa.int64())})
+
+    # Empty text and NULL share a folder, as with Spark's own writer.
+    values = F.to_json(F.array(*[F.nullif(F.col(c).cast("string"), F.lit("")) for c in by]))
+    rows = df.select(values.alias("_folder"), *[c for c in df.columns if c not in by])
+    clustered = rows.repartition(tasks, "_folder").sortWithinPartitions("_folder")
+    return clustered.mapInArrow(write, "rows long").agg(F.sum("rows")).first()[0] or 0
+
+
 def write_and_reload(df: DataFrame, path: str, by: Sequence[str] = (), **options) -> DataFrame:
     """Write ``df`` (partitioned by ``by`` if given) and return the stored table
     read back with ``df``'s column order and types (partition values would

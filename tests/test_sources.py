@@ -105,3 +105,19 @@ def test_json_types_follow_the_values(spark, out_dir):
     assert [tuple(r) for r in df.select("a", "b", "c", "d", "e e", "f").collect()] == [
         (1, 1.0, "8", "[1]", None, None), (2, 2.5, "", "x\ny", True, None), (None,) * 6
     ]
+
+
+def test_small_folders_equal_those_of_sparks_writer(spark, out_dir):
+    # Made-up keys with all that folder names escape; one folder's rows fill several batches.
+    names = [None, "", "a b", "a/b=c%", "50%25", "x:y'\"#*?\\{[]^\n", "plain"]
+    rows = [(i, n, year, float(i)) for i, (n, year) in enumerate((n, y) for n in names for y in (0, 1999))]
+    df = spark.createDataFrame(rows + [(i, "large", 5, None) for i in range(25_000)], "id long, name string, year int, size double")
+    layout = lambda path: {os.path.relpath(d, path): len([f for f in fs if f.startswith("part-")]) for d, _, fs in os.walk(path)}
+    sinks.write_partitioned(df, f"{out_dir}/spark", ["year", "name"], tasks=3)
+    for _ in range(2):
+        assert sinks.write_small_folders(df, f"{out_dir}/small", ["year", "name"], 3) == len(rows) + 25_000
+        assert layout(f"{out_dir}/small").keys() == layout(f"{out_dir}/spark").keys()
+        assert sum(layout(f"{out_dir}/small").values()) == 13
+    small, large = (spark.read.parquet(f"{out_dir}/{name}") for name in ("small", "spark"))
+    assert small.schema == large.schema and small.exceptAll(large).isEmpty() and large.exceptAll(small).isEmpty()
+    assert sinks.write_small_folders(df.limit(0), f"{out_dir}/small", ["year", "name"], 3) == 0
