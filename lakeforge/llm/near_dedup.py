@@ -124,10 +124,12 @@ def estimated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         return pd.Series((left == right).mean(axis=1))
 
     own = lambda side: nodes.select(F.col("node").alias(side), F.col("signature").alias(f"signature_{side}"))
+    # Else the filter would compute the estimate a second time, in a second Python worker of each task.
+    once = F.pandas_udf(agreement, "double").asNondeterministic()
     return (
         pairs.join(own("a"), "a")
         .join(own("b"), "b")
-        .select("a", "b", F.pandas_udf(agreement, "double")("signature_a", "signature_b").alias("estimate"))
+        .select("a", "b", once("signature_a", "signature_b").alias("estimate"))
         .where(F.col("estimate") >= LEAST_ESTIMATE)
     )
 

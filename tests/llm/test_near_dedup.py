@@ -73,6 +73,14 @@ def test_a_large_group_is_tied_together_by_few_pairs(spark):
     assert components(pairs).groupBy("root").count().collect() == [(b"000", 299)]
 
 
+def test_estimates_take_one_python_worker_of_a_task(spark, capsys):
+    nodes = spark.createDataFrame([(b"a", b"s" * 240), (b"b", b"s" * 240)], "node binary, signature binary")
+    found = near_dedup.estimated(spark.createDataFrame([(b"a", b"b")], "a binary, b binary"), nodes)
+    assert [r.estimate for r in found.collect()] == [1.0]
+    found.explain()
+    assert len(re.findall(r"- (?:\*\(\d+\) )?ArrowEvalPython", capsys.readouterr().out.split("Initial Plan")[0])) == 1
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(None, "a b c"), (4, "a b c"), (4, "a b c"), (4, "other words"), (None, "alone"), (None, None)]
     found = near_dedup.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
